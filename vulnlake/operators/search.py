@@ -22,8 +22,9 @@ MATCH_MODES = ("all", "any")
 _DECIMAL = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
 
 # Order of the CVE list: newest modification first (nulls first), then publication, then id.
-CVE_LIST_ORDER = [F.col("last_modified_date").desc_nulls_first(), F.col("published_date").desc_nulls_first(),
-                  F.col("cve_id").desc()]
+def cve_list_order() -> list[Column]:
+    return [F.col("last_modified_date").desc_nulls_first(), F.col("published_date").desc_nulls_first(),
+            F.col("cve_id").desc()]
 
 
 def parse_day(text: str | None) -> dt.datetime | None:
@@ -135,7 +136,7 @@ def search_cves(state: DataFrame, keyword: str) -> tuple[DataFrame, list[Column]
     if cve_id is not None:
         return state.filter(F.col("cve_id") == cve_id), [F.col("cve_id").desc()]
     if keyword == ".":
-        return state, CVE_LIST_ORDER
+        return state, cve_list_order()
     return state.filter(contains_like(F.col("description"), keyword)), [F.col("cve_id").desc()]
 
 

@@ -177,7 +177,7 @@ def search_cves_table(state: DataFrame, keywords: Sequence[str]) -> DataFrame:
     parts = []
     for kw in keywords:
         rows, order = search.search_cves(state, kw)
-        rows = _keyword_order_keys(rows, order, kw == "." and order is search.CVE_LIST_ORDER)
+        rows = _keyword_order_keys(rows, order, kw == ".")
         parts.append(rows.withColumn("keyword", F.lit(kw)))
     order = [F.col("_k1").desc_nulls_first(), F.col("_k2").desc_nulls_first(), F.col("cve_id").desc()]
     return number_rows_within(_union(parts), "keyword", order, "pos").drop("_k1", "_k2")
@@ -305,7 +305,7 @@ def filter_cves(spark: SparkSession, data_dir: str, cases=FILTER_CASES) -> DataF
     """Faceted filter cases with 1-based positions in CVE list order."""
     cat = Catalog(spark, data_dir)
     parts = [filter_cves_rows(cat, f).withColumn("case_id", F.lit(c).cast("int")) for c, f in cases]
-    out = number_rows_within(_union(parts), "case_id", search.CVE_LIST_ORDER, "pos")
+    out = number_rows_within(_union(parts), "case_id", search.cve_list_order(), "pos")
     return out.select("case_id", "pos", "cve_id")
 
 
@@ -315,7 +315,7 @@ PAGE_CASES = [(1, 1, 10), (2, 3, 40), (3, 1_000_000, 20), (4, 0, 10)]
 def page_cves(spark: SparkSession, data_dir: str, cases=PAGE_CASES) -> DataFrame:
     """Pages of the CVE list (newest modification first) with exact totals."""
     state = Catalog(spark, data_dir).state
-    parts = [page(state, search.CVE_LIST_ORDER, p, s).select(F.lit(c).cast("int").alias("case_id"), "pos",
+    parts = [page(state, search.cve_list_order(), p, s).select(F.lit(c).cast("int").alias("case_id"), "pos",
                                                              "cve_id", "total")
              for c, p, s in cases]
     return _union(parts)
@@ -382,8 +382,8 @@ def cve_list_rows(cat: Catalog, keyword: str | None, facets: dict) -> tuple[Data
     if keyword:
         return search.search_cves(cat.state, keyword)
     if facets:
-        return filter_cves_rows(cat, facets), search.CVE_LIST_ORDER
-    return cat.state, search.CVE_LIST_ORDER
+        return filter_cves_rows(cat, facets), search.cve_list_order()
+    return cat.state, search.cve_list_order()
 
 
 def cve_list_page(spark: SparkSession, data_dir: str, cases=LIST_PAGE_CASES) -> DataFrame:
