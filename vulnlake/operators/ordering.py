@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the lower 33 bits
 
 
@@ -24,10 +26,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
                 num_partitions: int | None = None) -> DataFrame:
     """Add 1-based global row numbers in ``order`` (which must be a total order).
 
-    The explicit partition count keeps adaptive execution from coalescing the
-    range partitions, so partition ids are the same in both branches below.
+    The input is written once (range sampling, partition counts and the
+    numbering each read it). The explicit partition count keeps adaptive
+    execution from coalescing the range partitions, so partition ids are the
+    same in both branches below.
     """
     n = _partitions(df, num_partitions)
+    df = materialize(df, "numbered")
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"),
                            F.monotonically_increasing_id().alias("_mid"))

@@ -56,7 +56,7 @@ def os_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_vendors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The ten vendors with the most distinct CVEs; stored when a warehouse is set."""
-    ranking = rankings.top_vendors(Catalog(spark, data_dir).links)
+    ranking = rankings.top_vendors(Catalog(spark, data_dir, materialize=False).links)
     wh = warehouse_for(spark, warehouse)
     if wh is None:
         return ranking

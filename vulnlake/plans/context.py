@@ -1,7 +1,9 @@
 """The derived catalogue of one input folder, built lazily and shared by the plans.
 
-Every attribute is a DataFrame (nothing is collected); plans combine them, and
-Spark reuses identical sub-plans (exchange reuse) inside one query.
+Every attribute is a DataFrame (nothing is collected); plans combine them. The
+merged versions and the product links feed many branches of one job, so by
+default each is written once as Parquet below the shared folder
+(``spark.checkpoint.dir``) and read back, instead of being recomputed per branch.
 """
 
 from __future__ import annotations
@@ -11,17 +13,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnlake.operators import catalog, merge, normalize, weakness
-from vulnlake.session import prepare_session
+from vulnlake.session import materialize, prepare_session
 from vulnlake.sources.tables import read_table, read_with_position
 
 
 class Catalog:
     """Raw tables of ``data_dir`` and everything the merge derives from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, policy: str = "date_changed"):
+    def __init__(self, spark: SparkSession, data_dir: str, policy: str = "date_changed",
+                 materialize: bool = True):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir
         self.policy = policy
+        self.materialize = materialize
+
+    def _kept(self, df: DataFrame, purpose: str) -> DataFrame:
+        return materialize(df, purpose) if self.materialize else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -50,7 +57,7 @@ class Catalog:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return merge.resolve_versions(self.normalized, self.policy)
+        return self._kept(merge.resolve_versions(self.normalized, self.policy), "versions")
 
     @cached_property
     def state(self) -> DataFrame:
@@ -67,7 +74,7 @@ class Catalog:
     # links and catalogue
     @cached_property
     def links(self) -> DataFrame:
-        return catalog.product_links(self.inserting)
+        return self._kept(catalog.product_links(self.inserting), "links")
 
     @cached_property
     def cve_cwe(self) -> DataFrame:

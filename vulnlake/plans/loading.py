@@ -70,7 +70,7 @@ def parse_cpes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_feed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct item: insert, update or unchanged under the changed-date rule."""
-    v = Catalog(spark, data_dir).versions
+    v = Catalog(spark, data_dir, materialize=False).versions
     return v.select("cve_id", "feed", "fetched_at", "item_pos", "modified_date", "action")
 
 
@@ -80,7 +80,7 @@ def merge_cve_feed(spark: SparkSession, data_dir: str, warehouse: str | None = N
     With a warehouse (argument or the ``vulnlake.warehouse`` setting) each
     fetch day is published as one new snapshot, see :func:`merge_by_day`.
     """
-    cat = Catalog(spark, data_dir)
+    cat = Catalog(spark, data_dir, materialize=False)
     wh = warehouse_for(spark, warehouse)
     if wh is not None:
         return merge_by_day(cat, wh)
@@ -173,7 +173,7 @@ def ingest_report(spark: SparkSession, data_dir: str, alarm: bool = False) -> Da
     With ``alarm=True`` days on which nothing changed are also reported
     through :func:`vulnlake.operators.reports.raise_no_change_alarm`.
     """
-    cat = Catalog(spark, data_dir)
+    cat = Catalog(spark, data_dir, materialize=False)
     report = reports.ingest_report(cat.normalized, cat.versions)
     if alarm:
         reports.raise_no_change_alarm(report)
@@ -182,12 +182,12 @@ def ingest_report(spark: SparkSession, data_dir: str, alarm: bool = False) -> Da
 
 def extract_cve_cwe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakness ids of the first problem-type entry of each CVE's inserting item."""
-    return Catalog(spark, data_dir).cve_cwe
+    return Catalog(spark, data_dir, materialize=False).cve_cwe
 
 
 def build_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-entry CVE-to-product links (vendor, product, version) of each inserting item."""
-    return Catalog(spark, data_dir).links
+    return Catalog(spark, data_dir, materialize=False).links
 
 
 def tag_operating_systems(spark: SparkSession, data_dir: str) -> DataFrame:

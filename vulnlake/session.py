@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     # The configuration walk is a recursive CTE whose row count grows with the feeds.
     "spark.sql.cteRecursionRowLimit": "-1",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,3 +67,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Cuts the lineage of an intermediate that several branches of a job
+    reuse, so it is computed once and a lost executor re-reads files instead
+    of recomputing the whole chain.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
