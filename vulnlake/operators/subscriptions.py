@@ -249,3 +249,19 @@ def user_digests(alerts: DataFrame) -> DataFrame:
                     F.concat(F.lit("/cve/"), F.col("cve_id")).alias("link"))
     return (alerts.groupBy("email")
             .agg(F.count(F.lit(1)).alias("n_alerts"), F.array_sort(F.collect_list(item)).alias("alerts")))
+
+
+def alerting_changes(versions: DataFrame) -> DataFrame:
+    """Inserts and updates whose modification lies in the day before their fetch."""
+    lmd, fetched = F.col("last_modified_date"), F.col("fetched_at")
+    return versions.filter(F.col("action").isin("insert", "update")
+                           & (lmd > fetched - F.expr("INTERVAL 1 DAY")) & (lmd <= fetched))
+
+
+def change_alerts(changes: DataFrame, live: DataFrame, links: DataFrame) -> DataFrame:
+    """One alert per (email, cve_id, last_modified_date) of the changes, labelled as in
+    :func:`dedupe_alerts` among that change's matching subscriptions."""
+    keyed = changes.withColumn("_lmd", F.col("last_modified_date"))
+    matched = match_changes(live, keyed, links, extra_keys=["_lmd"])
+    alerts = dedupe_alerts(matched, keys=["_lmd"])
+    return alerts.drop("_lmd").select("email", "cve_id", "last_modified_date", "vendor", "product", "cvss")
