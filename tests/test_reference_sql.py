@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from vulnlake.plans import browse, loading, reference_sql as R
+from vulnlake.plans import browse, loading, reference_sql as R, weakness
 
 CASES = [
     ("merge_cve_feed", loading.merge_cve_feed, R.CVE_STATE_SQL),
@@ -16,6 +16,32 @@ CASES = [
     ("extract_cve_cwe", loading.extract_cve_cwe, R.CVE_CWE_SQL),
     ("vendor_cve_counts", browse.vendor_cve_counts, R.VENDOR_CVE_COUNTS_SQL),
     ("ingest_report", loading.ingest_report, R.INGEST_REPORT_SQL),
+    ("initial_load", loading.initial_load, R.INITIAL_LOAD_SQL),
+    ("insert_new", loading.insert_new, R.INSERT_NEW_SQL),
+    ("update_cves", loading.update_cves, R.UPDATE_CVES_SQL),
+    ("union_feeds", loading.union_feeds, R.UNION_FEEDS_SQL),
+    ("flatten_configurations", loading.flatten_configurations, R.FLATTEN_CONFIGURATIONS_SQL),
+    ("top_cves", browse.top_cves, R.TOP_CVES_SQL),
+    ("top_vendors_weekly", browse.top_vendors_weekly, R.TOP_VENDORS_WEEKLY_SQL),
+    ("vendor_cve_counts_last_week", browse.vendor_cve_counts_last_week, R.VENDOR_CVE_COUNTS_LAST_WEEK_SQL),
+    ("catalog_counts", browse.catalog_counts, R.CATALOG_COUNTS_SQL),
+    ("cves_by_vendor", browse.cves_by_vendor, R.CVES_BY_VENDOR_SQL),
+    ("cves_by_product", browse.cves_by_product, R.CVES_BY_PRODUCT_SQL),
+    ("cvss_bands", browse.cvss_bands, R.CVSS_BANDS_SQL),
+    ("filter_cvss", browse.filter_cvss, R.FILTER_CVSS_SQL),
+    ("filter_published", browse.filter_published, R.FILTER_PUBLISHED_SQL),
+    ("filter_modified", browse.filter_modified, R.FILTER_MODIFIED_SQL),
+    ("page_cves", browse.page_cves, R.PAGE_CVES_SQL),
+    ("lookup_by_key", browse.lookup_by_key, R.LOOKUP_BY_KEY_SQL),
+    ("search_vendors", browse.search_vendors, R.SEARCH_VENDORS_SQL),
+    ("cve_summaries", browse.cve_summaries, R.CVE_SUMMARIES_SQL),
+    ("products_for_os", browse.products_for_os, R.PRODUCTS_FOR_OS_SQL),
+    ("os_facets", browse.os_facets, R.OS_FACETS_SQL),
+    ("read_os_rules", loading.read_os_rules, R.READ_OS_RULES_SQL),
+    ("read_cwe_catalog", weakness.read_cwe_catalog, R.READ_CWE_CATALOG_SQL),
+    ("extract_cwe_capec", weakness.extract_cwe_capec, R.EXTRACT_CWE_CAPEC_SQL),
+    ("capecs_for_cwes", weakness.capecs_for_cwes, R.CAPECS_FOR_CWES_SQL),
+    ("cwe_details", weakness.cwe_details, R.CWE_DETAILS_SQL),
 ]
 
 
@@ -27,4 +53,7 @@ def test_matches_reference(spark, name, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     got = job(spark, data_dir).collect()
     want = duck(data_dir).execute(sql).fetchall()
-    assert_same_rows(got, want, ordered=name == "top_vendors")
+    assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+ORDERED = {"top_vendors", "top_cves", "top_vendors_weekly"}

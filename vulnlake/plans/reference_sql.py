@@ -171,3 +171,215 @@ SELECT c.fetch_date, c.feed, c.items, c.skipped, coalesce(a.inserted, 0) AS inse
   bool_or(coalesce(a.inserted, 0) + coalesce(a.updated, 0) > 0) OVER (PARTITION BY c.fetch_date) AS day_changed
 FROM counts c LEFT JOIN acts a ON a.fetch_date = c.fetch_date AND a.feed = c.feed
 """
+
+AS_OF_SQL = "TIMESTAMP '2020-10-19 12:00:00'"
+
+INITIAL_STATE_CTES = CVE_STATE_CTES + """,
+first_day AS (SELECT min(CAST(fetched_at AS DATE)) AS d FROM nvd_items),
+initial AS (
+  SELECT * FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY cve_id ORDER BY feed_rank NULLS FIRST, item_pos NULLS FIRST,
+                                   fetched_at NULLS FIRST, feed NULLS FIRST) AS first_rn
+    FROM valid v, first_day f WHERE v.fetch_date = f.d) WHERE first_rn = 1
+)
+"""
+
+INITIAL_LOAD_SQL = INITIAL_STATE_CTES + f"SELECT {CVE_COLUMNS_SQL} FROM initial"
+
+INSERT_NEW_SQL = INITIAL_STATE_CTES + f""",
+later AS (
+  SELECT * FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY cve_id ORDER BY fetch_date, feed_rank NULLS FIRST,
+                                   item_pos NULLS FIRST, fetched_at NULLS FIRST, feed NULLS FIRST) AS k
+    FROM valid v, first_day f WHERE v.fetch_date > f.d) WHERE k = 1
+)
+SELECT {CVE_COLUMNS_SQL} FROM initial
+UNION ALL
+SELECT {CVE_COLUMNS_SQL} FROM later WHERE cve_id NOT IN (SELECT cve_id FROM initial)
+"""
+
+UPDATE_CVES_SQL = INITIAL_STATE_CTES + f""",
+last_day AS (SELECT max(CAST(fetched_at AS DATE)) AS d FROM nvd_items),
+batch AS (
+  SELECT * FROM (
+    SELECT v.*, row_number() OVER (PARTITION BY cve_id ORDER BY feed_rank DESC NULLS LAST, item_pos DESC NULLS LAST,
+                                   fetched_at DESC NULLS LAST, feed DESC NULLS LAST) AS k
+    FROM valid v, last_day l WHERE v.fetch_date = l.d) WHERE k = 1
+)
+SELECT {CVE_COLUMNS_SQL} FROM initial WHERE cve_id NOT IN (SELECT cve_id FROM batch)
+UNION ALL
+SELECT {CVE_COLUMNS_SQL} FROM batch WHERE cve_id IN (SELECT cve_id FROM initial)
+"""
+
+UNION_FEEDS_SQL = CVE_STATE_CTES + """
+SELECT feed, fetched_at, item_pos, cve_id, feed_rank,
+  CAST(dense_rank() OVER (ORDER BY fetch_date, feed_rank NULLS FIRST, item_pos) AS BIGINT) AS seq
+FROM norm
+"""
+
+FLATTEN_CONFIGURATIONS_SQL = r"""
+WITH RECURSIVE walk(feed, fetched_at, item_pos, cve_id, depth, node) AS (
+  SELECT feed, fetched_at, item_pos, cve_id, 0, CAST(unnest(nodes) AS JSON) FROM nvd_items
+  UNION ALL
+  SELECT w.feed, w.fetched_at, w.item_pos, w.cve_id, w.depth + 1, c.child
+  FROM walk w, unnest(CAST(json_extract(w.node, '$.children') AS JSON[])) AS c(child)
+)
+SELECT w.feed, w.fetched_at, w.item_pos, w.cve_id, CAST(w.depth AS INTEGER) AS depth,
+  json_extract_string(m.entry, '$.cpe23Uri') AS cpe23_uri
+FROM walk w, unnest(CAST(json_extract(w.node, '$.cpe_match') AS JSON[])) AS m(entry)
+WHERE json_extract_string(m.entry, '$.vulnerable') = 'true'
+"""
+
+TOP_CVES_SQL = CVE_STATE_CTES + f"""
+SELECT CAST(row_number() OVER (ORDER BY cvss DESC, published_date DESC, cve_id DESC) AS INTEGER) AS rank,
+  cve_id, cvss, CAST(published_date AS TIMESTAMP) AS published_date
+FROM state
+WHERE published_date >= TIMESTAMP '2020-10-12 00:00:00' AND published_date <= {AS_OF_SQL}
+ORDER BY cvss DESC, published_date DESC, cve_id DESC LIMIT 10
+"""
+
+TOP_VENDORS_WEEKLY_SQL = CVE_STATE_CTES + f"""
+SELECT CAST(row_number() OVER (ORDER BY vulns DESC, vendor DESC) AS INTEGER) AS rank, vendor, vulns
+FROM (SELECT l.vendor, CAST(count(DISTINCT l.id_cve) AS BIGINT) AS vulns
+      FROM links l JOIN state s ON s.cve_id = l.id_cve
+      WHERE s.published_date >= TIMESTAMP '2020-10-12 00:00:00' AND s.published_date <= {AS_OF_SQL}
+      GROUP BY l.vendor)
+ORDER BY vulns DESC, vendor DESC LIMIT 10
+"""
+
+VENDOR_CVE_COUNTS_LAST_WEEK_SQL = CVE_STATE_CTES + """
+SELECT v.vendor, CAST(count(w.id_cve) AS BIGINT) AS n_links, CAST(count(DISTINCT w.id_cve) AS BIGINT) AS n_cves
+FROM (SELECT DISTINCT vendor FROM links) v
+LEFT JOIN (SELECT l.* FROM links l JOIN state s ON s.cve_id = l.id_cve
+           WHERE s.last_modified_date BETWEEN TIMESTAMP '2020-10-12 00:00:00' AND TIMESTAMP '2020-10-19 00:00:00') w
+  ON w.vendor = v.vendor
+GROUP BY v.vendor
+"""
+
+CATALOG_COUNTS_SQL = CVE_STATE_CTES + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM state) AS n_cves,
+  (SELECT CAST(count(DISTINCT vendor) AS BIGINT) FROM links) AS n_vendors,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT vendor, product FROM links)) AS n_products
+"""
+
+CVES_BY_VENDOR_SQL = CVE_STATE_CTES + "SELECT DISTINCT vendor, id_cve AS cve_id FROM links"
+
+CVES_BY_PRODUCT_SQL = CVE_STATE_CTES + "SELECT DISTINCT vendor, product, id_cve AS cve_id FROM links"
+
+CVSS_BANDS_SQL = CVE_STATE_CTES + """
+SELECT cve_id, cvss,
+  CAST(CASE WHEN cvss >= 9.5 THEN 4 WHEN cvss >= 8.0 THEN 3 WHEN cvss >= 6.6 THEN 2 ELSE 1 END AS INTEGER) AS band,
+  CASE WHEN cvss = 0 THEN 'Not set' ELSE printf('%.1f', cvss) END AS label
+FROM state
+"""
+
+FILTER_CVSS_SQL = CVE_STATE_CTES + """
+SELECT 1 AS case_id, cve_id FROM state WHERE cvss > 9
+UNION ALL SELECT 2, cve_id FROM state WHERE cvss < 2.5
+UNION ALL SELECT 3, cve_id FROM state WHERE cvss = 7.9
+UNION ALL SELECT 4, cve_id FROM state WHERE cvss = 0
+"""
+
+FILTER_PUBLISHED_SQL = CVE_STATE_CTES + """
+SELECT 1 AS case_id, cve_id FROM state WHERE published_date >= TIMESTAMP '2020-10-12'
+UNION ALL SELECT 2, cve_id FROM state WHERE published_date <= TIMESTAMP '2004-01-05'
+UNION ALL SELECT 3, cve_id FROM state
+  WHERE published_date BETWEEN TIMESTAMP '2019-01-01' AND TIMESTAMP '2019-01-31'
+"""
+
+FILTER_MODIFIED_SQL = CVE_STATE_CTES + """
+SELECT 1 AS case_id, cve_id FROM state
+  WHERE last_modified_date BETWEEN TIMESTAMP '2020-10-10' AND TIMESTAMP '2020-10-12'
+UNION ALL SELECT 2, cve_id FROM state WHERE last_modified_date > TIMESTAMP '2020-10-18'
+UNION ALL SELECT 3, cve_id FROM state WHERE last_modified_date < TIMESTAMP '2003-01-01'
+"""
+
+PAGE_CVES_SQL = CVE_STATE_CTES + """,
+listed AS (
+  SELECT cve_id, CAST(row_number() OVER (ORDER BY last_modified_date DESC NULLS FIRST,
+                                          published_date DESC NULLS FIRST, cve_id DESC) AS BIGINT) AS pos,
+    CAST(count(*) OVER () AS BIGINT) AS total
+  FROM state
+)
+SELECT 1 AS case_id, pos, cve_id, total FROM listed WHERE pos BETWEEN 1 AND 10
+UNION ALL SELECT 2, pos, cve_id, total FROM listed WHERE pos BETWEEN 81 AND 120
+UNION ALL SELECT 3, pos, cve_id, total FROM listed WHERE pos BETWEEN 19999981 AND 20000000
+"""
+
+LOOKUP_BY_KEY_SQL = CVE_STATE_CTES + """,
+keys AS (
+  SELECT DISTINCT k FROM (SELECT cve_id AS k FROM nvd_items WHERE cve_id IS NOT NULL
+                          UNION ALL SELECT lower(cve_id) FROM nvd_items WHERE cve_id IS NOT NULL)
+)
+SELECT keys.k AS key, s.cve_id, s.description, s.cvss FROM keys JOIN state s ON s.cve_id = keys.k
+"""
+
+SEARCH_VENDORS_SQL = CVE_STATE_CTES + """,
+vendors AS (SELECT DISTINCT vendor FROM links),
+hits AS (
+  SELECT 'helix' AS keyword, vendor FROM vendors WHERE lower(vendor) LIKE '%helix%'
+  UNION ALL SELECT 'LABS', vendor FROM vendors WHERE lower(vendor) LIKE '%labs%'
+  UNION ALL SELECT 'soft', vendor FROM vendors WHERE lower(vendor) LIKE '%soft%'
+  UNION ALL SELECT 'x_', vendor FROM vendors WHERE lower(vendor) LIKE '%x_%'
+)
+SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY vendor) AS BIGINT) AS pos, vendor FROM hits
+"""
+
+CVE_SUMMARIES_SQL = CVE_STATE_CTES + """
+SELECT cve_id, substr(description, 1, 250) AS summary, cve_id || ' - ' || substr(description, 1, 100) AS title,
+  'impact-' || lower(cvss_confidentiality_impact) AS conf_class,
+  'impact-' || lower(cvss_integrity_impact) AS integ_class,
+  'impact-' || lower(cvss_availability_impact) AS avail_class,
+  strftime(published_date, '%d-%m-%Y - %H:%M') AS published,
+  strftime(last_modified_date, '%d-%m-%Y - %H:%M') AS modified
+FROM state
+"""
+
+PRODUCTS_FOR_OS_SQL = CVE_STATE_CTES + "SELECT os_name, os_type, vendor, product FROM tags"
+
+OS_FACETS_SQL = CVE_STATE_CTES + """
+SELECT os_type, list_sort(list(DISTINCT os_name)) AS names FROM tags GROUP BY os_type
+"""
+
+READ_OS_RULES_SQL = CVE_STATE_CTES + """
+SELECT CAST(rule_pos AS INTEGER) AS rule_pos, os_name, vendor, product, os_type FROM rule_rows
+"""
+
+CWE_TABLE_CTES = """
+WITH cwe AS (
+  SELECT 'CWE-' || id AS cwe_id, name, description FROM weakness_entries
+  WHERE name IS NOT NULL AND description IS NOT NULL
+  UNION ALL SELECT 'NVD-CWE-Other', 'NVD-CWE-Other', 'NVD''s other CWE'
+  UNION ALL SELECT 'NVD-CWE-noinfo', 'NVD-CWE-noinfo', 'NVD''s no info CWE'
+),
+capec_rows AS (
+  SELECT 'CAPEC-' || id AS capec_id, name,
+    CASE WHEN description.paragraphs IS NOT NULL
+         THEN array_to_string(list_filter(description.paragraphs, lambda p: p IS NOT NULL AND p <> ''), ' ')
+         ELSE description.text END AS description,
+    related_weaknesses
+  FROM attack_patterns
+),
+capec AS (
+  SELECT * FROM capec_rows WHERE capec_id IS NOT NULL AND name IS NOT NULL AND description IS NOT NULL
+),
+cwe_capec AS (
+  SELECT 'CWE-' || w AS id_cwe, c.capec_id AS id_capec FROM capec c, unnest(c.related_weaknesses) AS t(w)
+  WHERE 'CWE-' || w IN (SELECT cwe_id FROM cwe)
+)
+"""
+
+READ_CWE_CATALOG_SQL = CWE_TABLE_CTES + "SELECT cwe_id, name, description FROM cwe"
+
+EXTRACT_CWE_CAPEC_SQL = CWE_TABLE_CTES + "SELECT id_cwe, id_capec FROM cwe_capec"
+
+CAPECS_FOR_CWES_SQL = CWE_TABLE_CTES + """
+SELECT l.id_cwe AS cwe_id, c.capec_id, c.name FROM cwe_capec l JOIN capec c ON l.id_capec = c.capec_id
+"""
+
+CWE_DETAILS_SQL = CWE_TABLE_CTES + """
+SELECT w.cwe_id, w.name, w.description,
+  coalesce((SELECT list_sort(list(DISTINCT {'capec_id': c.capec_id, 'name': c.name}))
+            FROM cwe_capec l JOIN capec c ON l.id_capec = c.capec_id WHERE l.id_cwe = w.cwe_id), []) AS patterns
+FROM cwe w
+"""
