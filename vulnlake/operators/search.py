@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.keywords import CVE_ID_PATTERN, CWE_ID_PATTERN, contains_like, keyword_id
+from vulnlake.operators.relations import cves_by_os, cves_by_vendor
 
 DATE_MODES = ("from", "until", "between")
 CVSS_MODES = ("more_than", "less_than", "equal")
@@ -169,3 +170,36 @@ def suggest_names(names: DataFrame, prefixes: DataFrame, name_col: str = "vendor
     joined = typed.join(cands, "_head")
     return (joined.filter(F.startswith(F.lower(F.col(name_col)), F.lower(F.col(prefix_col))))
             .select(prefix_col, name_col))
+
+
+def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: dict) -> DataFrame:
+    """AND of the active facets: publication date, score, operating systems and vendors.
+
+    ``facets`` keys: date_mode, date_start, date_end, cvss_mode, cvss_value,
+    os (names), vendor (names), match ('all' or 'any', for os and vendor).
+    No active facet, or any invalid one, gives no rows. The OS and vendor
+    facets are semi-joins against the CVE sets of the chosen names.
+    """
+    active = False
+    cond = F.lit(True)
+    if facets.get("date_mode") is not None:
+        active = True
+        cond = cond & published_predicate(facets["date_mode"], facets.get("date_start"), facets.get("date_end"))
+    if facets.get("cvss_mode") is not None:
+        active = True
+        cond = cond & cvss_predicate(facets["cvss_mode"], facets.get("cvss_value"))
+    match = facets.get("match", "all")
+    if match not in MATCH_MODES:
+        return state.limit(0)
+    rows = state.filter(F.coalesce(cond, F.lit(False)))
+    spark = state.sparkSession
+    facet_sets = []
+    if facets.get("os"):
+        facet_sets.append((cves_by_os(links, tags), "os_name", facets["os"]))
+    if facets.get("vendor"):
+        facet_sets.append((cves_by_vendor(links), "vendor", facets["vendor"]))
+    for sets, name_col, names in facet_sets:
+        active = True
+        choices = choice_table(spark, [(0, names, match)], name_col)
+        rows = rows.join(cves_for_all(sets, name_col, choices).select("cve_id"), "cve_id", "left_semi")
+    return rows if active else state.limit(0)

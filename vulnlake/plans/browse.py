@@ -273,32 +273,7 @@ FILTER_CASES = [
 
 def filter_cves_rows(cat: Catalog, facets: dict) -> DataFrame:
     """State rows passing every active facet; none when no facet is active or one is invalid."""
-    state = cat.state
-    active = False
-    cond = F.lit(True)
-    if facets.get("date_mode") is not None:
-        active = True
-        cond = cond & search.published_predicate(facets["date_mode"], facets.get("date_start"),
-                                                 facets.get("date_end"))
-    if facets.get("cvss_mode") is not None:
-        active = True
-        cond = cond & search.cvss_predicate(facets["cvss_mode"], facets.get("cvss_value"))
-    rows = state.filter(F.coalesce(cond, F.lit(False)))
-    match = facets.get("match", "all")
-    if match not in search.MATCH_MODES:
-        return state.limit(0)
-    spark = state.sparkSession
-    if facets.get("os"):
-        active = True
-        choices = search.choice_table(spark, [(0, facets["os"], match)], "os_name")
-        ok = search.cves_for_all(relations.cves_by_os(cat.links, cat.tags), "os_name", choices)
-        rows = rows.join(ok.select("cve_id"), "cve_id", "left_semi")
-    if facets.get("vendor"):
-        active = True
-        choices = search.choice_table(spark, [(0, facets["vendor"], match)], "vendor")
-        ok = search.cves_for_all(relations.cves_by_vendor(cat.links), "vendor", choices)
-        rows = rows.join(ok.select("cve_id"), "cve_id", "left_semi")
-    return rows if active else state.limit(0)
+    return search.facet_filter(cat.state, cat.links, cat.tags, facets)
 
 
 def filter_cves(spark: SparkSession, data_dir: str, cases=FILTER_CASES) -> DataFrame:
