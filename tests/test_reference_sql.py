@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from vulnlake.plans import browse, loading, reference_sql as R, weakness
+from vulnlake.plans import browse, exports, loading, reference_sql as R, weakness
 
 CASES = [
     ("merge_cve_feed", loading.merge_cve_feed, R.CVE_STATE_SQL),
@@ -42,6 +42,28 @@ CASES = [
     ("extract_cwe_capec", weakness.extract_cwe_capec, R.EXTRACT_CWE_CAPEC_SQL),
     ("capecs_for_cwes", weakness.capecs_for_cwes, R.CAPECS_FOR_CWES_SQL),
     ("cwe_details", weakness.cwe_details, R.CWE_DETAILS_SQL),
+    ("search_cves", browse.search_cves, R.SEARCH_CVES_SQL),
+    ("search_cwes", weakness.search_cwes, R.SEARCH_CWES_SQL),
+    ("classify_keywords", browse.classify_keywords, R.CLASSIFY_KEYWORDS_SQL),
+    ("suggest_names", browse.suggest_names, R.SUGGEST_NAMES_SQL),
+    ("page_vendors", browse.page_vendors, R.PAGE_VENDORS_SQL),
+    ("page_cwes", weakness.page_cwes, R.PAGE_CWES_SQL),
+    ("products_for_vendors", browse.products_for_vendors, R.PRODUCTS_FOR_VENDORS_SQL),
+    ("cves_in_toplist", browse.cves_in_toplist, R.CVES_IN_TOPLIST_SQL),
+    ("cves_for_all_os", browse.cves_for_all_os, R.CVES_FOR_ALL_OS_SQL),
+    ("cves_for_all_vendors", browse.cves_for_all_vendors, R.CVES_FOR_ALL_VENDORS_SQL),
+    ("filter_cves", browse.filter_cves, R.FILTER_CVES_SQL),
+    ("cve_list_page", browse.cve_list_page, R.CVE_LIST_PAGE_SQL),
+    ("cwes_for_cves", weakness.cwes_for_cves, R.CWES_FOR_CVES_SQL),
+    ("pack_unpack_lists", weakness.pack_unpack_lists, R.PACK_UNPACK_LISTS_SQL),
+    ("flatten_cves", loading.flatten_cves, R.FLATTEN_CVES_SQL),
+    ("drop_rejected", loading.drop_rejected, R.DROP_REJECTED_SQL),
+    ("select_cvss", loading.select_cvss, R.SELECT_CVSS_SQL),
+    ("parse_feed_timestamps", loading.parse_feed_timestamps, R.PARSE_FEED_TIMESTAMPS_SQL),
+    ("parse_cpes", loading.parse_cpes, R.PARSE_CPES_SQL),
+    ("read_capec_catalog", weakness.read_capec_catalog, R.READ_CAPEC_CATALOG_SQL),
+    ("export_catalog_json", exports.export_catalog_json, R.EXPORT_CATALOG_JSON_SQL),
+    ("cve_details", browse.cve_details, R.CVE_DETAILS_SQL),
 ]
 
 
@@ -57,3 +79,11 @@ def test_matches_reference(spark, name, job, sql, folder):
 
 
 ORDERED = {"top_vendors", "top_cves", "top_vendors_weekly"}
+
+
+def test_approx_counts_within_bound(spark, sf001):
+    approx = {r["vendor"]: r["approx_cves"] for r in browse.approx_vendor_cve_counts(spark, sf001).collect()}
+    exact = {r["vendor"]: r["n_cves"] for r in browse.vendor_cve_counts(spark, sf001).collect()}
+    assert set(approx) == {v for v, n in exact.items() if n > 0}
+    for vendor, n in exact.items():
+        assert abs(approx[vendor] - n) <= 0.05 * n + 2

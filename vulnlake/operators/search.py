@@ -203,3 +203,41 @@ def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: di
         choices = choice_table(spark, [(0, names, match)], name_col)
         rows = rows.join(cves_for_all(sets, name_col, choices).select("cve_id"), "cve_id", "left_semi")
     return rows if active else state.limit(0)
+
+
+def facet_filter_cases(state: DataFrame, links: DataFrame, tags: DataFrame,
+                       cases: Sequence[tuple[int, dict]]) -> DataFrame:
+    """:func:`facet_filter` for many cases at once: (case_id, state columns).
+
+    The OS and vendor sets of all cases are resolved in one relational
+    division each, then joined to the per-case date and score filters.
+    """
+    spark = state.sparkSession
+    parts, os_cases, vendor_cases = [], [], []
+    for case_id, facets in cases:
+        match = facets.get("match", "all")
+        active = any(facets.get(k) is not None for k in ("date_mode", "cvss_mode")) or bool(
+            facets.get("os")) or bool(facets.get("vendor"))
+        cond = F.lit(active and match in MATCH_MODES)
+        if facets.get("date_mode") is not None:
+            cond = cond & published_predicate(facets["date_mode"], facets.get("date_start"), facets.get("date_end"))
+        if facets.get("cvss_mode") is not None:
+            cond = cond & cvss_predicate(facets["cvss_mode"], facets.get("cvss_value"))
+        if match in MATCH_MODES and facets.get("os"):
+            os_cases.append((case_id, facets["os"], match))
+        if match in MATCH_MODES and facets.get("vendor"):
+            vendor_cases.append((case_id, facets["vendor"], match))
+        parts.append(state.filter(F.coalesce(cond, F.lit(False)))
+                     .withColumn("case_id", F.lit(case_id).cast("int")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    for chosen, sets, name_col in ((os_cases, cves_by_os(links, tags), "os_name"),
+                                   (vendor_cases, cves_by_vendor(links), "vendor")):
+        if not chosen:
+            continue
+        needing = [c for c, _, _ in chosen]
+        ok = cves_for_all(sets, name_col, choice_table(spark, chosen, name_col))
+        rows = (rows.filter(~F.col("case_id").isin(needing))
+                .unionByName(rows.filter(F.col("case_id").isin(needing)).join(ok, ["case_id", "cve_id"], "left_semi")))
+    return rows

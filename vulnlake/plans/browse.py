@@ -279,8 +279,8 @@ def filter_cves_rows(cat: Catalog, facets: dict) -> DataFrame:
 def filter_cves(spark: SparkSession, data_dir: str, cases=FILTER_CASES) -> DataFrame:
     """Faceted filter cases with 1-based positions in CVE list order."""
     cat = Catalog(spark, data_dir)
-    parts = [filter_cves_rows(cat, f).withColumn("case_id", F.lit(c).cast("int")) for c, f in cases]
-    out = number_rows_within(_union(parts), "case_id", search.cve_list_order(), "pos")
+    matched = search.facet_filter_cases(cat.state, cat.links, cat.tags, cases)
+    out = number_rows_within(matched, "case_id", search.cve_list_order(), "pos")
     return out.select("case_id", "pos", "cve_id")
 
 

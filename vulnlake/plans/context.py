@@ -1,7 +1,8 @@
 """The derived catalogue of one input folder, built lazily and shared by the plans.
 
 Every attribute is a DataFrame (nothing is collected); plans combine them. The
-merged versions and the product links feed many branches of one job, so by
+final versions (with the inserting items) and the product links feed many
+branches of one job, so by
 default each is written once as Parquet below the shared folder
 (``spark.checkpoint.dir``) and read back, instead of being recomputed per branch.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnlake.operators import catalog, merge, normalize, weakness
 from vulnlake.session import materialize, prepare_session
@@ -57,15 +59,21 @@ class Catalog:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return self._kept(merge.resolve_versions(self.normalized, self.policy), "versions")
+        return merge.resolve_versions(self.normalized, self.policy)
+
+    @cached_property
+    def _core(self) -> DataFrame:
+        """The rows later steps read: each CVE's final version and its inserting item."""
+        core = self.versions.filter(F.col("is_final") | (F.col("action") == merge.INSERT))
+        return self._kept(core, "merged")
 
     @cached_property
     def state(self) -> DataFrame:
-        return merge.state_from_versions(self.versions)
+        return merge.state_from_versions(self._core)
 
     @cached_property
     def inserting(self) -> DataFrame:
-        return merge.inserting_items(self.versions)
+        return merge.inserting_items(self._core)
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -383,3 +383,265 @@ SELECT w.cwe_id, w.name, w.description,
             FROM cwe_capec l JOIN capec c ON l.id_capec = c.capec_id WHERE l.id_cwe = w.cwe_id), []) AS patterns
 FROM cwe w
 """
+
+LIST_ORDER_SQL = "last_modified_date DESC NULLS FIRST, published_date DESC NULLS FIRST, cve_id DESC"
+
+SEARCH_CVES_SQL = CVE_STATE_CTES + f""",
+hits AS (
+  SELECT 'overflow' AS keyword, cve_id, NULL::TIMESTAMP AS k1, NULL::TIMESTAMP AS k2 FROM state
+    WHERE lower(description) LIKE '%overflow%'
+  UNION ALL SELECT ' cve-2019-0007 ', cve_id, NULL, NULL FROM state WHERE cve_id = 'CVE-2019-0007'
+  UNION ALL SELECT '.', cve_id, last_modified_date, published_date FROM state
+  UNION ALL SELECT 'SQL_injection', cve_id, NULL, NULL FROM state WHERE lower(description) LIKE '%sql_injection%'
+  UNION ALL SELECT '漏洞', cve_id, NULL, NULL FROM state WHERE lower(description) LIKE '%漏洞%'
+  UNION ALL SELECT 'auth%bypass', cve_id, NULL, NULL FROM state WHERE lower(description) LIKE '%auth%bypass%'
+)
+SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY k1 DESC NULLS FIRST, k2 DESC NULLS FIRST,
+                                         cve_id DESC) AS BIGINT) AS pos, cve_id
+FROM hits
+"""
+
+SEARCH_CWES_SQL = CWE_TABLE_CTES + """,
+hits AS (
+  SELECT 'tes' AS keyword, cwe_id FROM cwe WHERE lower(name) LIKE '%tes%' OR lower(description) LIKE '%tes%'
+  UNION ALL SELECT 'Injection', cwe_id FROM cwe
+    WHERE lower(name) LIKE '%injection%' OR lower(description) LIKE '%injection%'
+  UNION ALL SELECT ' cwe-79', cwe_id FROM cwe WHERE cwe_id = 'CWE-79'
+  UNION ALL SELECT 'NVD', cwe_id FROM cwe WHERE lower(name) LIKE '%nvd%' OR lower(description) LIKE '%nvd%'
+  UNION ALL SELECT '100%', cwe_id FROM cwe WHERE lower(name) LIKE '%100%%' OR lower(description) LIKE '%100%%'
+)
+SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY cwe_id DESC) AS BIGINT) AS pos, cwe_id
+FROM hits
+"""
+
+CLASSIFY_KEYWORDS_SQL = r"""
+WITH terms AS (
+  SELECT DISTINCT term FROM (
+    SELECT ' ' || lower(cve_id) || ' ' AS term FROM nvd_items WHERE cve_id IS NOT NULL
+    UNION ALL SELECT unnest(flatten(problemtypes)) FROM nvd_items
+    UNION ALL SELECT string_split(descriptions[1].value, ' ')[1] FROM nvd_items
+  ) WHERE term IS NOT NULL
+),
+normed AS (
+  SELECT term, upper(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS norm FROM terms
+)
+SELECT term,
+  CASE WHEN regexp_matches(norm, 'CVE-[0-9]{4}-[0-9]{4,7}') THEN 'cve'
+       WHEN regexp_matches(norm, 'CWE-[0-9]{1,6}') THEN 'cwe' ELSE 'text' END AS kind,
+  CASE WHEN regexp_matches(norm, 'CVE-[0-9]{4}-[0-9]{4,7}') THEN regexp_extract(norm, 'CVE-[0-9]{4}-[0-9]{4,7}')
+       WHEN regexp_matches(norm, 'CWE-[0-9]{1,6}') THEN regexp_extract(norm, 'CWE-[0-9]{1,6}') END AS id
+FROM normed
+"""
+
+SUGGEST_NAMES_SQL = CVE_STATE_CTES + """,
+vendors AS (SELECT DISTINCT vendor FROM links),
+typed AS (
+  SELECT DISTINCT p AS prefix FROM vendors,
+    unnest([substr(vendor, 1, 2), substr(vendor, 1, 3), substr(vendor, 1, 5),
+            upper(substr(vendor, 1, 2)), upper(substr(vendor, 1, 3)), upper(substr(vendor, 1, 5))]) AS t(p)
+)
+SELECT t.prefix, v.vendor FROM typed t JOIN vendors v ON starts_with(lower(v.vendor), lower(t.prefix))
+WHERE length(t.prefix) >= 3
+"""
+
+PAGE_VENDORS_SQL = CVE_STATE_CTES + """,
+counts AS (
+  SELECT vendor, CAST(count(*) AS BIGINT) AS n_links, CAST(count(DISTINCT id_cve) AS BIGINT) AS n_cves
+  FROM links GROUP BY vendor
+),
+all_list AS (SELECT *, row_number() OVER (ORDER BY vendor) AS pos FROM counts),
+soft_list AS (SELECT *, row_number() OVER (ORDER BY vendor) AS pos FROM counts WHERE lower(vendor) LIKE '%soft%')
+SELECT 1 AS case_id, CAST(pos AS BIGINT) AS pos, vendor, n_links, n_cves FROM all_list WHERE pos BETWEEN 1 AND 10
+UNION ALL SELECT 2, pos, vendor, n_links, n_cves FROM all_list WHERE pos BETWEEN 21 AND 40
+UNION ALL SELECT 3, pos, vendor, n_links, n_cves FROM soft_list WHERE pos BETWEEN 1 AND 10
+"""
+
+PAGE_CWES_SQL = CWE_TABLE_CTES + """,
+all_list AS (SELECT cwe_id, name, row_number() OVER (ORDER BY cwe_id) AS pos FROM cwe),
+found AS (SELECT cwe_id, name, row_number() OVER (ORDER BY cwe_id DESC) AS pos FROM cwe
+          WHERE lower(name) LIKE '%injection%' OR lower(description) LIKE '%injection%')
+SELECT 1 AS case_id, CAST(pos AS BIGINT) AS pos, cwe_id, name FROM all_list WHERE pos BETWEEN 1 AND 20
+UNION ALL SELECT 2, pos, cwe_id, name FROM all_list WHERE pos BETWEEN 161 AND 200
+UNION ALL SELECT 3, pos, cwe_id, name FROM found WHERE pos BETWEEN 1 AND 10
+UNION ALL SELECT 4, pos, cwe_id, name FROM all_list WHERE pos BETWEEN 19981 AND 20000
+"""
+
+PRODUCTS_FOR_VENDORS_SQL = CVE_STATE_CTES + "SELECT DISTINCT vendor, product FROM links"
+
+CVES_IN_TOPLIST_SQL = CVE_STATE_CTES + f""",
+top AS (
+  SELECT cve_id FROM state
+  WHERE published_date >= TIMESTAMP '2020-10-12 00:00:00' AND published_date <= {AS_OF_SQL}
+  ORDER BY cvss DESC, published_date DESC, cve_id DESC LIMIT 10
+)
+SELECT {CVE_COLUMNS_SQL} FROM state WHERE cve_id IN (SELECT cve_id FROM top)
+"""
+
+CVES_FOR_ALL_OS_SQL = CVE_STATE_CTES + """,
+sets AS (SELECT DISTINCT t.os_name AS name, l.id_cve AS cve_id FROM links l JOIN tags t USING (vendor, product)),
+cases(case_id, names, mode) AS (VALUES
+  (1, ['Helix OS'], 'all'), (2, ['Helix OS', 'Helix OS Server'], 'all'), (3, ['Helix OS', 'Helix OS Server'], 'any'),
+  (4, ['Quill Linux', 'No Such OS'], 'all'), (5, ['Quill Linux', 'No Such OS'], 'any'),
+  (6, ['Quill Linux', 'Quill Linux'], 'all')),
+chosen AS (SELECT DISTINCT case_id, mode, unnest(names) AS name FROM cases),
+wanted AS (SELECT case_id, count(*) AS n FROM chosen GROUP BY case_id)
+SELECT c.case_id, s.cve_id FROM chosen c JOIN sets s ON s.name = c.name JOIN wanted w ON w.case_id = c.case_id
+GROUP BY c.case_id, s.cve_id, c.mode, w.n
+HAVING c.mode = 'any' OR count(DISTINCT s.name) = w.n
+"""
+
+CVES_FOR_ALL_VENDORS_SQL = CVE_STATE_CTES + """,
+sets AS (SELECT DISTINCT vendor AS name, id_cve AS cve_id FROM links),
+cases(case_id, names, mode) AS (VALUES
+  (1, ['helixor'], 'all'), (2, ['helixor', 'orvanta'], 'all'), (3, ['helixor', 'orvanta'], 'any'),
+  (4, ['helixor', 'Helixor'], 'all'), (5, ['quillon', 'tesserat', 'brankon'], 'any')),
+chosen AS (SELECT DISTINCT case_id, mode, unnest(names) AS name FROM cases),
+wanted AS (SELECT case_id, count(*) AS n FROM chosen GROUP BY case_id)
+SELECT c.case_id, s.cve_id FROM chosen c JOIN sets s ON s.name = c.name JOIN wanted w ON w.case_id = c.case_id
+GROUP BY c.case_id, s.cve_id, c.mode, w.n
+HAVING c.mode = 'any' OR count(DISTINCT s.name) = w.n
+"""
+
+FILTER_CVES_SQL = CVE_STATE_CTES + f""",
+by_os AS (SELECT DISTINCT t.os_name AS name, l.id_cve AS cve_id FROM links l JOIN tags t USING (vendor, product)),
+by_vendor AS (SELECT DISTINCT vendor AS name, id_cve AS cve_id FROM links),
+matched AS (
+  SELECT 1 AS case_id, * FROM state WHERE published_date >= TIMESTAMP '2020-01-01' AND cvss > 7
+    AND cve_id IN (SELECT cve_id FROM by_os WHERE name = 'Helix OS')
+    AND cve_id IN (SELECT cve_id FROM by_vendor WHERE name = 'helixor')
+  UNION ALL SELECT 2, * FROM state
+    WHERE cve_id IN (SELECT cve_id FROM by_vendor WHERE name = 'helixor')
+      AND cve_id IN (SELECT cve_id FROM by_vendor WHERE name = 'orvanta')
+  UNION ALL SELECT 3, * FROM state
+    WHERE cve_id IN (SELECT cve_id FROM by_os WHERE name IN ('Quill Linux', 'Quill Linux LTS'))
+)
+SELECT case_id, CAST(row_number() OVER (PARTITION BY case_id ORDER BY {LIST_ORDER_SQL}) AS BIGINT) AS pos, cve_id
+FROM matched
+"""
+
+CVE_LIST_PAGE_SQL = CVE_STATE_CTES + f""",
+by_os AS (SELECT DISTINCT t.os_name AS name, l.id_cve AS cve_id FROM links l JOIN tags t USING (vendor, product)),
+by_vendor AS (SELECT DISTINCT vendor AS name, id_cve AS cve_id FROM links),
+decorated AS (
+  SELECT *, substr(description, 1, 250) AS summary,
+    CAST(CASE WHEN cvss >= 9.5 THEN 4 WHEN cvss >= 8.0 THEN 3 WHEN cvss >= 6.6 THEN 2 ELSE 1 END AS INTEGER) AS band,
+    CASE WHEN cvss = 0 THEN 'Not set' ELSE printf('%.1f', cvss) END AS label FROM state
+),
+l1 AS (SELECT *, row_number() OVER (ORDER BY cve_id DESC) AS pos, count(*) OVER () AS total FROM decorated
+       WHERE lower(description) LIKE '%overflow%'),
+l2 AS (SELECT *, row_number() OVER (ORDER BY {LIST_ORDER_SQL}) AS pos, count(*) OVER () AS total FROM decorated
+       WHERE published_date >= TIMESTAMP '2020-01-01' AND cvss > 7
+         AND cve_id IN (SELECT cve_id FROM by_os WHERE name = 'Helix OS')
+         AND cve_id IN (SELECT cve_id FROM by_vendor WHERE name = 'helixor')),
+l3 AS (SELECT *, row_number() OVER (ORDER BY {LIST_ORDER_SQL}) AS pos, count(*) OVER () AS total FROM decorated)
+SELECT 1 AS case_id, CAST(pos AS BIGINT) AS pos, cve_id, summary, band, label, CAST(total AS BIGINT) AS total
+  FROM l1 WHERE pos BETWEEN 1 AND 10
+UNION ALL SELECT 2, pos, cve_id, summary, band, label, total FROM l2 WHERE pos BETWEEN 1 AND 20
+UNION ALL SELECT 3, pos, cve_id, summary, band, label, total FROM l3 WHERE pos BETWEEN 11 AND 20
+UNION ALL SELECT 4, pos, cve_id, summary, band, label, total FROM l1 WHERE pos BETWEEN 11 AND 20
+"""
+
+CWES_FOR_CVES_SQL = CVE_STATE_CTES + ", " + CWE_TABLE_CTES.replace("WITH cwe AS", "cwe AS", 1) + """
+SELECT a.cve_id, w.cwe_id, w.name, w.description
+FROM acted a, unnest(a.problemtypes[1]) AS t(v) JOIN cwe w ON w.cwe_id = t.v
+WHERE a.action = 'insert'
+"""
+
+PACK_UNPACK_LISTS_SQL = CVE_STATE_CTES + ", " + CWE_TABLE_CTES.replace("WITH cwe AS", "cwe AS", 1) + """,
+capec_lists AS (
+  SELECT 'CAPEC-' || id AS capec_id,
+    coalesce(prerequisites, ['no']) AS prerequisites,
+    CASE WHEN mitigations IS NULL THEN ['no'] ELSE list_filter(list_transform(mitigations, lambda m:
+      CASE WHEN m.paragraphs IS NOT NULL
+           THEN array_to_string(list_filter(m.paragraphs, lambda p: p IS NOT NULL AND p <> ''), ' ')
+           ELSE m.text END), lambda x: x IS NOT NULL AND x <> '') END AS mitigations
+  FROM attack_patterns WHERE 'CAPEC-' || id IN (SELECT capec_id FROM capec)
+),
+lists AS (
+  SELECT 'reference_links' AS kind, cve_id AS owner_id, reference_links AS items FROM state
+  UNION ALL SELECT 'prerequisites', capec_id, prerequisites FROM capec_lists
+  UNION ALL SELECT 'mitigations', capec_id, mitigations FROM capec_lists
+),
+packed AS (
+  SELECT kind, owner_id, CASE WHEN len(items) > 0 THEN array_to_string(items, '|') END AS packed FROM lists
+)
+SELECT kind, owner_id, packed, string_split(packed, '|') AS unpacked FROM packed
+"""
+
+FLATTEN_CVES_SQL = CVE_STATE_CTES + """
+SELECT feed, fetched_at, item_pos, cve_id, description, CAST(published_date AS TIMESTAMP) AS published_date,
+  CAST(last_modified_date AS TIMESTAMP) AS last_modified_date, reference_links FROM norm
+"""
+
+DROP_REJECTED_SQL = """
+SELECT feed, fetched_at, item_pos, cve_id FROM nvd_items
+WHERE NOT contains(coalesce(descriptions[1].value, ''), '** REJECT ** DO NOT USE THIS CANDIDATE NUMBER.')
+"""
+
+SELECT_CVSS_SQL = CVE_STATE_CTES + """
+SELECT feed, fetched_at, item_pos, cvss, exploitability_score, impact_score, severity, cvss_access_vector,
+  cvss_vector_string, cvss_access_complexity, cvss_authentication, cvss_confidentiality_impact,
+  cvss_integrity_impact, cvss_availability_impact FROM norm
+"""
+
+PARSE_FEED_TIMESTAMPS_SQL = CVE_STATE_CTES + """
+SELECT feed, fetched_at, item_pos, CAST(published_date AS TIMESTAMP) AS published_date,
+  CAST(last_modified_date AS TIMESTAMP) AS last_modified_date FROM norm
+"""
+
+PARSE_CPES_SQL = r"""
+WITH RECURSIVE walk(node) AS (
+  SELECT CAST(unnest(nodes) AS JSON) FROM nvd_items
+  UNION ALL
+  SELECT c.child FROM walk w, unnest(CAST(json_extract(w.node, '$.children') AS JSON[])) AS c(child)
+),
+uris AS (
+  SELECT DISTINCT json_extract_string(m.entry, '$.cpe23Uri') AS uri
+  FROM walk w, unnest(CAST(json_extract(w.node, '$.cpe_match') AS JSON[])) AS m(entry)
+  WHERE json_extract_string(m.entry, '$.vulnerable') = 'true'
+),
+split AS (
+  SELECT uri, list_transform(string_split(replace(uri, '\:', chr(1)), ':'), lambda p: replace(p, chr(1), '\:')) AS parts
+  FROM uris
+)
+SELECT uri AS cpe23_uri, parts[4] AS vendor, parts[5] AS product, parts[6] AS version FROM split WHERE len(parts) >= 6
+"""
+
+READ_CAPEC_CATALOG_SQL = """
+SELECT 'CAPEC-' || id AS capec_id, name,
+  CASE WHEN description.paragraphs IS NOT NULL
+       THEN array_to_string(list_filter(description.paragraphs, lambda p: p IS NOT NULL AND p <> ''), ' ')
+       ELSE description.text END AS description,
+  coalesce(prerequisites, ['no']) AS prerequisites,
+  CASE WHEN mitigations IS NULL THEN ['no'] ELSE list_filter(list_transform(mitigations, lambda m:
+    CASE WHEN m.paragraphs IS NOT NULL
+         THEN array_to_string(list_filter(m.paragraphs, lambda p: p IS NOT NULL AND p <> ''), ' ')
+         ELSE m.text END), lambda x: x IS NOT NULL AND x <> '') END AS mitigations
+FROM attack_patterns
+WHERE id IS NOT NULL AND name IS NOT NULL
+  AND (CASE WHEN description.paragraphs IS NOT NULL THEN '' ELSE description.text END) IS NOT NULL
+"""
+
+EXPORT_CATALOG_JSON_SQL = CVE_STATE_CTES + """
+SELECT vendor, list_sort(list(DISTINCT product)) AS products FROM links GROUP BY vendor
+"""
+
+CVE_DETAILS_SQL = CVE_STATE_CTES + ", " + CWE_TABLE_CTES.replace("WITH cwe AS", "cwe AS", 1) + """,
+cve_cwes AS (
+  SELECT DISTINCT a.cve_id, w.cwe_id FROM acted a, unnest(a.problemtypes[1]) AS t(v) JOIN cwe w ON w.cwe_id = t.v
+  WHERE a.action = 'insert'
+),
+cve_capecs AS (
+  SELECT DISTINCT x.cve_id, c.capec_id FROM cve_cwes x JOIN cwe_capec l ON l.id_cwe = x.cwe_id
+  JOIN capec c ON c.capec_id = l.id_capec
+),
+prods AS (SELECT DISTINCT id_cve AS cve_id, vendor, product, version FROM links),
+oses AS (SELECT DISTINCT p.cve_id, t.os_name FROM prods p JOIN tags t USING (vendor, product))
+SELECT s.cve_id,
+  coalesce((SELECT list_sort(list(cwe_id)) FROM cve_cwes x WHERE x.cve_id = s.cve_id), []) AS cwes,
+  coalesce((SELECT list_sort(list(capec_id)) FROM cve_capecs x WHERE x.cve_id = s.cve_id), []) AS capecs,
+  coalesce((SELECT list_sort(list({'vendor': vendor, 'product': product, 'version': version}))
+            FROM prods p WHERE p.cve_id = s.cve_id), []) AS products,
+  coalesce((SELECT list_sort(list(os_name)) FROM oses o WHERE o.cve_id = s.cve_id), []) AS os_names
+FROM state s
+"""
