@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Identifier shapes: CVE-yyyy-n{4,7} and CWE-n{1,6}; the longest digit run wins.
 CVE_ID_PATTERN = r"CVE-\d{4}-\d{4,7}"
 CWE_ID_PATTERN = r"CWE-\d{1,6}"
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def normalise_term(col: Column) -> Column:

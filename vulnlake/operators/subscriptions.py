@@ -13,7 +13,7 @@ from vulnlake.functions.display import NOT_SET, one_decimal
 # Form rules.
 MAX_EMAIL_LENGTH = 64
 MAX_TARGETS = 10
-EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_PATTERN = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+$"
 POSIX_CLASS = r"\[:[A-Za-z]+:\]"
 CONFIRM_WINDOW_HOURS = 48
 ANY_TEXT = "."
@@ -28,7 +28,7 @@ SUBSCRIPTION_COLUMNS = ["email", "vendor", "product", "cvss", "regex", "created_
 
 def trimmed(col: Column) -> Column:
     """Surrounding white space removed."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
 def regex_compiles(col: Column) -> Column:

@@ -423,7 +423,7 @@ WITH terms AS (
   ) WHERE term IS NOT NULL
 ),
 normed AS (
-  SELECT term, upper(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS norm FROM terms
+  SELECT term, upper(regexp_replace(term, '^[\t\n\x0B\f\r\x85\p{Z}]+|[\t\n\x0B\f\r\x85\p{Z}]+$', '', 'g')) AS norm FROM terms
 )
 SELECT term,
   CASE WHEN regexp_matches(norm, 'CVE-[0-9]{4}-[0-9]{4,7}') THEN 'cve'
