@@ -124,6 +124,7 @@ def test_snapshots_publish_together(spark, scratch):
     merged = loading.merge_cve_feed(spark, folder, warehouse=root)
     assert sorted(r["cve_id"] for r in merged.collect()) == ["CVE-2020-0020", "CVE-2020-0021"]
     assert len(wh.versions()) == 3
+    assert {"cve", "actions", "quarantine", "vendor", "product", "cve_product"} <= set(wh.manifest(wh.current()))
     assert sorted(r["name"] for r in wh.read("vendor").collect()) == ["acme", "zeta"]
     again = loading.merge_cve_feed(spark, folder, warehouse=root)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0

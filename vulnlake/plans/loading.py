@@ -12,6 +12,7 @@ from vulnlake.operators.ordering import dense_rank_rows
 from vulnlake.plans.context import Catalog
 from vulnlake.schemas import CVE_COLUMNS, CVSS_DETAIL_COLUMNS, ITEM_KEY
 from vulnlake.sources.store import warehouse_for
+from vulnlake.streaming.feed_merge import FeedMergeStream
 
 
 def parse_feed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,28 +125,20 @@ def catalog_tables(state: DataFrame, inserting: DataFrame, rule_rows: DataFrame)
 def merge_by_day(cat: Catalog, wh) -> DataFrame:
     """Apply fetch days in order, publishing one snapshot per day.
 
-    Each day's snapshot is the merge of all items up to that day, so a
-    rerun over the same fetches reproduces the same state. New vendors and
-    products are added only when unseen. The number of fetch days is small
-    (one per daily run), so the day list is collected.
+    Each day is applied incrementally, exactly as a micro-batch of the
+    streaming merge: its items are landed bucketed by CVE id and only the
+    touched buckets are recomputed from their full history. Day ``i`` (in
+    date order) is batch ``i``, so a rerun over the same fetches skips every
+    day already published and leaves the state unchanged. The list of fetch
+    days is small (one per daily run) and is collected.
     """
-    days = sorted(r["fetch_date"] for r in cat.normalized.select("fetch_date").distinct().collect()
-                  if r["fetch_date"] is not None)
-    version = None
-    for day in days:
-        upto = cat.normalized.filter(F.col("fetch_date") <= F.lit(day))
-        versions = merge.resolve_versions(upto, cat.policy)
-        state = merge.state_from_versions(versions)
-        tables = catalog_tables(state, merge.inserting_items(versions), cat.rule_rows)
-        if version is not None:
-            tables["vendor"] = merge.insert_new(wh.read("vendor", version), tables["vendor"], ["name"])
-            tables["product"] = merge.insert_new(wh.read("product", version), tables["product"],
-                                                 ["vendor", "name"])
-        tables["actions"] = versions.filter(F.col("fetch_date") == F.lit(day)).select(
-            *ITEM_KEY, "cve_id", "action")
-        tables["quarantine"] = upto.filter("status = 'quarantined'").select(*ITEM_KEY, "cve_id", "reason")
-        version = wh.publish(tables)
-    return wh.read("cve", version) if version else cat.state.limit(0)
+    days = sorted(r["d"] for r in cat.items.select(F.to_date("fetched_at").alias("d")).distinct().collect()
+                  if r["d"] is not None)
+    job = FeedMergeStream(cat.spark, f"{wh.root}/merge-work", cat.rule_rows, policy=cat.policy,
+                          warehouse_root=wh.root)
+    for i, day in enumerate(days):
+        job.apply(cat.items.filter(F.to_date("fetched_at") == F.lit(day)), i)
+    return job.state()
 
 
 def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,12 @@ class Warehouse:
             "version string, table string, path string, published_at timestamp_ntz").json(self._log())
 
     def versions(self) -> list[str]:
-        try:
-            return sorted(r["version"] for r in self._published().select("version").distinct().collect())
-        except Exception:
+        """Published versions, oldest first (by publication time)."""
+        if "://" not in self.root and not os.path.exists(self._log()):
             return []
+        rows = (self._published().groupBy("version").agg(F.min("published_at").alias("at"))
+                .orderBy("at", "version").collect())
+        return [r["version"] for r in rows]
 
     def current(self) -> str | None:
         v = self.versions()
