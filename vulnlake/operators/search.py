@@ -113,11 +113,14 @@ def cves_for_all(sets: DataFrame, name_col: str, choices: DataFrame) -> DataFram
     """Relational division over (name, cve_id) sets, many cases in one pass.
 
     ``all``: CVEs in the set of every chosen name (an unknown name empties the
-    result); ``any``: CVEs in at least one chosen set.
+    result); ``any``: CVEs in at least one chosen set. ``sets`` holds distinct
+    pairs (as built by ``cves_by_os`` / ``cves_by_vendor``) and the chosen
+    names are distinct per case, so a plain count equals the number of
+    chosen sets a CVE is in and aggregates in one partially combined step.
     """
     hits = sets.join(F.broadcast(choices), name_col)
     counted = (hits.groupBy("case_id", "cve_id", "wanted", "match")
-               .agg(F.countDistinct(name_col).alias("_found")))
+               .agg(F.count(F.lit(1)).alias("_found")))
     keep = (F.col("match") == "any") | (F.col("_found") == F.col("wanted"))
     return counted.filter(keep).select("case_id", "cve_id")
 
