@@ -129,6 +129,16 @@ def test_nested_configurations_any_depth(spark, scratch):
     assert got == [(0, "cpe:2.3:a:acme:top:1:*"), (1, "cpe:2.3:a:acme:mid:2:*"), (2, "cpe:2.3:a:acme:deep:3:*")]
 
 
+def test_configurations_deeper_than_one_pass(spark, scratch):
+    tree = node("cpe:2.3:a:acme:l6:6:*")
+    for level in range(5, -1, -1):
+        tree = node(f"cpe:2.3:a:acme:l{level}:{level}:*", children=[tree, node(f"cpe:2.3:a:acme:off{level}:0:*",
+                                                                            vulnerable=False)])
+    folder = write_tables(spark, os.path.join(scratch, "t"), [item("CVE-2020-0012", day(5), nodes=[tree])])
+    got = sorted((r["depth"], r["cpe23_uri"]) for r in loading.flatten_configurations(spark, folder).collect())
+    assert got == [(d, f"cpe:2.3:a:acme:l{d}:{d}:*") for d in range(7)]
+
+
 def test_os_tags_first_rule(spark, scratch):
     items = [item("CVE-2020-0011", day(5), nodes=[node("cpe:2.3:o:acme:acme_os:1:*", "cpe:2.3:o:acme:acme_os_lts:1:*",
                                                         "cpe:2.3:o:zeta:acme_os:1:*")])]
