@@ -82,6 +82,8 @@ class Catalog:
     # links and catalogue
     @cached_property
     def links(self) -> DataFrame:
+        """Per-entry product links; the configuration walk reads the inserting
+        items in two branches, so build it from a materialised catalogue."""
         return self._kept(catalog.product_links(self.inserting), "links")
 
     @cached_property
