@@ -3,7 +3,7 @@
 import os
 
 from tests.builders import day, item, node, write_tables
-from vulnlake.operators import merge
+from vulnlake.operators import merge, reports
 from vulnlake.plans import loading
 from vulnlake.plans.context import Catalog
 
@@ -145,3 +145,13 @@ def test_os_tags_first_rule(spark, scratch):
     folder = write_tables(spark, os.path.join(scratch, "t"), items)
     tags = {(r["vendor"], r["product"]): r["os_name"] for r in loading.tag_operating_systems(spark, folder).collect()}
     assert tags == {("acme", "acme_os"): "Acme OS", ("acme", "acme_os_lts"): "Acme OS LTS"}
+
+
+def test_no_change_alarm(spark, scratch):
+    items = [item("CVE-2020-0013", day(5)),
+             item("CVE-2020-0013", day(6), feed="nvdcve-1.1-modified")]
+    folder = write_tables(spark, os.path.join(scratch, "t"), items)
+    report = loading.ingest_report(spark, folder, alarm=False)
+    raised = []
+    days = reports.raise_no_change_alarm(report, notify=raised.append)
+    assert [str(d) for d in days] == ["2020-10-06"] and raised == days

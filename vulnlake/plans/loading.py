@@ -160,11 +160,11 @@ def update_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.update_rows(target, updates, ["cve_id"])
 
 
-def ingest_report(spark: SparkSession, data_dir: str, alarm: bool = False) -> DataFrame:
+def ingest_report(spark: SparkSession, data_dir: str, alarm: bool = True) -> DataFrame:
     """Per fetch day and feed: items read, skipped, inserted, updated and unchanged.
 
-    With ``alarm=True`` days on which nothing changed are also reported
-    through :func:`vulnlake.operators.reports.raise_no_change_alarm`.
+    Days on which nothing changed are also raised as alarms through
+    :func:`vulnlake.operators.reports.raise_no_change_alarm` (``alarm=False`` skips it).
     """
     cat = Catalog(spark, data_dir, materialize=False)
     report = reports.ingest_report(cat.normalized, cat.versions)

@@ -16,6 +16,7 @@ import datetime as dt
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,11 +75,12 @@ class Warehouse:
             "version string, table string, path string, published_at timestamp_ntz").json(self._log())
 
     def versions(self) -> list[str]:
-        """Published versions, oldest first (by publication time)."""
-        if "://" not in self.root and not os.path.exists(self._log()):
+        """Published versions, oldest first (by publication time); none before the first publish."""
+        try:
+            rows = (self._published().groupBy("version").agg(F.min("published_at").alias("at"))
+                    .orderBy("at", "version").collect())
+        except AnalysisException:
             return []
-        rows = (self._published().groupBy("version").agg(F.min("published_at").alias("at"))
-                .orderBy("at", "version").collect())
         return [r["version"] for r in rows]
 
     def current(self) -> str | None:
