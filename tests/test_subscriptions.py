@@ -1,7 +1,6 @@
 """Subscriptions end to end on hand-built requests and clicks (addresses are made up)."""
 
 import datetime as dt
-import os
 
 import pytest
 
