@@ -131,3 +131,17 @@ def test_snapshots_publish_together(spark, scratch):
     top = browse.top_vendors(spark, folder, warehouse=root)
     assert [r["vendor"] for r in top.collect()] == ["zeta", "acme"]
     assert "top_vendors" in wh.manifest(wh.current()) and "cve" in wh.manifest(wh.current())
+
+
+def test_weakness_catalogs_published_together(spark, scratch):
+    import os as _os
+    from tests.conftest import data_root
+    from vulnlake.plans import weakness as weakness_jobs
+
+    root = _os.path.join(scratch, "wh")
+    cwe = weakness_jobs.load_weakness_catalogs(spark, _os.path.join(data_root(), "sf0.001"), warehouse=root)
+    wh = Warehouse(spark, root)
+    assert set(wh.manifest(wh.current())) == {"cwe", "capec", "cwe_capec"}
+    assert cwe.count() == wh.read("cwe").count() > 2
+    known = {r["cwe_id"] for r in wh.read("cwe").collect()}
+    assert {r["id_cwe"] for r in wh.read("cwe_capec").collect()} <= known

@@ -164,3 +164,27 @@ def test_dedupe_and_digest(spark, folder):
         ids = [a["cve_id"] for a in d["alerts"]]
         assert ids == sorted(ids) and d["n_alerts"] == len(ids)
         assert all(a["link"] == "/cve/" + a["cve_id"] for a in d["alerts"])
+
+
+def test_stored_tables(spark, folder, tmp_path):
+    from vulnlake.plans import browse, weakness
+    from vulnlake.sources.store import Warehouse
+
+    root = str(tmp_path / "wh")
+    live = plans.subscription_intake(spark, folder, warehouse=root)
+    wh = Warehouse(spark, root)
+    assert {"rejected_requests", "users", "subscription"} <= set(wh.manifest(wh.current()))
+    assert live.count() == plans.subscription_intake(spark, folder).count()
+    users = rows(wh.read("users"), "email")
+    assert users == [("ana@mail.example",), ("bob@mail.example",), ("eve@mail.example",)]
+    rejected = rows(wh.read("rejected_requests"), "request_id", "reason")
+    assert (3, "bad_email") in rejected and (4, "bad_regex") in rejected
+
+    first = plans.user_digests(spark, folder, as_of=AS_OF, warehouse=root).collect()
+    again = plans.user_digests(spark, folder, as_of=AS_OF, warehouse=root).collect()
+    assert sorted(r["email"] for r in first) == sorted(r["email"] for r in again) == ["ana@mail.example"]
+
+    top = browse.top_cves(spark, folder, as_of=AS_OF, warehouse=root).collect()
+    listed = browse.cves_in_toplist(spark, folder, as_of=AS_OF, warehouse=root).collect()
+    assert sorted(r["cve_id"] for r in top) == sorted(r["cve_id"] for r in listed)
+    assert "subscription" in wh.manifest(wh.current())
