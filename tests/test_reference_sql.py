@@ -64,6 +64,7 @@ CASES = [
     ("read_capec_catalog", weakness.read_capec_catalog, R.READ_CAPEC_CATALOG_SQL),
     ("export_catalog_json", exports.export_catalog_json, R.EXPORT_CATALOG_JSON_SQL),
     ("cve_details", browse.cve_details, R.CVE_DETAILS_SQL),
+    ("cve_history", loading.cve_history, R.CVE_HISTORY_SQL),
 ]
 
 

@@ -3,7 +3,7 @@ merge and the catalogue derived from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.operators import catalog, merge, normalize, reports
@@ -191,3 +191,13 @@ def tag_operating_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_os_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """OS rules exploded to (rule, vendor, product) with the rule's stored position."""
     return Catalog(spark, data_dir).rule_rows.select("rule_pos", "os_name", "vendor", "product", "os_type")
+
+
+def cve_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every applied version of each CVE (its insert, then each update) with the fetch
+    that applied it, numbered from 1 in merge order: an audit trail of the upsert."""
+    versions = Catalog(spark, data_dir, materialize=False).versions
+    applied = versions.filter(F.col("action") != merge.UNCHANGED)
+    w = Window.partitionBy("cve_id").orderBy(*merge.merge_order())
+    return applied.select("cve_id", F.row_number().over(w).alias("version_no"), "action", "feed", "fetched_at",
+                          "item_pos", "last_modified_date", "cvss", "description")

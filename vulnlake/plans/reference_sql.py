@@ -645,3 +645,9 @@ SELECT s.cve_id,
   coalesce((SELECT list_sort(list(os_name)) FROM oses o WHERE o.cve_id = s.cve_id), []) AS os_names
 FROM state s
 """
+
+CVE_HISTORY_SQL = CVE_STATE_CTES + """
+SELECT cve_id, CAST(row_number() OVER (PARTITION BY cve_id ORDER BY rn) AS INTEGER) AS version_no, action, feed,
+  fetched_at, item_pos, CAST(last_modified_date AS TIMESTAMP) AS last_modified_date, cvss, description
+FROM acted WHERE action <> 'unchanged'
+"""
