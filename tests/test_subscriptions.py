@@ -188,3 +188,13 @@ def test_stored_tables(spark, folder, tmp_path):
     listed = browse.cves_in_toplist(spark, folder, as_of=AS_OF, warehouse=root).collect()
     assert sorted(r["cve_id"] for r in top) == sorted(r["cve_id"] for r in listed)
     assert "subscription" in wh.manifest(wh.current())
+
+
+def test_register_users_is_get_or_create(spark, folder):
+    intake = plans.Intake(plans.Catalog(spark, folder, materialize=False))
+    first = intake.users()
+    again = subs.register_users(intake.valid(), existing=first)
+    assert rows(again, "email", "created_at") == rows(first, "email", "created_at")
+    earlier = spark.createDataFrame([("ana@mail.example", D(2019, 1, 1))], "email string, created_at timestamp_ntz")
+    kept = {r["email"]: r["created_at"] for r in subs.register_users(intake.valid(), existing=earlier).collect()}
+    assert kept["ana@mail.example"] == D(2019, 1, 1) and len(kept) == 3
