@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.cpe import cpe_fields
 from vulnlake.operators.configurations import flatten_configurations
+from vulnlake.operators.sizing import hinted
 
 
 def extract_cve_cwe(inserting: DataFrame) -> DataFrame:
@@ -86,15 +87,16 @@ def first_rule_per_product(rule_rows: DataFrame) -> DataFrame:
             .select("vendor", "product", "_r.os_name", "_r.os_type"))
 
 
-def tag_operating_systems(links: DataFrame, rule_rows: DataFrame) -> DataFrame:
+def tag_operating_systems(links: DataFrame, rule_rows: DataFrame, small: bool = True) -> DataFrame:
     """Each catalogue product covered by a rule, tagged with the first such rule.
 
-    The rules table is a fixed-size reference list, so its rows are broadcast
-    and the link table is streamed once; only the tagged pairs are shuffled.
+    The rules are a reference list: when ``small`` (its checked size) holds,
+    its rows are broadcast and the link table is streamed once; only the
+    tagged pairs are shuffled.
     """
     firsts = first_rule_per_product(rule_rows)
     return (links.select("vendor", "product")
-            .join(F.broadcast(firsts), ["vendor", "product"])
+            .join(hinted(firsts, small), ["vendor", "product"])
             .distinct())
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.operators.sizing import hinted
+
 
 def cves_by_vendor(links: DataFrame) -> DataFrame:
     """Distinct (vendor, cve_id) over the product links."""
@@ -16,24 +18,25 @@ def cves_by_product(links: DataFrame) -> DataFrame:
     return links.select("vendor", "product", F.col("id_cve").alias("cve_id")).distinct()
 
 
-def cves_by_os(links: DataFrame, tags: DataFrame) -> DataFrame:
+def cves_by_os(links: DataFrame, tags: DataFrame, small: bool = True) -> DataFrame:
     """Distinct (os_name, cve_id) for CVEs linked to a product tagged with the OS.
 
-    Tags are bounded by the fixed rule list, so they are broadcast.
+    Tags are bounded by the rule list; ``small`` (the checked size of that
+    list) decides whether they are broadcast.
     """
-    return (links.join(F.broadcast(tags.select("vendor", "product", "os_name")), ["vendor", "product"])
+    return (links.join(hinted(tags.select("vendor", "product", "os_name"), small), ["vendor", "product"])
             .select("os_name", F.col("id_cve").alias("cve_id")).distinct())
 
 
-def cwes_for_cves(cve_cwe: DataFrame, cwe: DataFrame) -> DataFrame:
+def cwes_for_cves(cve_cwe: DataFrame, cwe: DataFrame, small: bool = True) -> DataFrame:
     """Each link whose CWE exists, repeats kept, with the CWE's name and description."""
-    return (cve_cwe.join(F.broadcast(cwe), cve_cwe["id_cwe"] == cwe["cwe_id"])
+    return (cve_cwe.join(hinted(cwe, small), cve_cwe["id_cwe"] == cwe["cwe_id"])
             .select(F.col("id_cve").alias("cve_id"), "cwe_id", "name", "description"))
 
 
-def capecs_for_cwes(cwe_capec: DataFrame, capec: DataFrame) -> DataFrame:
+def capecs_for_cwes(cwe_capec: DataFrame, capec: DataFrame, small: bool = True) -> DataFrame:
     """Each CWE-to-pattern link whose pattern exists, repeats kept, with the pattern name."""
-    return (cwe_capec.join(F.broadcast(capec.select("capec_id", "name")),
+    return (cwe_capec.join(hinted(capec.select("capec_id", "name"), small),
                            cwe_capec["id_capec"] == capec["capec_id"])
             .select(F.col("id_cwe").alias("cwe_id"), "capec_id", "name"))
 
@@ -62,7 +65,7 @@ def cves_in_toplist(state: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def cve_details(state: DataFrame, cwes: DataFrame, capecs: DataFrame, links: DataFrame,
-                tags: DataFrame) -> DataFrame:
+                tags: DataFrame, small: bool = True) -> DataFrame:
     """Per CVE: sorted distinct CWEs, their patterns, affected products and OS names."""
     empty_s = F.array().cast("array<string>")
     cve_cwes = cwes.select("cve_id", "cwe_id").distinct()
@@ -73,7 +76,7 @@ def cve_details(state: DataFrame, cwes: DataFrame, capecs: DataFrame, links: Dat
     prod = links.select(F.col("id_cve").alias("cve_id"), "vendor", "product", "version").distinct()
     prod_list = prod.groupBy("cve_id").agg(
         F.array_sort(F.collect_list(F.struct("vendor", "product", "version"))).alias("products"))
-    os_list = (prod.join(F.broadcast(tags.select("vendor", "product", "os_name")), ["vendor", "product"])
+    os_list = (prod.join(hinted(tags.select("vendor", "product", "os_name"), small), ["vendor", "product"])
                .select("cve_id", "os_name").distinct()
                .groupBy("cve_id").agg(F.array_sort(F.collect_list("os_name")).alias("os_names")))
     empty_p = F.array().cast("array<struct<vendor:string,product:string,version:string>>")

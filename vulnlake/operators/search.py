@@ -175,7 +175,8 @@ def suggest_names(names: DataFrame, prefixes: DataFrame, name_col: str = "vendor
             .select(prefix_col, name_col))
 
 
-def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: dict) -> DataFrame:
+def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: dict,
+                 small: bool = True) -> DataFrame:
     """AND of the active facets: publication date, score, operating systems and vendors.
 
     ``facets`` keys: date_mode, date_start, date_end, cvss_mode, cvss_value,
@@ -198,7 +199,7 @@ def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: di
     spark = state.sparkSession
     facet_sets = []
     if facets.get("os"):
-        facet_sets.append((cves_by_os(links, tags), "os_name", facets["os"]))
+        facet_sets.append((cves_by_os(links, tags, small), "os_name", facets["os"]))
     if facets.get("vendor"):
         facet_sets.append((cves_by_vendor(links), "vendor", facets["vendor"]))
     for sets, name_col, names in facet_sets:
@@ -209,7 +210,7 @@ def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: di
 
 
 def facet_filter_cases(state: DataFrame, links: DataFrame, tags: DataFrame,
-                       cases: Sequence[tuple[int, dict]]) -> DataFrame:
+                       cases: Sequence[tuple[int, dict]], small: bool = True) -> DataFrame:
     """:func:`facet_filter` for many cases at once: (case_id, state columns).
 
     The OS and vendor sets of all cases are resolved in one relational
@@ -235,7 +236,7 @@ def facet_filter_cases(state: DataFrame, links: DataFrame, tags: DataFrame,
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    for chosen, sets, name_col in ((os_cases, cves_by_os(links, tags), "os_name"),
+    for chosen, sets, name_col in ((os_cases, cves_by_os(links, tags, small), "os_name"),
                                    (vendor_cases, cves_by_vendor(links), "vendor")):
         if not chosen:
             continue

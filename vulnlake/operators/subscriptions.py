@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.display import NOT_SET, one_decimal
+from vulnlake.operators.sizing import hinted
 
 # Form rules.
 MAX_EMAIL_LENGTH = 64
@@ -74,7 +75,8 @@ def register_users(valid: DataFrame, existing: DataFrame | None = None) -> DataF
     return existing.select("email", "created_at").unionByName(new)
 
 
-def expand_requests(valid: DataFrame, tags: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
+def expand_requests(valid: DataFrame, tags: DataFrame, vendors: DataFrame, products: DataFrame,
+                    small: bool = True) -> DataFrame:
     """Valid requests -> unconfirmed subscriptions.
 
     One row per product tagged with each chosen OS (at the request's
@@ -86,7 +88,7 @@ def expand_requests(valid: DataFrame, tags: DataFrame, vendors: DataFrame, produ
     base = valid.select("request_id", "submitted_at", "email", "regex", "cvss", "os_names", "targets")
     os_rows = (base.select("request_id", "submitted_at", "email", "regex", "cvss",
                            F.explode(F.array_distinct("os_names")).alias("os_name"))
-               .join(F.broadcast(tags.select("os_name", "vendor", "product")), "os_name")
+               .join(hinted(tags.select("os_name", "vendor", "product"), small), "os_name")
                .select("request_id", "submitted_at", "email", "regex", "cvss", "vendor", "product",
                        F.lit(None).cast("int").alias("target_pos")))
     targets = (base.select("request_id", "submitted_at", "email", "regex",

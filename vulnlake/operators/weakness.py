@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.operators.sizing import hinted
+
 # Placeholder weaknesses the feeds use for "other" and "no information": (cwe_id, name, description).
 PLACEHOLDER_CWES = [
     ("NVD-CWE-Other", "NVD-CWE-Other", "NVD's other CWE"),
@@ -61,12 +63,12 @@ def capec_table(capec_rows: DataFrame) -> DataFrame:
     return capec_rows.drop("related_weaknesses")
 
 
-def extract_cwe_capec(capec_rows: DataFrame, cwe: DataFrame) -> DataFrame:
+def extract_cwe_capec(capec_rows: DataFrame, cwe: DataFrame, small: bool = True) -> DataFrame:
     """One (id_cwe, id_capec) per related weakness, repeats kept, only for known CWEs.
 
-    Both catalogues are fixed-size reference lists, so the CWE ids are broadcast.
+    The CWE ids are broadcast when ``small`` (the checked catalogue size) holds.
     """
     links = (capec_rows.select(F.explode("related_weaknesses").alias("_w"), F.col("capec_id").alias("id_capec"))
              .select(F.concat(F.lit("CWE-"), "_w").alias("id_cwe"), "id_capec"))
     known = cwe.select(F.col("cwe_id").alias("id_cwe"))
-    return links.join(F.broadcast(known), "id_cwe", "left_semi")
+    return links.join(hinted(known, small), "id_cwe", "left_semi")

@@ -106,7 +106,7 @@ def cves_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def cves_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of CVEs of each operating system."""
     cat = Catalog(spark, data_dir)
-    return relations.cves_by_os(cat.links, cat.tags)
+    return relations.cves_by_os(cat.links, cat.tags, cat.rules_small)
 
 
 def products_for_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def cves_for_all_os(spark: SparkSession, data_dir: str, cases=None) -> DataFrame
     """OS facet: CVEs in the set of every chosen OS (or of any, with match 'any')."""
     cat = Catalog(spark, data_dir)
     choices = search.choice_table(spark, cases or OS_FACET_CASES, "os_name")
-    return search.cves_for_all(relations.cves_by_os(cat.links, cat.tags), "os_name", choices)
+    return search.cves_for_all(relations.cves_by_os(cat.links, cat.tags, cat.rules_small), "os_name", choices)
 
 
 def cves_for_all_vendors(spark: SparkSession, data_dir: str, cases=None) -> DataFrame:
@@ -273,13 +273,13 @@ FILTER_CASES = [
 
 def filter_cves_rows(cat: Catalog, facets: dict) -> DataFrame:
     """State rows passing every active facet; none when no facet is active or one is invalid."""
-    return search.facet_filter(cat.state, cat.links, cat.tags, facets)
+    return search.facet_filter(cat.state, cat.links, cat.tags, facets, cat.rules_small)
 
 
 def filter_cves(spark: SparkSession, data_dir: str, cases=FILTER_CASES) -> DataFrame:
     """Faceted filter cases with 1-based positions in CVE list order."""
     cat = Catalog(spark, data_dir)
-    matched = search.facet_filter_cases(cat.state, cat.links, cat.tags, cases)
+    matched = search.facet_filter_cases(cat.state, cat.links, cat.tags, cases, cat.rules_small)
     out = number_rows_within(matched, "case_id", search.cve_list_order(), "pos")
     return out.select("case_id", "pos", "cve_id")
 
@@ -338,9 +338,9 @@ def cve_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def cve_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CVE: weaknesses, their attack patterns, affected products and OS names."""
     cat = Catalog(spark, data_dir)
-    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe)
-    capecs = relations.capecs_for_cwes(cat.cwe_capec, cat.capec)
-    return relations.cve_details(cat.state, cwes, capecs, cat.links, cat.tags)
+    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe, cat.catalogues_small)
+    capecs = relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small)
+    return relations.cve_details(cat.state, cwes, capecs, cat.links, cat.tags, cat.rules_small)
 
 
 # CVE list page cases: (case_id, keyword, facets, page, size).

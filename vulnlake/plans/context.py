@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators import catalog, merge, normalize, weakness
+from vulnlake.operators.sizing import is_small
 from vulnlake.session import materialize, prepare_session
 from vulnlake.sources.tables import read_table, read_with_position
 
@@ -104,7 +105,17 @@ class Catalog:
 
     @cached_property
     def tags(self) -> DataFrame:
-        return catalog.tag_operating_systems(self.links, self.rule_rows)
+        return catalog.tag_operating_systems(self.links, self.rule_rows, self.rules_small)
+
+    # checked sizes of the reference lists (decide broadcast hints)
+    @cached_property
+    def rules_small(self) -> bool:
+        """Tags are at most one per listed (vendor, product) of the rules."""
+        return is_small(self.rule_rows)
+
+    @cached_property
+    def catalogues_small(self) -> bool:
+        return is_small(self.table("weakness_entries")) and is_small(self.table("attack_patterns"))
 
     # weakness catalogues
     @cached_property
@@ -121,4 +132,4 @@ class Catalog:
 
     @cached_property
     def cwe_capec(self) -> DataFrame:
-        return weakness.extract_cwe_capec(self.capec_rows, self.cwe)
+        return weakness.extract_cwe_capec(self.capec_rows, self.cwe, self.catalogues_small)

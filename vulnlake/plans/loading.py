@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from vulnlake.operators import catalog, merge, normalize, reports
 from vulnlake.operators.configurations import flatten_configurations as walk_configurations
 from vulnlake.operators.ordering import dense_rank_rows
+from vulnlake.operators.sizing import is_small
 from vulnlake.plans.context import Catalog
 from vulnlake.schemas import CVE_COLUMNS, CVSS_DETAIL_COLUMNS, ITEM_KEY
 from vulnlake.sources.store import warehouse_for
@@ -106,7 +107,7 @@ def initial_load(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 def catalog_tables(state: DataFrame, inserting: DataFrame, rule_rows: DataFrame) -> dict[str, DataFrame]:
     """The stored tables derived from a CVE state and the items that inserted its ids."""
     links = catalog.product_links(inserting)
-    tags = catalog.tag_operating_systems(links, rule_rows)
+    tags = catalog.tag_operating_systems(links, rule_rows, is_small(rule_rows))
     products = catalog.product_table(links)
     vendors = catalog.vendor_table(links)
     for table, id_col, keys in ((vendors, "vendor_id", ["name"]), (products, "product_id", ["vendor", "name"])):

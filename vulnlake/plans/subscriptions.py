@@ -30,7 +30,7 @@ class Intake:
 
     def expanded(self) -> DataFrame:
         cat = self.cat
-        return subs.expand_requests(self.valid(), cat.tags, cat.vendors, cat.products)
+        return subs.expand_requests(self.valid(), cat.tags, cat.vendors, cat.products, cat.rules_small)
 
     def confirmed(self) -> DataFrame:
         return subs.confirm_subscriptions(self.expanded(), self.cat.events)

@@ -46,19 +46,19 @@ def load_weakness_catalogs(spark: SparkSession, data_dir: str, warehouse: str |
 def cwes_for_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CVE's weakness links with the weakness name and description."""
     cat = Catalog(spark, data_dir)
-    return relations.cwes_for_cves(cat.cve_cwe, cat.cwe)
+    return relations.cwes_for_cves(cat.cve_cwe, cat.cwe, cat.catalogues_small)
 
 
 def capecs_for_cwes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weakness's attack patterns, repeats kept."""
     cat = Catalog(spark, data_dir)
-    return relations.capecs_for_cwes(cat.cwe_capec, cat.capec)
+    return relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small)
 
 
 def cwe_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weakness with its sorted patterns (empty when none), for the detail view."""
     cat = Catalog(spark, data_dir)
-    return relations.cwe_details(cat.cwe, relations.capecs_for_cwes(cat.cwe_capec, cat.capec))
+    return relations.cwe_details(cat.cwe, relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small))
 
 
 CWE_KEYWORDS = ["tes", "Injection", " cwe-79", "NVD", "100%"]
