@@ -20,6 +20,10 @@ from vulnlake.session import materialize, prepare_session
 from vulnlake.sources.tables import read_table, read_with_position
 
 
+# Reference-list size checks, once per application and input folder.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 class Catalog:
     """Raw tables of ``data_dir`` and everything the merge derives from them."""
 
@@ -108,14 +112,21 @@ class Catalog:
         return catalog.tag_operating_systems(self.links, self.rule_rows, self.rules_small)
 
     # checked sizes of the reference lists (decide broadcast hints)
+    def _checked(self, what: str, check) -> bool:
+        key = (self.spark.sparkContext.applicationId, self.data_dir, what)
+        if key not in _SIZE_CHECKS:
+            _SIZE_CHECKS[key] = check()
+        return _SIZE_CHECKS[key]
+
     @cached_property
     def rules_small(self) -> bool:
         """Tags are at most one per listed (vendor, product) of the rules."""
-        return is_small(self.rule_rows)
+        return self._checked("rules", lambda: is_small(self.rule_rows))
 
     @cached_property
     def catalogues_small(self) -> bool:
-        return is_small(self.table("weakness_entries")) and is_small(self.table("attack_patterns"))
+        return self._checked("catalogues", lambda: is_small(self.table("weakness_entries"))
+                             and is_small(self.table("attack_patterns")))
 
     # weakness catalogues
     @cached_property
