@@ -84,19 +84,26 @@ def materialize(df, purpose: str):
 class Scratch:
     """Intermediate tables of one job, kept as Parquet below the shared folder.
 
-    ``save`` cuts the lineage of a frame, ``drop`` deletes one table that nothing
-    reads any more, and ``close`` deletes them all. Only files written by this
-    object are ever deleted.
+    ``save`` cuts the lineage of a frame and frees the shuffle files behind it,
+    ``drop`` deletes one table that nothing reads any more, and ``close`` deletes
+    them all. Only files written by this object are ever deleted.
     """
 
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = fresh_dir(spark, purpose)
 
     def save(self, name: str, df) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        before = self.spark.conf.get(self.CLEANUP, "false")
+        self.spark.conf.set(self.CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(self.CLEANUP, before)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
         for name in names:
