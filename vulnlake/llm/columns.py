@@ -24,3 +24,28 @@ def words(text: Column) -> Column:
     """The lower-cased words of a text; an empty array for a null, empty or blank text."""
     parts = F.split(ascii_lower(F.coalesce(text, F.lit(""))), WORD_GAP)
     return F.filter(parts, lambda w: w != "")
+
+
+def shingle_hashes(text: Column, width: int = 5) -> Column:
+    """Distinct hashes of all runs of ``width`` lower-cased words; one of all words if there are fewer, none without words."""
+    def runs(parts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - width + 1, F.lit(1)))
+        return F.when(F.size(parts) == 0, F.array().cast("array<bigint>")).otherwise(
+            F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(parts, i, width)))))
+    return with_value(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), lambda w: w != ""), runs)
+
+
+def with_value(value: Column, use) -> Column:
+    """Apply ``use`` to a value that is computed once, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def range_bounds(keys: DataFrame, key: str, parts: int) -> list[int]:
+    """Ascending keys that cut a table into about ``parts`` equal ranges, from the 32 x ``parts`` keys of smallest hash."""
+    sample = sorted(r[0] for r in keys.select(key).orderBy(F.xxhash64(key), key).limit(32 * parts).collect())
+    return sorted({sample[i * len(sample) // parts] for i in range(1, parts)}) if sample else []
+
+
+def range_index(key: Column, bounds: list[int]) -> Column:
+    """Number of the range that holds ``key``, from 0."""
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= key)) if bounds else F.lit(0)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.columns import scan
+from vulnlake.llm.columns import range_bounds, range_index, scan
 from vulnlake.session import Scratch
 
 LAST = 2**63 - 1
@@ -79,9 +79,7 @@ def write_archives(pages: DataFrame, folder: str, shards: int | None = None, rol
     FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
     rows = pages.select(F.coalesce(F.col("page_id").cast("long"), F.lit(LAST)).alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    sample = sorted(r[0] for r in rows.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(32 * shards).collect())
-    bounds = sorted({sample[i * len(sample) // shards] for i in range(1, shards)}) if sample else []
-    shard = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("page_id"))) if bounds else F.lit(0)
+    shard = range_index(F.col("page_id"), range_bounds(rows, "page_id", shards))
 
     digests = rows.filter(F.octet_length("payload") >= least_revisit).select("page_id", F.sha2("payload", 256).alias("digest"))
     stored = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
