@@ -23,7 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm.columns import scan
@@ -35,6 +35,16 @@ RUN = "bucket long, run long, id long, tag int, start int, windows int, again bo
 WINDOW = "hash long, id long, tag int, start int, again boolean"
 
 
+def packed(high: str, low) -> Column:
+    """Two numbers below 2^31 in one long, the smallest form in which Spark gathers pairs."""
+    return F.shiftleft(F.col(high).cast("long"), 32) + low
+
+
+def unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    pairs = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def _runs(length: int):
     core_count = length - CORE + 1
 
@@ -72,7 +82,7 @@ def _windows(length: int):
         for batch in small_batches(batches, "text"):
             data, bounds = joined_bytes(batch.column("text"))
             runs = batch.column("runs")
-            first, count = (runs.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "windows"))
+            first, count = unpacked(runs)
             row = np.repeat(np.arange(len(batch)), runs.value_lengths().to_numpy(zero_copy_only=False))
             before = np.cumsum(count) - count
             start = np.repeat(first - before, count) + np.arange(count.sum())
@@ -103,7 +113,7 @@ def _cut(batches):
         data, bounds = joined_bytes(batch.column("text"))
         cuts = batch.column("cuts")
         row = np.repeat(np.arange(len(batch)), cuts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        row, start, end = _merged(row, *(cuts.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in ("start", "end")))
+        row, start, end = _merged(row, *unpacked(cuts))
         first = np.searchsorted(row, np.arange(len(batch) + 1))
         removed = np.diff(np.concatenate([[0], np.cumsum(end - start)])[first])
         digests = []
@@ -122,7 +132,7 @@ def _cut(batches):
 
 
 def repeated_spans(docs: DataFrame, scratch: Scratch, length: int = 100) -> DataFrame:
-    """Stretches of each document that occur earlier: id, tag and an array ``cuts`` of (start, end), which may overlap.
+    """Stretches of each document that occur earlier: id, tag and an array ``cuts`` of packed (start, end), which may overlap.
 
     ``docs`` has the columns id, tag and text; id and tag name a row.
     """
@@ -136,14 +146,15 @@ def repeated_spans(docs: DataFrame, scratch: Scratch, length: int = 100) -> Data
     judged = judged.withColumn("copied", F.expr("again or first < id")).join(mixed.select("bucket", F.lit(True).alias("mixed")), "bucket", "left")
     judged = scratch.save("judged", judged.filter("copied or mixed").select("id", "tag", "start", "windows", "copied"))
 
-    open_runs = judged.filter("not copied").groupBy("id", "tag").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
+    scratch.drop("runs")
+    open_runs = judged.filter("not copied").groupBy("id", "tag").agg(F.collect_set(packed("start", F.col("windows"))).alias("runs"))
     windows = docs.join(open_runs, ["id", "tag"]).select("id", "tag", "text", "runs").mapInArrow(_windows(length), WINDOW)
     windows = scratch.save("windows", windows)
     earliest = windows.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1").select("hash", "first")
     copied = windows.join(earliest, "hash").filter("again or first < id")
-    ends = F.struct("start", (F.col("start") + F.col("windows") + F.lit(length - 1)).alias("end"))
+    stretch = packed("start", F.col("start") + F.col("windows") + F.lit(length - 1))
     cuts = judged.filter("copied").unionByName(copied.select("id", "tag", "start", F.lit(1).alias("windows"), F.lit(True).alias("copied")))
-    return scratch.save("cuts", cuts.groupBy("id", "tag").agg(F.collect_list(ends).alias("cuts")))
+    return scratch.save("cuts", cuts.groupBy("id", "tag").agg(F.collect_list(stretch).alias("cuts")))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
