@@ -7,9 +7,10 @@ a band are compared on their full sets. A pair at similarity 0.75 shares no band
 a chance of about 4 in a million.
 
 Equal sets count once. Within a band, documents are first compared with one member
-only, and what that links is joined into components; pairs are written out only between
-components that are still apart. A group of thousands of copies thus costs about one
-comparison for each copy.
+only, and what that links is joined into components. The few texts that still share a
+band with another component are then compared with all of it: one by one where it is
+small, in blocks of 256 texts where it is large. A group of thousands of copies thus
+costs a few comparisons for each copy, and no link is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from vulnlake.llm.hashing import SEED, mix, shingles, small_batches
 from vulnlake.session import Scratch
 
 BANDS, BAND_VALUES = 64, 6
-HUB_ROUNDS = 3
+HUBS = 4
+SMALL, BLOCK = 16, 256
 
 
 def _sketch(batches):
@@ -71,40 +73,66 @@ def _compare(percent: int):
     return compare
 
 
+def _compare_blocks(percent: int):
+    """Keep the pairs between two blocks of texts whose full shingle sets reach the similarity."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        sides = [t.combine_chunks() for t in (left, right)]
+        sets = [shingles(t["text"].combine_chunks()) if len(t) else (np.empty(0, np.int64), np.empty(0, np.uint64)) for t in sides]
+        size = [np.bincount(row, minlength=len(t)) for (row, _), t in zip(sets, sides)]
+        common, shared = np.intersect1d(sets[0][1], sets[1][1]), np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, len(common), 4096):
+            part = common[start:start + 4096]
+            held = []
+            for (row, hashes), table in zip(sets, sides):
+                at = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+                hit = part[at] == hashes
+                held.append(np.zeros((len(table), len(part)), np.float32))
+                held[-1][row[hit], at[hit]] = 1
+            shared += held[0] @ held[1].T
+        a, b = np.nonzero(100 * shared >= percent * (size[0][:, None] + size[1][None, :] - shared))
+        return pa.table({"a": sides[0]["content"].take(pa.array(a)), "b": sides[1]["content"].take(pa.array(b))})
+    return compare
+
+
 def _links(members: DataFrame, texts: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """Pairs of contents (a, b) whose similarity suffices; enough of them to connect all that belong together."""
-    links = done = None
+    """Pairs of contents (a, b) whose similarity suffices; enough of them to connect all that belong together.
 
-    def verify(pairs: DataFrame, name: str) -> DataFrame:
+    ``members`` has a row (band, content, n_shingles) for each band that several contents share.
+    """
+    def verify(pairs: DataFrame) -> DataFrame:
         sides = [texts.select(F.col("content").alias(s), F.col("text").alias(f"text_{s}")) for s in ("a", "b")]
-        return scratch.save(name, pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _compare(percent), "a long, b long"))
-
-    alike = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b) and a <> b"
-    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    for step in range(HUB_ROUNDS + 1):
-        apart = members.groupBy("band").agg((F.min("label") < F.max("label")).alias("apart"), F.min_by(
-            F.struct("content", "n_shingles", "label"), F.xxhash64("content", F.lit(step))).alias("hub")).filter("apart")
-        left = members.withColumnsRenamed({"content": "b", "n_shingles": "size_b", "label": "label_b"})
-        if step < HUB_ROUNDS:
-            right = apart.select("band", F.col("hub.content").alias("a"), F.col("hub.n_shingles").alias("size_a"), F.col("hub.label").alias("label_a"))
-        else:
-            right = members.join(apart, "band", "left_semi").withColumnsRenamed({"content": "a", "n_shingles": "size_a", "label": "label_a"})
-        pairs = right.join(left, "band").filter(f"label_a <> label_b and {alike}").select(*pair).distinct()
-        if done is not None:
-            pairs = pairs.join(done, ["a", "b"], "left_anti")
-        pairs = scratch.save(f"pairs-{step}", pairs)
-        if pairs.isEmpty():
-            if step < HUB_ROUNDS:
-                continue
-            break
-        found = verify(pairs, f"links-{step}")
-        links, done = (found, pairs) if links is None else (links.union(found), done.union(pairs))
-        if step < HUB_ROUNDS:
-            labels = components(links, scratch, f"joined-{step}")
-            members = scratch.save(f"members-{step}", members.drop("label").join(
-                labels.withColumnRenamed("node", "content"), "content", "left").withColumn("label", F.coalesce("label", "content")))
-    return links
+        return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(percent), "a long, b long")
+
+    order = F.xxhash64("content", F.pmod("band", F.lit(HUBS)))
+    hubs = members.groupBy("band").agg(F.min_by(F.struct("content", "n_shingles"), order).alias("hub"))
+    near = members.join(hubs, "band").filter(
+        f"content <> hub.content and 100 * least(n_shingles, hub.n_shingles) >= {percent} * greatest(n_shingles, hub.n_shingles)")
+    pairs = near.select(F.least("content", "hub.content").alias("a"), F.greatest("content", "hub.content").alias("b")).distinct()
+    links = scratch.save("links", verify(pairs))
+
+    labels = components(links, scratch, "joined").withColumnRenamed("node", "content")
+    labelled = texts.select("content").join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"))
+    labelled = scratch.save("labelled", labelled.join(sizes, "label"))
+    placed = members.select("band", "content").join(labelled, "content")
+    apart = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("band")
+    placed = scratch.save("placed", placed.join(apart, "band", "left_semi"))
+    others = placed.select("band", F.col("label").alias("other"), F.col("size").alias("other_size")).distinct()
+    strays = scratch.save("strays", placed.join(others, "band").filter("struct(size, label) < struct(other_size, other)").select(
+        "content", "other", "other_size").distinct())
+
+    few = strays.filter(F.col("other_size") <= SMALL).join(labelled.select(F.col("content").alias("b"), F.col("label").alias("other")), "other")
+    more = verify(few.select(F.col("content").alias("a"), "b"))
+
+    large = strays.filter(F.col("other_size") > SMALL)
+    blocks = large.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("stray_blocks"), F.ceil(F.first("other_size") / BLOCK).alias("own_blocks"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    mine = lambda count: F.pmod(F.xxhash64("content"), F.col(count))
+    left = large.join(blocks, "other").select("content", "other", mine("stray_blocks").alias("i"), every("own_blocks").alias("j"))
+    right = labelled.withColumnRenamed("label", "other").join(blocks, "other").select("content", "other", mine("own_blocks").alias("j"), every("stray_blocks").alias("i"))
+    fresh = [F.col(c).alias(c) for c in ("other", "i", "j", "content", "text")]
+    sides = [side.join(texts, "content").select(*fresh).groupBy("other", "i", "j") for side in (left, right)]
+    return links.union(scratch.save("more", more.union(sides[0].cogroup(sides[1]).applyInArrow(_compare_blocks(percent), "a long, b long"))))
 
 
 def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -126,18 +154,13 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min(order).alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
     banded = sets.select("content", "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = scratch.save("members", banded.join(shared, "band", "left_semi").withColumn("label", F.col("content")))
+    members = scratch.save("members", banded.join(shared, "band", "left_semi"))
 
     wanted = sets.join(members.select("content").distinct(), "content", "left_semi").select("content", "row.doc_id", "row.tag")
     texts = scratch.save("texts", rows.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(
         wanted.withColumn("id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id"), ["id", "tag"]).select("content", "text").dropDuplicates(["content"]))
-    links = _links(members, texts, scratch, percent)
-    labelled = sets.select("content", "row")
-    if links is None:
-        labelled = labelled.withColumn("label", F.col("content"))
-    else:
-        labels = components(links, scratch, "linked").withColumnRenamed("node", "content")
-        labelled = labelled.join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
+    labels = components(_links(members, texts, scratch, percent), scratch, "linked").withColumnRenamed("node", "content")
+    labelled = sets.select("content", "row").join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
     heads = labelled.groupBy("label").agg(F.min("row").alias("head"))
     found = scratch.save("found", labelled.join(heads, "label").select("content", "head"))
     whole = sketches.select("doc_id", "tag", "n_shingles", "content").join(found, "content", "left")
