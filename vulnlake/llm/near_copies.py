@@ -6,11 +6,12 @@ set similarity. Signatures are cut into 64 bands of six values; documents that a
 a band are compared on their full sets. A pair at similarity 0.75 shares no band with
 a chance of about 4 in a million.
 
-Equal sets count once. Within a band, documents are first compared with one member
-only, and what that links is joined into components. The few texts that still share a
+Equal sets count once. A document is first compared with one other only, the one among
+its band neighbours that meets most texts, usually the least edited copy. What that
+links is joined into components. The few texts that still share a
 band with another component are then compared with all of it: one by one where it is
 small, in blocks of 256 texts where it is large. A group of thousands of copies thus
-costs a few comparisons for each copy, and no link is lost.
+costs about one comparison for each copy, and no link is lost.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from vulnlake.llm.hashing import SEED, mix, shingles, small_batches
 from vulnlake.session import Scratch
 
 BANDS, BAND_VALUES = 64, 6
-HUBS = 4
 SMALL, BLOCK = 16, 256
 
 
@@ -103,11 +103,12 @@ def _links(members: DataFrame, texts: DataFrame, scratch: Scratch, percent: int)
         sides = [texts.select(F.col("content").alias(s), F.col("text").alias(f"text_{s}")) for s in ("a", "b")]
         return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(percent), "a long, b long")
 
-    order = F.xxhash64("content", F.pmod("band", F.lit(HUBS)))
-    hubs = members.groupBy("band").agg(F.min_by(F.struct("content", "n_shingles"), order).alias("hub"))
-    near = members.join(hubs, "band").filter(
+    met = members.join(members.groupBy("band").agg(F.count("*").alias("met")), "band").groupBy("content").agg(F.sum("met").alias("met"))
+    ranked = scratch.save("ranked", members.join(met, "content"))
+    hubs = ranked.groupBy("band").agg(F.max(F.struct("met", "content", "n_shingles")).alias("hub"))
+    near = ranked.join(hubs, "band").filter(
         f"content <> hub.content and 100 * least(n_shingles, hub.n_shingles) >= {percent} * greatest(n_shingles, hub.n_shingles)")
-    pairs = near.select(F.least("content", "hub.content").alias("a"), F.greatest("content", "hub.content").alias("b")).distinct()
+    pairs = near.groupBy(F.col("content").alias("a")).agg(F.max("hub").alias("hub")).select("a", F.col("hub.content").alias("b"))
     links = scratch.save("links", verify(pairs))
 
     labels = components(links, scratch, "joined").withColumnRenamed("node", "content")
