@@ -8,9 +8,10 @@ a chance of about 4 in a million.
 
 Equal sets count once. A document is first compared with one other only, the one among
 its band neighbours that meets most texts, usually the least edited copy. What that
-links is joined into components. The few texts that still share a
-band with another component are then compared with all of it: one by one where it is
-small, in blocks of 256 texts where it is large. A group of thousands of copies thus
+links is joined into components. Texts with the same central neighbour form a family. A
+text that shares a band with a member of a larger component is then compared with all
+of that member's family: one by one where it is small, in blocks of 256 texts where it
+is large. A group of thousands of copies thus
 costs about one comparison for each copy, and no link is lost.
 """
 
@@ -109,28 +110,29 @@ def _links(members: DataFrame, texts: DataFrame, scratch: Scratch, percent: int)
     near = ranked.join(hubs, "band").filter(
         f"content <> hub.content and 100 * least(n_shingles, hub.n_shingles) >= {percent} * greatest(n_shingles, hub.n_shingles)")
     pairs = near.groupBy(F.col("content").alias("a")).agg(F.max("hub").alias("hub")).select("a", F.col("hub.content").alias("b"))
+    pairs = scratch.save("pairs", pairs)
     links = scratch.save("links", verify(pairs))
 
     labels = components(links, scratch, "joined").withColumnRenamed("node", "content")
-    labelled = texts.select("content").join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("size"))
-    labelled = scratch.save("labelled", labelled.join(sizes, "label"))
-    placed = members.select("band", "content").join(labelled, "content")
-    apart = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("band")
-    placed = scratch.save("placed", placed.join(apart, "band", "left_semi"))
-    others = placed.select("band", F.col("label").alias("other"), F.col("size").alias("other_size")).distinct()
-    strays = scratch.save("strays", placed.join(others, "band").filter("struct(size, label) < struct(other_size, other)").select(
-        "content", "other", "other_size").distinct())
-
-    few = strays.filter(F.col("other_size") <= SMALL).join(labelled.select(F.col("content").alias("b"), F.col("label").alias("other")), "other")
-    more = verify(few.select(F.col("content").alias("a"), "b"))
+    families = pairs.select(F.col("a").alias("content"), F.col("b").alias("family"))
+    known = texts.select("content").join(labels, "content", "left").join(families, "content", "left").select(
+        "content", F.coalesce("label", "content").alias("label"), F.coalesce("family", "content").alias("family"))
+    known = scratch.save("known", known.join(known.groupBy("label").agg(F.count("*").alias("size")), "label"))
+    family_sizes = known.groupBy("family").agg(F.count("*").alias("family_size"))
+    placed = members.select("band", "content").join(known, "content").withColumn("rank", F.struct("size", "label"))
+    others = placed.groupBy("band", F.col("family").alias("other")).agg(F.max("rank").alias("top"))
+    strays = placed.select("band", "content", "rank").join(others, "band").filter("rank < top").select("content", "other").distinct()
+    strays = scratch.save("strays", strays.join(family_sizes.withColumnsRenamed({"family": "other", "family_size": "other_size"}), "other"))
+
+    few = strays.filter(F.col("other_size") <= SMALL).join(known.select(F.col("content").alias("b"), F.col("family").alias("other")), "other")
+    more = verify(few.select(F.col("content").alias("a"), "b").filter("a <> b"))
 
     large = strays.filter(F.col("other_size") > SMALL)
     blocks = large.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("stray_blocks"), F.ceil(F.first("other_size") / BLOCK).alias("own_blocks"))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     mine = lambda count: F.pmod(F.xxhash64("content"), F.col(count))
     left = large.join(blocks, "other").select("content", "other", mine("stray_blocks").alias("i"), every("own_blocks").alias("j"))
-    right = labelled.withColumnRenamed("label", "other").join(blocks, "other").select("content", "other", mine("own_blocks").alias("j"), every("stray_blocks").alias("i"))
+    right = known.withColumnRenamed("family", "other").join(blocks, "other").select("content", "other", mine("own_blocks").alias("j"), every("stray_blocks").alias("i"))
     fresh = [F.col(c).alias(c) for c in ("other", "i", "j", "content", "text")]
     sides = [side.join(texts, "content").select(*fresh).groupBy("other", "i", "j") for side in (left, right)]
     return links.union(scratch.save("more", more.union(sides[0].cogroup(sides[1]).applyInArrow(_compare_blocks(percent), "a long, b long"))))
