@@ -5,9 +5,6 @@ one anchors a signature: the word with the two content words that follow it. The
 signatures of smallest hash are a text's fingerprint, and the share that two
 fingerprints have in common estimates how alike the texts are. Texts without such
 anchors are described by their words.
-
-Only texts with similar numbers of signatures can be alike, so the search for alike
-documents partitions them by that number and compares neighbouring partitions.
 """
 
 from __future__ import annotations

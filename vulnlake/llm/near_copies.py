@@ -11,8 +11,8 @@ its band neighbours that meets most texts, usually the least edited copy. What t
 links is joined into components. Texts with the same central neighbour form a family. A
 text that shares a band with a member of a larger component is then compared with all
 of that member's family: one by one where it is small, in blocks of 256 texts where it
-is large. A group of thousands of copies thus
-costs about one comparison for each copy, and no link is lost.
+is large. No pair that shares a band is left out, and pairs are never written out for a
+large group.
 """
 
 from __future__ import annotations
