@@ -51,3 +51,12 @@ def test_pages_partition_the_list(spark):
     assert seen == list(range(95))
     assert page(df, order, 0, 10).count() == 0
     assert page(df, order, 10, 10).count() == 5
+
+
+def test_numbers_and_deep_pages_of_a_long_wide_list(spark):
+    n = 400_000
+    df = spark.range(n).select((F.lit(n - 1) - F.col("id")).alias("id"), F.md5(F.col("id").cast("string")).alias("extra"))
+    numbered = number_rows(df, [F.col("id").asc()])
+    assert numbered.filter("row_no != id + 1").isEmpty() and numbered.count() == n
+    deep = page(df, [F.col("id").asc()], 10_001, 20).orderBy("pos").collect()
+    assert [(r["pos"], r["id"]) for r in deep] == [(i + 1, i) for i in range(200_000, 200_020)]

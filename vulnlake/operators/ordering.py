@@ -26,16 +26,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
                 num_partitions: int | None = None) -> DataFrame:
     """Add 1-based global row numbers in ``order`` (which must be a total order).
 
-    The input is written once (range sampling, partition counts and the
-    numbering each read it). The explicit partition count keeps adaptive
-    execution from coalescing the range partitions, so partition ids are the
-    same in both branches below.
+    The range-partitioned rows are written once, each with its partition and
+    its place there. Counts and numbers both come from those files: a second
+    range shuffle would sample bounds of its own and cut the rows elsewhere.
     """
     n = _partitions(df, num_partitions)
-    df = materialize(df, "numbered")
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"),
-                           F.monotonically_increasing_id().alias("_mid"))
+    tagged = materialize(ranged.select("*", F.spark_partition_id().alias("_pid"),
+                                       F.monotonically_increasing_id().alias("_mid")), "numbered")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
