@@ -68,6 +68,13 @@ def id_collisions(table: DataFrame, id_col: str, key_cols: list[str]) -> DataFra
             .filter(F.col("keys") > 1))
 
 
+def check_ids(vendors: DataFrame, products: DataFrame) -> None:
+    """Raise when two vendors or two products share a hashed id."""
+    for table, id_col, keys in ((vendors, "vendor_id", ["name"]), (products, "product_id", ["vendor", "name"])):
+        if not id_collisions(table, id_col, keys).isEmpty():
+            raise RuntimeError(f"hashed {id_col} collides; widen the id")
+
+
 def explode_os_rules(rules: DataFrame) -> DataFrame:
     """One row per (rule, listed vendor, listed product); repeated array values collapse.
 

@@ -51,7 +51,8 @@ def resolve_versions(normalized: DataFrame, policy: str = "date_changed") -> Dat
         changed = ~F.col("modified_date").eqNullSafe(F.lag("modified_date").over(w))
     else:
         newest_before = F.max("last_modified_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        changed = F.coalesce(F.col("last_modified_date") > newest_before, F.lit(False))
+        changed = F.col("last_modified_date").isNotNull() & (
+            newest_before.isNull() | (F.col("last_modified_date") > newest_before))
     acted = items.withColumn("action", F.when(rn == 1, INSERT).when(changed, UPDATE).otherwise(UNCHANGED))
     applied_no = F.when(F.col("action") != UNCHANGED, F.col("_rn"))
     whole = Window.partitionBy("cve_id")

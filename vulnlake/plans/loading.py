@@ -3,6 +3,8 @@ merge and the catalogue derived from it."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from vulnlake.operators.ordering import dense_rank_rows
 from vulnlake.operators.sizing import is_small
 from vulnlake.plans.context import Catalog
 from vulnlake.schemas import CVE_COLUMNS, CVSS_DETAIL_COLUMNS, ITEM_KEY
+from vulnlake.session import Scratch
 from vulnlake.sources.store import warehouse_for
 from vulnlake.streaming.feed_merge import FeedMergeStream
 
@@ -100,7 +103,7 @@ def initial_load(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     first_day = merge.on_day(cat.normalized, merge.earliest_fetch_date(cat.normalized))
     tables = catalog_tables(state, first, cat.rule_rows)
     tables["quarantine"] = first_day.filter("status = 'quarantined'").select(*ITEM_KEY, "cve_id", "reason")
-    version = wh.publish(tables)
+    version = wh.publish(tables, based_on=wh.current())
     return wh.read("cve", version)
 
 
@@ -110,9 +113,7 @@ def catalog_tables(state: DataFrame, inserting: DataFrame, rule_rows: DataFrame)
     tags = catalog.tag_operating_systems(links, rule_rows, is_small(rule_rows))
     products = catalog.product_table(links)
     vendors = catalog.vendor_table(links)
-    for table, id_col, keys in ((vendors, "vendor_id", ["name"]), (products, "product_id", ["vendor", "name"])):
-        if catalog.id_collisions(table, id_col, keys).limit(1).count():
-            raise RuntimeError(f"hashed {id_col} collides; widen the id")
+    catalog.check_ids(vendors, products)
     return {
         "cve": state,
         "cve_cwe": catalog.extract_cve_cwe(inserting),
@@ -124,21 +125,25 @@ def catalog_tables(state: DataFrame, inserting: DataFrame, rule_rows: DataFrame)
 
 
 def merge_by_day(cat: Catalog, wh) -> DataFrame:
-    """Apply fetch days in order, publishing one snapshot per day.
-
-    Each day is applied incrementally, exactly as a micro-batch of the
-    streaming merge: its items are landed bucketed by CVE id and only the
-    touched buckets are recomputed from their full history. Day ``i`` (in
-    date order) is batch ``i``, so a rerun over the same fetches skips every
-    day already published and leaves the state unchanged. The list of fetch
-    days is small (one per daily run) and is collected.
+    """Apply all items that the warehouse has not seen, one snapshot per fetch day.
+
+    What is new is decided item by item, so late rows of a day already published
+    and whole late days are applied like any other, and a rerun over the same
+    items publishes nothing. Each day is applied as a micro-batch of the streaming
+    merge: only the touched buckets are recomputed, from their full history. The
+    list of fetch days is small (one per daily run) and is collected.
     """
-    days = sorted(r["d"] for r in cat.items.select(F.to_date("fetched_at").alias("d")).distinct().collect()
-                  if r["d"] is not None)
     job = FeedMergeStream(cat.spark, f"{wh.root}/merge-work", cat.rule_rows, policy=cat.policy,
                           warehouse_root=wh.root)
-    for i, day in enumerate(days):
-        job.apply(cat.items.filter(F.to_date("fetched_at") == F.lit(day)), i)
+    scratch = Scratch(cat.spark, "arrivals")
+    arrivals = scratch.save("items", job.unseen(cat.items))
+    days = [r["day"] for r in arrivals.select(F.to_date("fetched_at").alias("day")).distinct().collect()]
+    for day in sorted(days, key=lambda d: (d is not None, d)):
+        fetched = F.col("fetched_at")
+        on_day = fetched.isNull() if day is None else (
+            (fetched >= F.lit(day).cast("timestamp_ntz")) & (fetched < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")))
+        job.apply(arrivals.filter(on_day), job.next_batch())
+    scratch.close()
     return job.state()
 
 

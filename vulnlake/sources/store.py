@@ -3,7 +3,10 @@
 Layout under a root folder::
 
     snapshots/<version>/<table>/...   Parquet files of every table of a version
-    published/                        JSON log, one row per published version
+    published/                        JSON log, one row per version and table
+
+A table may be stored by bucket (a frame with a ``bucket`` column). A later
+version then rewrites only some buckets and lists the files of the others again.
 
 A version becomes visible only when its log row is appended, after all its
 tables are complete, so readers never see a half-written snapshot and no
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 WAREHOUSE_CONF = "vulnlake.warehouse"
 # Tables written partitioned, and by which column.
 PARTITIONING = {"cve": "published_year"}
+LOG_SCHEMA = "version string, table string, paths array<string>, published_at timestamp_ntz"
 
 
 def new_version() -> str:
@@ -34,6 +39,12 @@ def batch_version(batch_id: int) -> str:
     return f"b{int(batch_id):012d}"
 
 
+def bucket_in(path: str) -> int | None:
+    """The bucket whose files ``path`` holds, or None for a table stored whole."""
+    found = re.search(r"/bucket=(-?\d+)$", path)
+    return int(found.group(1)) if found else None
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,34 +56,44 @@ class Warehouse:
     def table_path(self, version: str, name: str) -> str:
         return os.path.join(self.root, "snapshots", version, name)
 
-    def write_table(self, version: str, name: str, df: DataFrame) -> None:
+    def write_table(self, version: str, name: str, df: DataFrame) -> list[str]:
+        """Write one table of a version and return the folders that hold it."""
+        if "bucket" in df.columns:
+            return self._write_buckets(self.table_path(version, name), df)
         if name in PARTITIONING and PARTITIONING[name] == "published_year":
             df.withColumn("published_year", F.year("published_date")).write.mode("overwrite") \
                 .partitionBy("published_year").parquet(self.table_path(version, name))
         else:
             df.write.mode("overwrite").parquet(self.table_path(version, name))
+        return [self.table_path(version, name)]
+
+    def _write_buckets(self, path: str, df: DataFrame) -> list[str]:
+        df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()
+        return [f"{path}/bucket={r['bucket']}" for r in sorted(written)]
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None,
-                based_on: str | None = None) -> str:
+                based_on: str | None = None, kept: dict[str, list[str]] | None = None) -> str:
         """Write every table of a new version, then publish it in one step.
 
-        Tables not given are carried over from ``based_on`` by reference.
+        Tables not given are carried over from ``based_on`` by reference; ``kept``
+        names folders of earlier versions that still belong to a given table.
         """
         version = version or new_version()
+        manifest = self.manifest(based_on) if based_on else {}
         for name, df in tables.items():
-            self.write_table(version, name, df)
-        carried = {}
-        if based_on:
-            carried = {n: p for n, p in self.manifest(based_on).items() if n not in tables}
-        manifest = {n: self.table_path(version, n) for n in tables} | carried
+            manifest[name] = self.write_table(version, name, df) + (kept or {}).get(name, [])
+            if not manifest[name]:
+                empty = f"{self.table_path(version, name)}-empty"
+                df.drop("bucket").limit(0).write.mode("overwrite").parquet(empty)
+                manifest[name] = [empty]
         rows = [(version, n, p, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for n, p in manifest.items()]
-        (self.spark.createDataFrame(rows, "version string, table string, path string, published_at timestamp_ntz")
+        (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .coalesce(1).write.mode("append").json(self._log()))
         return version
 
     def _published(self) -> DataFrame:
-        return self.spark.read.schema(
-            "version string, table string, path string, published_at timestamp_ntz").json(self._log())
+        return self.spark.read.schema(LOG_SCHEMA).json(self._log())
 
     def versions(self) -> list[str]:
         """Published versions, oldest first (by publication time); none before the first publish."""
@@ -90,17 +111,19 @@ class Warehouse:
     def has_version(self, version: str) -> bool:
         return version in self.versions()
 
-    def manifest(self, version: str) -> dict[str, str]:
+    def manifest(self, version: str) -> dict[str, list[str]]:
+        """The folders that hold each table of a version."""
         rows = self._published().filter(F.col("version") == version).collect()
-        return {r["table"]: r["path"] for r in rows}
+        return {r["table"]: list(r["paths"]) for r in rows}
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"nothing published under {self.root}")
-        path = self.manifest(version)[name]
-        df = self.spark.read.parquet(path)
-        return df.drop("published_year") if "published_year" in df.columns else df
+        return self.read_paths(self.manifest(version)[name])
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*paths).drop("published_year")
 
 
 def warehouse_for(spark: SparkSession, root: str | None = None) -> Warehouse | None:
