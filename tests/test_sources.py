@@ -69,14 +69,26 @@ def test_archives_and_corrupt_ones(spark, scratch):
         fh.write(buf.getvalue())
     with open(os.path.join(folder, "broken.zip"), "wb") as fh:
         fh.write(b"PK\x03\x04 deliberately truncated archive made up for the test")
+    with zipfile.ZipFile(os.path.join(folder, "damaged.zip"), "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("nvdcve-1.1-2019@20201005T020000.000000.json", "text made up for the test " * 50)
+    with open(os.path.join(folder, "damaged.zip"), "r+b") as fh:  # deliberately overwritten compressed data
+        fh.seek(75)
+        fh.write(b"\xff" * 20)
     members = feeds.read_zipped_feeds(spark, folder).collect()
     assert [(r["archive"], r["member"], r["text"]) for r in members] == [
         ("good.zip", "nvdcve-1.1-2020@20201005T020000.000000.json", text)]
-    assert feeds.corrupt_archives(spark, folder) == ["broken.zip"]
+    assert feeds.corrupt_archives(feeds.unzip_archives(spark, folder)) == ["broken.zip", "damaged.zip"]
     parsed = feeds.items_from_texts(feeds.read_zipped_feeds(spark, folder)).collect()
     assert [r["cve_id"] for r in parsed] == ["CVE-2020-0004"]
 
 
+def test_archived_document_without_items_is_an_error(spark):
+    members = spark.createDataFrame([("a.zip", "nvdcve-1.1-2020@20201005T020000.000000.json", '{"CVE_Items":[]}')],
+                                    "archive string, member string, text string")
+    with pytest.raises(feeds.EmptyFeedDocument):
+        feeds.items_from_texts(members)
+
+
 def test_capec_rich_text(spark):
     rows = [
         ("1", "Pattern one", {"text": "plain", "paragraphs": None}, None,

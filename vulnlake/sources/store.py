@@ -45,6 +45,14 @@ def bucket_in(path: str) -> int | None:
     return int(found.group(1)) if found else None
 
 
+def buckets_under(spark: SparkSession, path: str) -> list[int]:
+    """The buckets written below ``path``, from the names of their folders."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    found = [bucket_in(f"{path}/{e.getPath().getName()}") for e in entries]
+    return sorted(b for b in found if b is not None)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -69,8 +77,7 @@ class Warehouse:
 
     def _write_buckets(self, path: str, df: DataFrame) -> list[str]:
         df.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
-        written = self.spark.read.schema(df.schema).parquet(path).select("bucket").distinct().collect()
-        return [f"{path}/bucket={r['bucket']}" for r in sorted(written)]
+        return [f"{path}/bucket={b}" for b in buckets_under(self.spark, path)]
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None,
                 based_on: str | None = None, kept: dict[str, list[str]] | None = None) -> str:
