@@ -190,30 +190,35 @@ def match_changes(live: DataFrame, changes: DataFrame, links: DataFrame, scope:
     whole vendor) or, with ``scope="product"``, to its product; the score
     reaches the threshold (a null threshold never matches unless
     ``null_threshold="any"``); and the pattern matches the description.
-    Changes are reduced to (vendor[, product], cve) keys before the join and
-    the pattern runs last, on the joined pairs only.
+    Changes are reduced to (vendor[, product], cve) keys with their highest score
+    before the join. Descriptions are attached, and patterns run, only for pairs
+    whose score suffices.
     """
     if scope not in SCOPES or null_threshold not in NULL_THRESHOLDS:
         raise ValueError("unknown scope or null_threshold")
     keys = ["cve_id"] + (extra_keys or [])
     cve_cols = keys + ["description", F.col("cvss").alias("cve_cvss"), "last_modified_date"]
     chg = changes.select(*cve_cols)
-    chg_ids = chg.select(F.col("cve_id").alias("id_cve")).distinct()
-    touched = links.join(chg_ids, "id_cve", "left_semi")
-    by_vendor = touched.select("vendor", F.col("id_cve").alias("cve_id")).distinct()
+
+    def score_ok(score: str) -> Column:
+        reached = F.coalesce(F.col(score) >= F.col("cvss"), F.lit(False))
+        return reached | F.col("cvss").isNull() if null_threshold == "any" else reached
+
+    def touched(*names: str) -> DataFrame:
+        return scored.groupBy(*names, "cve_id").agg(F.max("top_cvss").alias("top_cvss"))
+
+    tops = chg.groupBy(F.col("cve_id").alias("id_cve")).agg(F.max("cve_cvss").alias("top_cvss"))
+    scored = links.select("id_cve", "vendor", "product").join(tops, "id_cve").withColumnRenamed("id_cve", "cve_id")
     subs = live.select("email", "request_id", "target_pos", "vendor", "product", "cvss", "regex", "created_at")
     if scope == "vendor_or_product":
-        pairs = subs.join(by_vendor, "vendor")
+        pairs = subs.join(touched("vendor"), "vendor")
     else:
-        by_product = touched.select("vendor", "product", F.col("id_cve").alias("cve_id")).distinct()
-        pairs = (subs.filter(F.col("product").isNull()).join(by_vendor, "vendor")
-                 .unionByName(subs.filter(F.col("product").isNotNull()).join(by_product, ["vendor", "product"])))
-    joined = pairs.join(chg, "cve_id")
-    score_ok = F.col("cve_cvss") >= F.col("cvss")
-    if null_threshold == "any":
-        score_ok = score_ok | F.col("cvss").isNull()
+        pairs = (subs.filter(F.col("product").isNull()).join(touched("vendor"), "vendor")
+                 .unionByName(subs.filter(F.col("product").isNotNull())
+                              .join(touched("vendor", "product"), ["vendor", "product"])))
+    joined = pairs.filter(score_ok("top_cvss")).drop("top_cvss").join(chg, "cve_id")
     pattern_ok = F.expr(f"description RLIKE concat('{MATCH_FLAGS}', regex)")
-    return (joined.filter(F.coalesce(score_ok, F.lit(False)) & F.coalesce(pattern_ok, F.lit(False)))
+    return (joined.filter(score_ok("cve_cvss") & F.coalesce(pattern_ok, F.lit(False)))
             .withColumnRenamed("cvss", "threshold").withColumnRenamed("cve_cvss", "cvss"))
 
 
