@@ -1,96 +1,87 @@
-"""Faceted filter matrix: six CVEs over two products of one vendor and two OSes."""
+"""Faceted filters over a made-up catalogue: each case lists the CVEs that must pass."""
 
 import datetime as dt
 
 import pytest
 
 from vulnlake.operators import search
-from vulnlake.schemas import CVE_COLUMNS
 
-D = dt.datetime
+# id, score (None: unscored), publication time (None: unknown)
+CVES = [
+    ("CVE-2017-0101", 4.3, dt.datetime(2017, 6, 30, 23, 59)),
+    ("CVE-2017-0102", None, dt.datetime(2017, 7, 1)),
+    ("CVE-2018-0201", 6.8, dt.datetime(2018, 2, 28, 12)),
+    ("CVE-2018-0202", 7.0, None),
+    ("CVE-2018-0203", 7.1, dt.datetime(2018, 3, 1)),
+]
+# Several versions of one product give several links for one CVE.
+LINKS = [
+    ("CVE-2017-0101", "birch", "kernel", "1"), ("CVE-2017-0101", "birch", "kernel", "2"),
+    ("CVE-2017-0102", "birch", "mailer", "1"), ("CVE-2017-0102", "cedar", "desktop", "1"),
+    ("CVE-2018-0201", "cedar", "desktop", "3"), ("CVE-2018-0201", "birch", "kernel", "3"),
+    ("CVE-2018-0202", "cedar", "printer", "1"),
+]
+TAGS = [("birch", "kernel", "Birch Server", "nix"), ("cedar", "desktop", "Cedar Desktop", "other")]
+A, B, C, D, E = (row[0] for row in CVES)
+
+CASES = {
+    "score above, strictly": (dict(cvss_mode="more_than", cvss_value="7.0"), {E}),
+    "score below takes unscored ones as 0": (dict(cvss_mode="less_than", cvss_value="4.3"), {B}),
+    "score equal, other notation": (dict(cvss_mode="equal", cvss_value="7"), {D}),
+    "score not a number": (dict(cvss_mode="less_than", cvss_value="ten"), set()),
+    "score mode unknown": (dict(cvss_mode="about", cvss_value="7"), set()),
+    "until midnight, included": (dict(date_mode="until", date_start="2017-07-01"), {A, B}),
+    "from midnight, included": (dict(date_mode="from", date_start="2018-03-01"), {E}),
+    "between, later hours of the last day excluded": (
+        dict(date_mode="between", date_start="2017-07-01", date_end="2018-02-28"), {B}),
+    "between without an end": (dict(date_mode="between", date_start="2017-07-01"), set()),
+    "day that does not exist": (dict(date_mode="from", date_start="2018-02-29"), set()),
+    "date without a mode is no facet": (dict(date_start="2017-01-01"), set()),
+    "one system": (dict(os=["Birch Server"]), {A, C}),
+    "both systems": (dict(os=["Birch Server", "Cedar Desktop"]), {C}),
+    "either system": (dict(os=["Birch Server", "Cedar Desktop"], match="any"), {A, B, C}),
+    "name given twice": (dict(os=["Cedar Desktop", "Cedar Desktop"]), {B, C}),
+    "unknown system among all": (dict(os=["Birch Server", "Elm"]), set()),
+    "both vendors": (dict(vendor=["birch", "cedar"]), {B, C}),
+    "vendor names keep their case": (dict(vendor=["Birch"]), set()),
+    "system and vendor": (dict(os=["Birch Server"], vendor=["cedar"]), {C}),
+    "all four facets": (dict(os=["Birch Server"], vendor=["birch"], cvss_mode="less_than", cvss_value="5",
+                             date_mode="until", date_start="2018-01-01"), {A}),
+    "one bad facet empties the rest": (dict(vendor=["birch"], cvss_mode="equal", cvss_value=""), set()),
+    "match mode unknown": (dict(vendor=["birch"], match="most"), set()),
+    "no facet": ({}, set()),
+}
 
 
 @pytest.fixture(scope="module")
-def world(spark):
-    rows = [
-        ("CVE-2020-1", 1.0, D(2020, 1, 1), "test1", "OS1"),
-        ("CVE-2020-2", 1.0, D(2020, 1, 1), "test1", "OS1"),
-        ("CVE-2020-3", 2.0, D(2020, 1, 5), "test2", "OS2"),
-        ("CVE-2020-4", 2.0, D(2020, 1, 6), "test2", "OS2"),
-        ("CVE-2020-5", 9.0, D(2020, 1, 7), "test2", "OS2"),
-        ("CVE-2020-6", 10.0, D(2019, 1, 1), None, None),
-    ]
-    state = spark.createDataFrame(
-        [(c, f"desc {c}", s, p, None, None, None, None, None, None, None, None, None, None, None, D(2020, 1, 1))
-         for c, s, p, _, _ in rows],
-        "cve_id string, description string, cvss double, published_date timestamp_ntz, "
-        "reference_links array<string>, exploitability_score double, impact_score double, severity string, "
-        "cvss_access_vector string, cvss_vector_string string, cvss_access_complexity string, "
-        "cvss_authentication string, cvss_confidentiality_impact string, cvss_integrity_impact string, "
-        "cvss_availability_impact string, last_modified_date timestamp_ntz").select(*CVE_COLUMNS)
-    links = spark.createDataFrame([(c, "test1", p, "1.0") for c, _, _, p, _ in rows if p],
-                                  "id_cve string, vendor string, product string, version string")
-    tags = spark.createDataFrame([("test1", "test1", "OS1", "nix"), ("test1", "test2", "OS2", "nix")],
-                                 "vendor string, product string, os_name string, os_type string")
-    return state, links, tags
+def tables(spark):
+    return (spark.createDataFrame(CVES, "cve_id string, cvss double, published_date timestamp_ntz"),
+            spark.createDataFrame(LINKS, "id_cve string, vendor string, product string, version string"),
+            spark.createDataFrame(TAGS, "vendor string, product string, os_name string, os_type string"))
 
 
-def count(world, **facets):
-    state, links, tags = world
-    return search.facet_filter(state, links, tags, facets).count()
-
-
-@pytest.mark.parametrize("mode,value,expected", [
-    ("more_than", "9", 1), ("more_than", "1", 4), ("less_than", "2", 2), ("less_than", "9", 4),
-    ("equal", "9", 1), ("equal", "9.0", 1), ("bogus", "9", 0), ("more_than", "nine", 0)])
-def test_score(world, mode, value, expected):
-    assert count(world, cvss_mode=mode, cvss_value=value) == expected
-
-
-@pytest.mark.parametrize("mode,start,end,expected", [
-    ("until", "2020-01-05", None, 4), ("between", "2019-01-01", "2020-01-01", 3), ("from", "2020-01-05", None, 3),
-    ("until", "2010-01-01", None, 0), ("since", "2020-01-01", None, 0), ("from", "2020-13-01", None, 0),
-    ("between", "2019-01-01", None, 0)])
-def test_published(world, mode, start, end, expected):
-    assert count(world, date_mode=mode, date_start=start, date_end=end) == expected
-
-
-def test_date_without_mode_is_no_facet(world):
-    assert count(world, date_start="2020-01-01") == 0
-
-
-def test_operating_systems(world):
-    assert count(world, os=["OS1"]) == 2
-    assert count(world, os=["nope"]) == 0
-    assert count(world, os=["OS1", "OS2"]) == 0
-    assert count(world, os=["OS1", "OS2"], match="any") == 5
-    assert count(world, os=["OS1", "OS1"]) == 2
-
-
-def test_vendors(world):
-    assert count(world, vendor=["test1"]) == 5
-    assert count(world, vendor=["nope"]) == 0
-    assert count(world, vendor=["Test1"]) == 0
+@pytest.fixture(scope="module")
+def found(tables):
+    """All cases filtered together."""
+    rows = search.facet_filter_cases(*tables, [(n, facets) for n, (facets, _) in enumerate(CASES.values())])
+    return [(r["case_id"], r["cve_id"]) for r in rows.collect()]
 
 
-def test_combinations(world):
-    assert count(world, date_mode="until", date_start="2020-01-05", cvss_mode="equal", cvss_value="2") == 1
-    assert count(world, date_mode="until", date_start="2020-01-05", cvss_mode="equal", cvss_value="2",
-                 os=["OS2"]) == 1
-    assert count(world, date_mode="until", date_start="2020-01-05", cvss_mode="equal", cvss_value="2",
-                 os=["OS2"], vendor=["test1"]) == 1
-    assert count(world, date_mode="from", date_start="2020-01-06", cvss_mode="more_than", cvss_value="1") == 2
-    assert count(world, date_mode="from", date_start="2020-01-06", cvss_mode="more_than", cvss_value="1",
-                 os=["OS2"]) == 2
-    assert count(world, date_mode="from", date_start="2020-01-01", cvss_mode="more_than", cvss_value="0",
-                 os=["OS2"], vendor=["test1"]) == 3
+@pytest.mark.parametrize("name", CASES)
+def test_case(found, name):
+    n = list(CASES).index(name)
+    assert sorted(c for case, c in found if case == n) == sorted(CASES[name][1])
 
 
-def test_one_invalid_facet_empties(world):
-    assert count(world, date_mode="from", date_start="2020-01-01", cvss_mode="more_than", cvss_value="x") == 0
-    assert count(world, date_mode="from", date_start="bad", cvss_mode="more_than", cvss_value="1") == 0
-    assert count(world, os=["OS2"], vendor=["test1"], date_mode="nope", date_start="2020-01-01") == 0
+def test_a_single_filter_returns_the_columns_of_the_state(tables):
+    rows = search.facet_filter(*tables, CASES["system and vendor"][0])
+    assert rows.columns == tables[0].columns and [r["cve_id"] for r in rows.collect()] == [C]
 
 
-def test_no_facet_gives_nothing(world):
-    assert count(world) == 0
+def test_the_state_is_read_once_for_all_cases(tables, tmp_path):
+    state, links, tags = tables
+    state.write.parquet(str(tmp_path / "state"))
+    stored = state.sparkSession.read.parquet(str(tmp_path / "state"))
+    cases = [(n, facets) for n, (facets, _) in enumerate(CASES.values())]
+    plan = search.facet_filter_cases(stored, links, tags, cases)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1

@@ -4,9 +4,10 @@ import datetime as dt
 
 import pytest
 
+from tests.builders import day, item, node, write_tables
 from vulnlake.operators import subscriptions as subs
 from vulnlake.plans import browse, loading
-from vulnlake.plans.context import Catalog
+from vulnlake.plans.context import Catalog, browsing_catalog
 from vulnlake.plans.subscriptions import Intake
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -38,3 +39,22 @@ def test_filters_reach_the_scan(spark, sf001):
     cat = Catalog(spark, sf001)
     plan = physical(cat.state.filter("published_date >= TIMESTAMP_NTZ'2020-01-01 00:00:00'"))
     assert "PushedFilters" in plan and "published_date" in plan.split("PushedFilters", 1)[1].split("\n", 1)[0]
+
+
+@pytest.mark.parametrize("job", [browse.cvss_bands, browse.top_cves, browse.filter_cvss])
+def test_single_pass_jobs_write_nothing(spark, sf001, job, monkeypatch):
+    monkeypatch.setattr("vulnlake.plans.context.materialize", lambda *_: pytest.fail("wrote an intermediate table"))
+    assert "nvd_items.parquet" in physical(job(spark, sf001))
+
+
+def test_browsing_reads_the_published_snapshot(spark, scratch):
+    raw = write_tables(spark, f"{scratch}/raw", [item("CVE-2020-0001", day(5), nodes=[node("cpe:2.3:a:acme:acme_os:1:*")])])
+    loading.merge_cve_feed(spark, raw, warehouse=f"{scratch}/wh")
+    cat = browsing_catalog(spark, raw, warehouse=f"{scratch}/wh")
+    bands = cat.state.select("cve_id", "cvss").filter("cvss > 7")
+    assert "nvd_items" not in physical(bands) and "description" not in physical(bands)
+    assert [r["cve_id"] for r in bands.collect()] == ["CVE-2020-0001"]
+    fresh = Catalog(spark, raw, materialize=False)
+    for name in ("state", "links", "cve_cwe", "vendors", "products", "tags"):
+        stored, derived = getattr(cat, name), getattr(fresh, name)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, derived.select(*stored.columns).collect())), name

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,18 +131,33 @@ def lookup_by_key(rows: DataFrame, keys: DataFrame, row_key: str, key_col: str =
     return keys.join(rows, keys[key_col] == rows[row_key], "inner")
 
 
-def search_cves(state: DataFrame, keyword: str) -> tuple[DataFrame, list[Column]]:
-    """Rows matching one keyword and the order they are listed in.
+def keyword_predicate(keyword: str) -> Column:
+    """CVEs that one keyword finds.
 
     An id-shaped keyword looks the normalised id up; '.' lists every CVE;
     other text is a case-insensitive LIKE on descriptions.
     """
     cve_id = keyword_id(keyword, CVE_ID_PATTERN)
     if cve_id is not None:
-        return state.filter(F.col("cve_id") == cve_id), [F.col("cve_id").desc()]
-    if keyword == ".":
-        return state, cve_list_order()
-    return state.filter(contains_like(F.col("description"), keyword)), [F.col("cve_id").desc()]
+        return F.col("cve_id") == cve_id
+    return F.lit(True) if keyword == "." else contains_like(F.col("description"), keyword)
+
+
+def search_cves(state: DataFrame, keyword: str) -> tuple[DataFrame, list[Column]]:
+    """Rows matching one keyword and the order they are listed in."""
+    order = cve_list_order() if keyword == "." else [F.col("cve_id").desc()]
+    return state.filter(keyword_predicate(keyword)), order
+
+
+def rows_by_case(rows: DataFrame, cases: Sequence[tuple[object, Column]], name: str = "case_id") -> DataFrame:
+    """Each row once per case whose condition it meets, in one pass over the rows.
+
+    A null condition counts as not met. Rows that meet no case are dropped by a
+    plain filter first, which can reach the scan.
+    """
+    wanted = reduce(lambda a, b: a | b, [met for _, met in cases])
+    hits = F.array_compact(F.array(*[F.when(met, F.lit(case)) for case, met in cases]))
+    return rows.filter(wanted).withColumn(name, F.explode(hits))
 
 
 def search_cwes(cwe: DataFrame, keyword: str) -> tuple[DataFrame, list[Column]]:
@@ -175,73 +191,43 @@ def suggest_names(names: DataFrame, prefixes: DataFrame, name_col: str = "vendor
             .select(prefix_col, name_col))
 
 
-def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: dict,
-                 small: bool = True) -> DataFrame:
-    """AND of the active facets: publication date, score, operating systems and vendors.
-
-    ``facets`` keys: date_mode, date_start, date_end, cvss_mode, cvss_value,
-    os (names), vendor (names), match ('all' or 'any', for os and vendor).
-    No active facet, or any invalid one, gives no rows. The OS and vendor
-    facets are semi-joins against the CVE sets of the chosen names.
-    """
-    active = False
-    cond = F.lit(True)
-    if facets.get("date_mode") is not None:
-        active = True
-        cond = cond & published_predicate(facets["date_mode"], facets.get("date_start"), facets.get("date_end"))
-    if facets.get("cvss_mode") is not None:
-        active = True
-        cond = cond & cvss_predicate(facets["cvss_mode"], facets.get("cvss_value"))
-    match = facets.get("match", "all")
-    if match not in MATCH_MODES:
-        return state.limit(0)
-    rows = state.filter(F.coalesce(cond, F.lit(False)))
-    spark = state.sparkSession
-    facet_sets = []
-    if facets.get("os"):
-        facet_sets.append((cves_by_os(links, tags, small), "os_name", facets["os"]))
-    if facets.get("vendor"):
-        facet_sets.append((cves_by_vendor(links), "vendor", facets["vendor"]))
-    for sets, name_col, names in facet_sets:
-        active = True
-        choices = choice_table(spark, [(0, names, match)], name_col)
-        rows = rows.join(cves_for_all(sets, name_col, choices).select("cve_id"), "cve_id", "left_semi")
-    return rows if active else state.limit(0)
+def facet_condition(facets: dict) -> Column:
+    """The date and score facets of one case; false when no facet is active or the match mode is unknown."""
+    names = facets.get("os") or facets.get("vendor")
+    dated, scored = (facets.get(k) is not None for k in ("date_mode", "cvss_mode"))
+    met = F.lit(bool(names or dated or scored) and facets.get("match", "all") in MATCH_MODES)
+    if dated:
+        met = met & published_predicate(facets["date_mode"], facets.get("date_start"), facets.get("date_end"))
+    if scored:
+        met = met & cvss_predicate(facets["cvss_mode"], facets.get("cvss_value"))
+    return met
 
 
 def facet_filter_cases(state: DataFrame, links: DataFrame, tags: DataFrame,
                        cases: Sequence[tuple[int, dict]], small: bool = True) -> DataFrame:
-    """:func:`facet_filter` for many cases at once: (case_id, state columns).
+    """The rows that pass every active facet of each case: (state columns, case_id).
 
-    The OS and vendor sets of all cases are resolved in one relational
-    division each, then joined to the per-case date and score filters.
+    ``facets`` keys: date_mode, date_start, date_end, cvss_mode, cvss_value,
+    os (names), vendor (names), match ('all' or 'any', for os and vendor).
+    No active facet, or any invalid one, gives no rows. The state is read once
+    for all cases; the chosen names of all cases are resolved in one relational
+    division per facet.
     """
-    spark = state.sparkSession
-    parts, os_cases, vendor_cases = [], [], []
-    for case_id, facets in cases:
-        match = facets.get("match", "all")
-        active = any(facets.get(k) is not None for k in ("date_mode", "cvss_mode")) or bool(
-            facets.get("os")) or bool(facets.get("vendor"))
-        cond = F.lit(active and match in MATCH_MODES)
-        if facets.get("date_mode") is not None:
-            cond = cond & published_predicate(facets["date_mode"], facets.get("date_start"), facets.get("date_end"))
-        if facets.get("cvss_mode") is not None:
-            cond = cond & cvss_predicate(facets["cvss_mode"], facets.get("cvss_value"))
-        if match in MATCH_MODES and facets.get("os"):
-            os_cases.append((case_id, facets["os"], match))
-        if match in MATCH_MODES and facets.get("vendor"):
-            vendor_cases.append((case_id, facets["vendor"], match))
-        parts.append(state.filter(F.coalesce(cond, F.lit(False)))
-                     .withColumn("case_id", F.lit(case_id).cast("int")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    for chosen, sets, name_col in ((os_cases, cves_by_os(links, tags, small), "os_name"),
-                                   (vendor_cases, cves_by_vendor(links), "vendor")):
+    rows = rows_by_case(state, [(case_id, facet_condition(facets)) for case_id, facets in cases])
+    for facet, name_col in (("os", "os_name"), ("vendor", "vendor")):
+        chosen = [(case_id, facets[facet], facets.get("match", "all")) for case_id, facets in cases
+                  if facets.get(facet) and facets.get("match", "all") in MATCH_MODES]
         if not chosen:
             continue
-        needing = [c for c, _, _ in chosen]
-        ok = cves_for_all(sets, name_col, choice_table(spark, chosen, name_col))
-        rows = (rows.filter(~F.col("case_id").isin(needing))
-                .unionByName(rows.filter(F.col("case_id").isin(needing)).join(ok, ["case_id", "cve_id"], "left_semi")))
+        sets = cves_by_os(links, tags, small) if facet == "os" else cves_by_vendor(links)
+        passing = cves_for_all(sets, name_col, choice_table(state.sparkSession, chosen, name_col))
+        free = ~F.col("case_id").isin([case_id for case_id, _, _ in chosen])
+        rows = (rows.join(passing.withColumn("_passes", F.lit(True)), ["case_id", "cve_id"], "left")
+                .filter(free | F.col("_passes")).drop("_passes"))
     return rows
+
+
+def facet_filter(state: DataFrame, links: DataFrame, tags: DataFrame, facets: dict,
+                 small: bool = True) -> DataFrame:
+    """:func:`facet_filter_cases` for a single set of facets."""
+    return facet_filter_cases(state, links, tags, [(0, facets)], small).select(*state.columns)

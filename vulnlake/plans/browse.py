@@ -15,7 +15,7 @@ from vulnlake.functions.keywords import classify
 from vulnlake.operators import rankings, relations, search
 from vulnlake.operators.ordering import number_rows_within
 from vulnlake.operators.paging import page
-from vulnlake.plans.context import Catalog
+from vulnlake.plans.context import Catalog, browsing_catalog
 from vulnlake.sources.store import warehouse_for
 
 # Default evaluation time of the time-windowed jobs.
@@ -28,35 +28,35 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of CVEs, vendors and (vendor, product) pairs in the catalogue."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     return rankings.catalog_counts(cat.state, cat.links)
 
 
 def vendor_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor: link rows and distinct CVEs."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     return rankings.vendor_cve_counts(cat.links, cat.vendors)
 
 
 def vendor_cve_counts_last_week(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per vendor: the counts over CVEs modified in the calendar week before as_of's week."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     return rankings.vendor_cve_counts_last_week(cat.state, cat.links, cat.vendors, as_of)
 
 
 def approx_vendor_cve_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap per-vendor estimate of distinct CVEs for dashboards."""
-    return rankings.approx_vendor_cve_counts(Catalog(spark, data_dir).links)
+    return rankings.approx_vendor_cve_counts(browsing_catalog(spark, data_dir).links)
 
 
 def os_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """OS types in use with the OS names of each type, for the filter form."""
-    return rankings.os_facets(Catalog(spark, data_dir).tags)
+    return rankings.os_facets(browsing_catalog(spark, data_dir).tags)
 
 
 def top_vendors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The ten vendors with the most distinct CVEs; stored when a warehouse is set."""
-    ranking = rankings.top_vendors(Catalog(spark, data_dir).links)
+    ranking = rankings.top_vendors(browsing_catalog(spark, data_dir, warehouse=warehouse).links)
     wh = warehouse_for(spark, warehouse)
     if wh is None:
         return ranking
@@ -66,14 +66,14 @@ def top_vendors(spark: SparkSession, data_dir: str, warehouse: str | None = None
 
 def top_vendors_weekly(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The top-vendor ranking over CVEs published in the seven days up to as_of, computed live."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     return rankings.top_vendors_weekly(cat.state, cat.links, as_of)
 
 
 def top_cves(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
              warehouse: str | None = None) -> DataFrame:
     """The ten highest-scored CVEs published in the week up to as_of; stored when a warehouse is set."""
-    ranking = rankings.top_cves(Catalog(spark, data_dir).state, as_of)
+    ranking = rankings.top_cves(browsing_catalog(spark, data_dir, materialize=False, warehouse=warehouse).state, as_of)
     wh = warehouse_for(spark, warehouse)
     if wh is None:
         return ranking
@@ -84,7 +84,7 @@ def top_cves(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
 def cves_in_toplist(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                     warehouse: str | None = None) -> DataFrame:
     """Full CVE rows of the stored top-CVE list (the current ranking when none is stored)."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir, warehouse=warehouse)
     wh = warehouse_for(spark, warehouse)
     if wh is not None and wh.current() and "top_cves" in wh.manifest(wh.current()):
         top = wh.read("top_cves")
@@ -95,28 +95,28 @@ def cves_in_toplist(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_
 
 def cves_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of CVEs of each vendor."""
-    return relations.cves_by_vendor(Catalog(spark, data_dir).links)
+    return relations.cves_by_vendor(browsing_catalog(spark, data_dir).links)
 
 
 def cves_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of CVEs of each (vendor, product)."""
-    return relations.cves_by_product(Catalog(spark, data_dir).links)
+    return relations.cves_by_product(browsing_catalog(spark, data_dir).links)
 
 
 def cves_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of CVEs of each operating system."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     return relations.cves_by_os(cat.links, cat.tags, cat.rules_small)
 
 
 def products_for_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's products."""
-    return relations.products_for_vendors(Catalog(spark, data_dir).links)
+    return relations.products_for_vendors(browsing_catalog(spark, data_dir).links)
 
 
 def products_for_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with their vendor under the OS that tags them."""
-    return relations.products_for_os(Catalog(spark, data_dir).tags)
+    return relations.products_for_os(browsing_catalog(spark, data_dir).tags)
 
 
 # Facet cases of the OS and vendor set filters: (case_id, chosen names, match mode).
@@ -139,21 +139,21 @@ VENDOR_FACET_CASES = [
 
 def cves_for_all_os(spark: SparkSession, data_dir: str, cases=None) -> DataFrame:
     """OS facet: CVEs in the set of every chosen OS (or of any, with match 'any')."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     choices = search.choice_table(spark, cases or OS_FACET_CASES, "os_name")
     return search.cves_for_all(relations.cves_by_os(cat.links, cat.tags, cat.rules_small), "os_name", choices)
 
 
 def cves_for_all_vendors(spark: SparkSession, data_dir: str, cases=None) -> DataFrame:
     """Vendor facet: CVEs in the set of every chosen vendor (or of any, with match 'any')."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     choices = search.choice_table(spark, cases or VENDOR_FACET_CASES, "vendor")
     return search.cves_for_all(relations.cves_by_vendor(cat.links), "vendor", choices)
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lookups of a key table: every feed id, as delivered and lower-cased."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir, materialize=False)
     ids = cat.items.select(F.col("cve_id").alias("key")).filter(F.col("key").isNotNull())
     keys = ids.unionByName(ids.select(F.lower("key").alias("key"))).distinct()
     return search.lookup_by_key(cat.state, keys, "cve_id").select("key", "cve_id", "description", "cvss")
@@ -164,34 +164,26 @@ CVE_KEYWORDS = ["overflow", " cve-2019-0007 ", ".", "SQL_injection", "漏洞", "
 VENDOR_KEYWORDS = ["helix", "LABS", "soft", "x_"]
 
 
-def _keyword_order_keys(df: DataFrame, order: list[Column], list_order: bool) -> DataFrame:
-    """Uniform sort keys so several keyword results can be numbered in one pass."""
-    if list_order:
-        return df.withColumn("_k1", F.col("last_modified_date")).withColumn("_k2", F.col("published_date"))
-    return (df.withColumn("_k1", F.lit(None).cast("timestamp_ntz"))
-            .withColumn("_k2", F.lit(None).cast("timestamp_ntz")))
-
-
 def search_cves_table(state: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """(keyword, pos, cve_id[, state columns]) for several keywords at once."""
-    parts = []
-    for kw in keywords:
-        rows, order = search.search_cves(state, kw)
-        rows = _keyword_order_keys(rows, order, kw == ".")
-        parts.append(rows.withColumn("keyword", F.lit(kw)))
-    order = [F.col("_k1").desc_nulls_first(), F.col("_k2").desc_nulls_first(), F.col("cve_id").desc()]
-    return number_rows_within(_union(parts), "keyword", order, "pos").drop("_k1", "_k2")
+    """(keyword, cve_id, pos) for several keywords in one pass over the state.
+
+    The full list ('.') runs from the newest change, other results by falling id.
+    """
+    hits = search.rows_by_case(state, [(kw, search.keyword_predicate(kw)) for kw in keywords], "keyword")
+    listed = [F.when(F.col("keyword") == ".", F.col(c)).alias(c) for c in ("last_modified_date", "published_date")]
+    numbered = number_rows_within(hits.select("keyword", "cve_id", *listed), "keyword", search.cve_list_order(), "pos")
+    return numbered.select("keyword", "cve_id", "pos")
 
 
 def search_cves(spark: SparkSession, data_dir: str, keywords: Sequence[str] = CVE_KEYWORDS) -> DataFrame:
     """Keyword search: id lookup, '.' for everything, or a case-insensitive description match."""
-    out = search_cves_table(Catalog(spark, data_dir).state, keywords)
+    out = search_cves_table(browsing_catalog(spark, data_dir, materialize=False).state, keywords)
     return out.select("keyword", "pos", "cve_id")
 
 
 def search_vendors(spark: SparkSession, data_dir: str, keywords: Sequence[str] = VENDOR_KEYWORDS) -> DataFrame:
     """Vendors whose name contains each keyword, ignoring case, in name order."""
-    vendors = Catalog(spark, data_dir).vendors
+    vendors = browsing_catalog(spark, data_dir).vendors
     parts = [search.search_vendors(vendors, kw).withColumn("keyword", F.lit(kw)) for kw in keywords]
     out = number_rows_within(_union(parts), "keyword", [F.col("vendor").asc()], "pos")
     return out.select("keyword", "pos", "vendor")
@@ -199,7 +191,7 @@ def search_vendors(spark: SparkSession, data_dir: str, keywords: Sequence[str] =
 
 def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocomplete: vendors for typed prefixes (their first 2, 3 and 5 characters, as is and upper-cased)."""
-    vendors = Catalog(spark, data_dir).vendors
+    vendors = browsing_catalog(spark, data_dir).vendors
     cuts = [F.substring("vendor", 1, n) for n in (2, 3, 5)]
     typed = vendors.select(F.explode(F.array(*cuts, *[F.upper(c) for c in cuts])).alias("prefix")).distinct()
     return search.suggest_names(vendors, typed)
@@ -207,7 +199,7 @@ def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search terms drawn from the feeds classified as CVE id, CWE id or free text."""
-    items = Catalog(spark, data_dir).items
+    items = browsing_catalog(spark, data_dir).items
     ids = items.filter(F.col("cve_id").isNotNull()).select(
         F.concat(F.lit(" "), F.lower("cve_id"), F.lit(" ")).alias("term"))
     cwes = items.select(F.explode(F.flatten("problemtypes")).alias("term"))
@@ -236,26 +228,24 @@ CVSS_CASES = [(1, "more_than", "9"), (2, "less_than", "2.5"), (3, "equal", "7.9"
 
 
 def _cases(state: DataFrame, predicates: list[tuple[int, Column]]) -> DataFrame:
-    parts = [state.filter(F.coalesce(p, F.lit(False))).select(F.lit(cid).cast("int").alias("case_id"), "cve_id")
-             for cid, p in predicates]
-    return _union(parts)
+    return search.rows_by_case(state, predicates).select("case_id", "cve_id")
 
 
 def filter_published(spark: SparkSession, data_dir: str, cases=PUBLISHED_CASES) -> DataFrame:
     """Publication-date facet cases: from, until or between midnight bounds."""
-    state = Catalog(spark, data_dir).state
+    state = browsing_catalog(spark, data_dir, materialize=False).state
     return _cases(state, [(c, search.published_predicate(m, a, b)) for c, m, a, b in cases])
 
 
 def filter_modified(spark: SparkSession, data_dir: str, cases=MODIFIED_CASES) -> DataFrame:
     """Modification-time cases: inclusive between two bounds, strict with one."""
-    state = Catalog(spark, data_dir).state
+    state = browsing_catalog(spark, data_dir, materialize=False).state
     return _cases(state, [(c, search.modified_predicate(a, b)) for c, a, b in cases])
 
 
 def filter_cvss(spark: SparkSession, data_dir: str, cases=CVSS_CASES) -> DataFrame:
     """Score facet cases: more than, less than or equal to a value."""
-    state = Catalog(spark, data_dir).state
+    state = browsing_catalog(spark, data_dir, materialize=False).state
     return _cases(state, [(c, search.cvss_predicate(m, v)) for c, m, v in cases])
 
 
@@ -278,8 +268,9 @@ def filter_cves_rows(cat: Catalog, facets: dict) -> DataFrame:
 
 def filter_cves(spark: SparkSession, data_dir: str, cases=FILTER_CASES) -> DataFrame:
     """Faceted filter cases with 1-based positions in CVE list order."""
-    cat = Catalog(spark, data_dir)
-    matched = search.facet_filter_cases(cat.state, cat.links, cat.tags, cases, cat.rules_small)
+    cat = browsing_catalog(spark, data_dir)
+    state = cat.state.select("cve_id", "cvss", "published_date", "last_modified_date")
+    matched = search.facet_filter_cases(state, cat.links, cat.tags, cases, cat.rules_small).drop("cvss")
     out = number_rows_within(matched, "case_id", search.cve_list_order(), "pos")
     return out.select("case_id", "pos", "cve_id")
 
@@ -289,7 +280,7 @@ PAGE_CASES = [(1, 1, 10), (2, 3, 40), (3, 1_000_000, 20), (4, 0, 10)]
 
 def page_cves(spark: SparkSession, data_dir: str, cases=PAGE_CASES) -> DataFrame:
     """Pages of the CVE list (newest modification first) with exact totals."""
-    state = Catalog(spark, data_dir).state
+    state = browsing_catalog(spark, data_dir).state
     parts = [page(state, search.cve_list_order(), p, s).select(F.lit(c).cast("int").alias("case_id"), "pos",
                                                              "cve_id", "total")
              for c, p, s in cases]
@@ -301,7 +292,7 @@ VENDOR_PAGE_CASES = [(1, 1, 10, None), (2, 2, 20, None), (3, 1, 10, "soft")]
 
 def page_vendors(spark: SparkSession, data_dir: str, cases=VENDOR_PAGE_CASES) -> DataFrame:
     """Pages of vendors in name order with their link and CVE counts, optionally after a search."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     counted = rankings.vendor_cve_counts(cat.links, cat.vendors)
     parts = []
     for c, p, s, kw in cases:
@@ -313,7 +304,7 @@ def page_vendors(spark: SparkSession, data_dir: str, cases=VENDOR_PAGE_CASES) ->
 
 def cvss_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display band and label of each CVE's score."""
-    state = Catalog(spark, data_dir).state
+    state = browsing_catalog(spark, data_dir, materialize=False).state
     return state.select("cve_id", "cvss", display.cvss_band(F.col("cvss")).alias("band"),
                         display.cvss_label(F.col("cvss")).alias("label"))
 
@@ -332,12 +323,12 @@ def summaries(state: DataFrame) -> DataFrame:
 
 def cve_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short summary, page title, impact classes and formatted dates of each CVE."""
-    return summaries(Catalog(spark, data_dir).state)
+    return summaries(browsing_catalog(spark, data_dir, materialize=False).state)
 
 
 def cve_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CVE: weaknesses, their attack patterns, affected products and OS names."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe, cat.catalogues_small)
     capecs = relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small)
     return relations.cve_details(cat.state, cwes, capecs, cat.links, cat.tags, cat.rules_small)
@@ -363,7 +354,7 @@ def cve_list_rows(cat: Catalog, keyword: str | None, facets: dict) -> tuple[Data
 
 def cve_list_page(spark: SparkSession, data_dir: str, cases=LIST_PAGE_CASES) -> DataFrame:
     """The CVE list page: chosen list, paged, each row with summary, band and label."""
-    cat = Catalog(spark, data_dir)
+    cat = browsing_catalog(spark, data_dir)
     parts = []
     for c, kw, facets, p, s in cases:
         rows, order = cve_list_rows(cat, kw, facets)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from vulnlake.operators import catalog, merge, normalize, weakness
 from vulnlake.operators.sizing import is_small
+from vulnlake.schemas import CVE_COLUMNS
 from vulnlake.session import materialize, prepare_session
+from vulnlake.sources.store import Warehouse, warehouse_for
 from vulnlake.sources.tables import read_table, read_with_position
 
 
@@ -144,3 +146,54 @@ class Catalog:
     @cached_property
     def cwe_capec(self) -> DataFrame:
         return weakness.extract_cwe_capec(self.capec_rows, self.cwe, self.catalogues_small)
+
+
+class StoredCatalog(Catalog):
+    """The catalogue as one published snapshot of a warehouse holds it; nothing is merged again."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse, version: str):
+        super().__init__(spark, data_dir, materialize=False)
+        self.warehouse = warehouse
+        self.manifest = warehouse.manifest(version)
+
+    def stored(self, name: str) -> DataFrame:
+        return self.warehouse.read_paths(self.manifest[name])
+
+    @cached_property
+    def state(self) -> DataFrame:
+        return self.stored("cve").select(*CVE_COLUMNS)
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return self.stored("cve_product").select("id_cve", "vendor", "product", "version")
+
+    @cached_property
+    def cve_cwe(self) -> DataFrame:
+        return self.stored("cve_cwe").select("id_cve", "id_cwe")
+
+    @cached_property
+    def vendors(self) -> DataFrame:
+        return self.stored("vendor").select(F.col("name").alias("vendor"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.stored("product").select("vendor", F.col("name").alias("product"))
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        return catalog.tag_operating_systems(self.products, self.rule_rows, self.rules_small)
+
+
+def browsing_catalog(spark: SparkSession, data_dir: str, materialize: bool = True,
+                     warehouse: str | None = None) -> Catalog:
+    """What read-only jobs browse: the current snapshot of the warehouse, if one is set and
+    holds the catalogue, else the merge of the raw tables.
+
+    ``materialize=False`` is for jobs that read the merged rows once: nothing is written
+    and only the columns they use are computed.
+    """
+    stored = warehouse_for(spark, warehouse)
+    version = stored.current() if stored else None
+    if version and {"cve", "cve_cwe", "cve_product", "vendor", "product"} <= stored.manifest(version).keys():
+        return StoredCatalog(spark, data_dir, stored, version)
+    return Catalog(spark, data_dir, materialize=materialize)
