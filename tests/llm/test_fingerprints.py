@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vulnlake.llm.fingerprints import ANCHORS, fingerprint_documents, likeness, spot_sketch
+from vulnlake.llm.fingerprints import ANCHORS, find_alike, fingerprint_documents, likeness, spot_set, spot_sketch
 
 R = random.Random(12)
 text = lambda n: " ".join(R.choice(ANCHORS) if R.random() < 0.4 else "".join(R.choice("klmnopé") for _ in range(6)) for _ in range(n))
@@ -35,3 +35,19 @@ def test_repeated_single_and_missing_rows(spark):
     assert len(same) == 3 and len({r.fingerprint for r in same}) == 1 and all(r.near_next == 1 for r in same)
     assert fingerprint_documents(frame([(1, "abcd")])).first().edited_sha256 == hashlib.sha256(b"abab").hexdigest()
     assert fingerprint_documents(frame([])).count() == 0
+
+
+def test_search_finds_the_same_pairs_as_comparing_all(spark):
+    """Made-up texts: edited forms of three stems, copies, one without anchors, empty ones."""
+    stems = [" ".join(f"{anchor} w{s}x{i} v{s}x{i}" for i, anchor in enumerate(["the", "of", "and", "to"] * 10)) for s in range(3)]
+    texts = [stem.replace(f"w{s}x7", f"edit{k}").replace(f"v{s}x{k}", "again") + " the last page" * (k % 2)
+             for s, stem in enumerate(stems) for k in range(12)]
+    texts += [texts[0]] * 5 + [" ".join(stems[0].split()[:70]), "menu home login", "menu home login", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(None, stems[0])], "doc_id long, text string")
+    members, pairs = find_alike(docs, F.col("doc_id") % 5 == 0)
+    class_of = {r["doc_id"]: r["class_id"] for r in members.collect()}
+    sets = {r["doc_id"]: set(r["s"]) for r in docs.filter("doc_id is not null").select("doc_id", spot_set(F.col("text")).alias("s")).collect()}
+    assert class_of == {d: min(e for e in sets if sets[e] == sets[d]) for d in sets if sets[d]}
+    asking = {class_of[d] for d in class_of if d % 5 == 0}
+    want = {(a, b) for a in asking for b in set(class_of.values()) if a != b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(want) > 20 and {(r["query_class"], r["class_id"]) for r in pairs.collect()} == want

@@ -5,14 +5,21 @@ one anchors a signature: the word with the two content words that follow it. The
 signatures of smallest hash are a text's fingerprint, and the share that two
 fingerprints have in common estimates how alike the texts are. Texts without such
 anchors are described by their words.
+
+``find_alike`` looks texts up in a corpus by their whole signature sets. Sets are
+partitioned by length, so that only neighbouring partitions can hold sets of the wanted
+similarity, and a pair is compared only if it shares one of the rarest signatures of both.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.columns import WORD_GAP, range_bounds, range_index, scan, with_value
+from vulnlake.session import Scratch
 
 #: Very common English, French, Spanish and German words.
 ANCHORS = """
@@ -31,11 +38,20 @@ def _signatures(words: Column) -> Column:
     return F.filter(F.transform(words, at), lambda s: s.isNotNull())
 
 
+def _described(text: Column, use) -> Column:
+    """Apply ``use`` to the signature hashes of a text, or to those of its words if it has no anchors."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), lambda w: w != "")
+    return with_value(words, lambda w: with_value(_signatures(w), lambda s: use(F.when(F.size(s) > 0, s).otherwise(F.transform(w, lambda x: F.xxhash64(x))))))
+
+
+def spot_set(text: Column) -> Column:
+    """All distinct signature hashes of a text, ascending; empty for a text without words."""
+    return _described(text, lambda hashes: F.sort_array(F.array_distinct(hashes)))
+
+
 def spot_sketch(text: Column) -> Column:
     """The smallest signature hashes (32 bits, ascending) of a text; empty for a text without words."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), lambda w: w != "")
-    short = lambda hashes: F.slice(F.sort_array(F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF))))), 1, SIZE)
-    return with_value(words, lambda w: with_value(_signatures(w), lambda s: short(F.when(F.size(s) > 0, s).otherwise(F.transform(w, lambda x: F.xxhash64(x))))))
+    return _described(text, lambda hashes: F.slice(F.sort_array(F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF))))), 1, SIZE))
 
 
 def as_text(sketch: Column) -> Column:
@@ -88,6 +104,41 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"), likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
 
 
+def find_alike(docs: DataFrame, is_query: Column, percent: int = 75) -> tuple[DataFrame, DataFrame]:
+    """Look the rows of ``docs`` (doc_id, text) that meet ``is_query`` up among all rows.
+
+    Rows with equal signature sets form a class, named by its smallest doc_id; a large group
+    of copies is thus compared once. Returns the members (doc_id, class_id) and the pairs
+    (query_class, class_id, similarity) of different classes whose sets have a similarity of
+    at least ``percent`` / 100, where the first holds a query. Texts without words and rows
+    with a null doc_id belong to no class.
+    """
+    scratch = Scratch(docs.sparkSession, "alike")
+    rows = docs.filter("doc_id is not null").select("doc_id", F.coalesce(is_query, F.lit(False)).alias("asks"), spot_set(F.col("text")).alias("signatures"))
+    rows = scratch.save("sets", rows.filter(F.size("signatures") > 0).withColumn("content", F.xxhash64("signatures")))
+    classes = rows.groupBy("content").agg(F.min("doc_id").alias("class_id"), F.max("asks").alias("asks"), F.min_by("signatures", "doc_id").alias("signatures"))
+    classes = scratch.save("classes", classes.withColumn("n", F.size("signatures")))
+
+    single = classes.select("class_id", "asks", "n", F.explode("signatures").alias("signature"))
+    spread = single.groupBy("signature").agg(F.count("*").alias("spread"))
+    by_rarity = single.join(spread, "signature").groupBy("class_id", "asks", "n").agg(F.sort_array(F.collect_list(F.struct("spread", "signature"))).alias("ordered"))
+    # Alike sets share a signature among the first n - ceil(n * percent / 100) + 1 of each.
+    first = F.slice("ordered", 1, F.expr(f"int(n - (n * {percent} + 99) div 100 + 1)"))
+    # Each partition is a little wider than the ratio of lengths that the similarity allows.
+    partition = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / (percent - 1)))
+    keys = scratch.save("keys", by_rarity.select("class_id", "asks", "n", partition.alias("partition"), F.explode(first).alias("key")).withColumn("key", F.col("key.signature")))
+
+    asked = keys.filter("asks").select(F.col("class_id").alias("query_class"), F.col("n").alias("query_n"), "key",
+                                       F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)).alias("partition"))
+    met = asked.join(keys.drop("asks"), ["partition", "key"]).filter(
+        f"query_class <> class_id and 100 * least(n, query_n) >= {percent} * greatest(n, query_n)").select("query_class", "class_id").distinct()
+    sides = classes.select("class_id", "signatures"), classes.select(F.col("class_id").alias("query_class"), F.col("signatures").alias("asked"))
+    common = F.size(F.array_intersect("signatures", "asked"))
+    compared = met.join(sides[0], "class_id").join(sides[1], "query_class").withColumn("common", common).withColumn("joint", F.size("signatures") + F.size("asked") - F.col("common"))
+    pairs = compared.filter(f"100 * common >= {percent} * joint").select("query_class", "class_id", (F.col("common") / F.col("joint")).alias("similarity"))
+    return rows.join(classes.select("content", "class_id"), "content").select("doc_id", "class_id"), pairs
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and its likeness to an edited form and to the next document."""
     return fingerprint_documents(scan(spark, data_dir, "documents").select("doc_id", "text"))
