@@ -88,12 +88,13 @@ def drop_repeated_lines(docs: DataFrame, least_bytes: int = 100, long_line: int
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_tag": F.hash(F.coalesce("text", F.lit("")))})
     rows = keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), "text")
     chunks = scratch.save("chunks", rows.mapInArrow(_chunks(least_bytes, long_line), CHUNK))
-    shared = chunks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    # Both lists of repeats are written before the join, so that adaptive execution can split a very common key.
+    shared = scratch.save("shared", chunks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
     open_chunks = chunks.join(shared, "hash", "left_semi").groupBy("id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("chunks"))
     passages = scratch.save("passages", rows.join(open_chunks, ["id", "tag"]).select("id", "tag", "text", "chunks").mapInArrow(
         _passages, "passage binary, id long, tag int, start int, end int"))
     place = F.struct("id", "tag", "start")
-    first = passages.groupBy("passage").agg(F.min(place).alias("first"))
+    first = scratch.save("first", passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     later = passages.join(first, "passage").filter(F.col("first") < place)
     cuts = scratch.save("cuts", later.groupBy(F.col("id").alias("_id"), F.col("tag").alias("_tag")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
