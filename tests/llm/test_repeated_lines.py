@@ -33,3 +33,14 @@ def test_repeated_rows_and_empty_table(spark):
     text = line(60)
     assert [r[1] for r in cleaned(spark, [(1, text, None), (1, text, None), (2, text, None)])] == [text, text, ""]
     assert cleaned(spark, []) == []
+
+
+def test_copies_lose_the_same_lines_behind_any_text(spark):
+    text = "\n".join(line(8) for _ in range(7))
+    rows = [(i, text if i % 2 else "\n".join(line(8) for _ in range(3))) for i in range(60)]
+    results = []
+    for parts in (1, 4):
+        frame = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+        results.append({r.doc_id: r.text for r in drop_repeated_lines(frame).collect()})
+    assert results[0] == results[1] and results[0][1] == text
+    assert len({results[0][i] for i in range(3, 60, 2)}) == 1

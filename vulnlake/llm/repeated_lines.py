@@ -2,8 +2,8 @@
 
 A chunk of lines ends where a rolling hash over neighbouring line hashes has a local
 minimum. Chunks thus have two lines at least and three on average, and the same passage
-falls into the same chunks wherever it stands in a document. A long line is a chunk of
-its own. Chunks whose hash occurs more than once are compared byte
+falls into the same chunks wherever it stands in a document. Hashes start anew with each
+document, so the texts read before it do not matter. A long line is a chunk of its own. Chunks whose hash occurs more than once are compared byte
 by byte, by grouping on their text; the first copy stays and later ones are removed.
 """
 
@@ -33,11 +33,12 @@ def _chunks(least_bytes: int, long_line: int):
             row = np.searchsorted(bounds, start, side="right") - 1
             spans = SpanHashes(data)
             line = spans.spans(start, end - (data[end - 1] == 10))
-            rolled = mix(line * STEPS[0] + np.append(np.uint64(0), line[:-1]) * STEPS[1])
+            opens = np.append(True, row[1:] != row[:-1])
+            rolled = mix(line * STEPS[0] + np.where(opens, np.uint64(0), np.append(np.uint64(0), line[:-1])) * STEPS[1])
             alone = end - start >= long_line
             ends = alone.copy()
-            ends[1:-1] |= (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:])
-            ends[:-1] |= alone[1:] | (row[1:] != row[:-1])
+            ends[1:-1] |= ~opens[1:-1] & (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:])
+            ends[:-1] |= alone[1:] | opens[1:]
             ends[-1] = True
             last = np.flatnonzero(ends)
             first = np.append(0, last[:-1] + 1)
