@@ -44,3 +44,20 @@ def test_copies_lose_the_same_lines_behind_any_text(spark):
         results.append({r.doc_id: r.text for r in drop_repeated_lines(frame).collect()})
     assert results[0] == results[1] and results[0][1] == text
     assert len({results[0][i] for i in range(3, 60, 2)}) == 1
+
+
+def test_short_passages_go_whole_wherever_they_stand(spark):
+    menu, pair = "\n".join(line(4) for _ in range(40)), line(20) + "\n" + line(20)
+    mixed = "\n".join(line(60 if i % 2 else 7) for i in range(12))
+    rows, kept = [], {}
+    for i, passage in enumerate([menu, pair, mixed] * 4):
+        before, behind = line(9), line(9)
+        rows.append((i, f"{before}\n{passage}\n{behind}"))
+        kept[i] = rows[-1][1] if i < 3 else f"{before}\n{behind}"
+    assert {r[0]: r[1] for r in cleaned(spark, [(*r, None) for r in rows])} == kept
+
+
+def test_first_copy_stays_where_copies_overlap(spark):
+    item = line(12)[:60].strip().ljust(60, "x")
+    (_, text, removed), = cleaned(spark, [(1, "\n".join([item] * 7), None)])
+    assert text == item + "\n" + item + "\n" and [tuple(r) for r in removed] == [(122, 426)]

@@ -1,10 +1,12 @@
-"""Removal of multi-line passages that repeat across the corpus.
-
-A chunk of lines ends where a rolling hash over neighbouring line hashes has a local
-minimum. Chunks thus have two lines at least and three on average, and the same passage
-falls into the same chunks wherever it stands in a document. Hashes start anew with each
-document, so the texts read before it do not matter. A long line is a chunk of its own. Chunks whose hash occurs more than once are compared byte
-by byte, by grouping on their text; the first copy stays and later ones are removed.
+"""Removal of passages of whole lines that repeat across the corpus.
+
+Every line opens a window: the fewest lines from there on that have enough bytes to be
+judged. Another window closes at it. Each repeated passage is covered by the windows
+inside it, and a window depends on its own lines only, so a passage is found wherever it
+stands in a document. A long line is a window of its own and does not count towards the
+bytes of others, so a few short words beside it are left alone. Windows whose hash occurs
+more than once are compared byte by byte, by grouping on their text; the first copy stays
+and later ones are removed.
 """
 
 from __future__ import annotations
@@ -16,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vulnlake.llm.columns import scan
-from vulnlake.llm.hashing import STEPS, SpanHashes, joined_bytes, mix, small_batches
+from vulnlake.llm.hashing import SpanHashes, joined_bytes, small_batches
 from vulnlake.session import Scratch
 
-CHUNK = "hash long, id long, tag int, start int, end int"
+WINDOW = "hash long, id long, tag int, start int, end int"
 
 
-def _chunks(least_bytes: int, long_line: int):
-    def chunks(batches):
+def _windows(least_bytes: int, long_line: int):
+    def windows(batches):
         for batch in small_batches(batches, "text", 1 << 20):
             data, bounds = joined_bytes(batch.column("text"))
             cuts = np.union1d(np.flatnonzero(data == 10) + 1, bounds)
@@ -31,45 +33,58 @@ def _chunks(least_bytes: int, long_line: int):
                 continue
             start, end = cuts[:-1], cuts[1:]
             row = np.searchsorted(bounds, start, side="right") - 1
-            spans = SpanHashes(data)
-            line = spans.spans(start, end - (data[end - 1] == 10))
-            opens = np.append(True, row[1:] != row[:-1])
-            rolled = mix(line * STEPS[0] + np.where(opens, np.uint64(0), np.append(np.uint64(0), line[:-1])) * STEPS[1])
-            alone = end - start >= long_line
-            ends = alone.copy()
-            ends[1:-1] |= ~opens[1:-1] & (rolled[1:-1] < rolled[:-2]) & (rolled[1:-1] < rolled[2:])
-            ends[:-1] |= alone[1:] | opens[1:]
-            ends[-1] = True
-            last = np.flatnonzero(ends)
-            first = np.append(0, last[:-1] + 1)
-            start, end, row = start[first], end[last], row[first]
             end = end - (data[end - 1] == 10)
-            big = end - start >= least_bytes
-            start, end, row = start[big], end[big], row[big]
+            long = end - start >= long_line
+            short = np.flatnonzero(~long)
+            # Bytes of the short lines before each short line, each with a line end; a window has one line end less.
+            total = np.append(0, np.cumsum((end - start)[short] + 1))
+            opens, closes = (np.searchsorted(row[short], row[short], side=side) for side in ("left", "right"))
+            n = np.arange(len(short))
+            last = np.searchsorted(total, total[:-1] + least_bytes + 1) - 1
+            first = np.searchsorted(total, total[1:] - least_bytes - 1, side="right") - 1
+            ahead, back = last < closes, first >= opens
+            # A window that closes at a line is new unless the one that opens at its first line closes there too.
+            back[back] = last[first[back]] != n[back]
+            alone = np.flatnonzero(long)
+            first = np.concatenate([alone, short[ahead], short[first[back]]])
+            last = np.concatenate([alone, short[last[ahead]], short[back]])
+            order = np.argsort(first, kind="stable")
+            start, end, row = start[first[order]], end[last[order]], row[first[order]]
             yield pa.RecordBatch.from_arrays([
-                pa.array(spans.spans(start, end).view(np.int64)), batch.column("id").take(pa.array(row)), batch.column("tag").take(pa.array(row)),
+                pa.array(SpanHashes(data).spans(start, end).view(np.int64)), batch.column("id").take(pa.array(row)), batch.column("tag").take(pa.array(row)),
                 pa.array((start - bounds[row]).astype(np.int32)), pa.array((end - bounds[row]).astype(np.int32))],
                 names=["hash", "id", "tag", "start", "end"])
-    return chunks
+    return windows
 
 
 def _passages(batches):
-    """The bytes of each chunk."""
+    """The bytes of each window."""
     for batch in batches:
         rows = []
-        for doc_id, tag, text, chunks in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text", "chunks"))):
+        for doc_id, tag, text, windows in zip(*(batch.column(c).to_pylist() for c in ("id", "tag", "text", "windows"))):
             data = text.encode()
-            rows += [(data[c["start"]:c["end"]], doc_id, tag, c["start"], c["end"]) for c in chunks]
+            rows += [(data[w["start"]:w["end"]], doc_id, tag, w["start"], w["end"]) for w in windows]
         kinds = {"passage": pa.binary(), "id": pa.int64(), "tag": pa.int32(), "start": pa.int32(), "end": pa.int32()}
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds.values())], names=list(kinds))
 
 
+def _merged(cuts: list[dict] | None) -> list[dict] | None:
+    """Ordered stretches of lines, with those that overlap or follow each other joined."""
+    stretches = []
+    for cut in cuts or []:
+        if stretches and cut["start"] <= stretches[-1]["end"] + 1:
+            stretches[-1]["end"] = max(stretches[-1]["end"], cut["end"])
+        else:
+            stretches.append(dict(cut))
+    return stretches or None
+
+
 def _without(text: str | None, cuts: list[dict] | None) -> str | None:
     """The text without the given lines; the line end behind each removed stretch goes with it."""
     if not cuts:
         return text
     data, at, kept = text.encode(), 0, []
-    for cut in sorted(cuts, key=lambda c: c["start"]):
+    for cut in cuts:
         kept.append(data[at:cut["start"]])
         at = cut["end"] + 1
     return b"".join([*kept, data[at:]]).decode()
@@ -78,32 +93,39 @@ def _without(text: str | None, cuts: list[dict] | None) -> str | None:
 def drop_repeated_lines(docs: DataFrame, least_bytes: int = 100, long_line: int = 200) -> DataFrame:
     """Remove passages that stand earlier in the corpus from the texts of ``docs`` (doc_id, text, ...).
 
-    Chunks of at least ``least_bytes`` bytes are judged, and lines of ``long_line`` bytes
-    stand alone. Earlier means in a row with a smaller doc_id (nulls come last) or before in
-    the same text. All rows and columns are kept, with the shortened text and a column
-    ``removed`` of (start, end) byte stretches; null texts stay null, and a text may
-    become empty. Repeated rows are treated alike.
+    Of a passage of whole lines that stands earlier, every line of at least ``long_line``
+    bytes goes, and so do the shorter lines if they have ``least_bytes`` bytes together.
+    Earlier means in a row with a smaller doc_id (nulls come last) or before in the same
+    text, where the first copy itself is not cut. All rows and columns are kept, with the
+    shortened text and a column ``removed`` of (start, end) byte stretches; null texts stay
+    null, and a text may become empty. Repeated rows are treated alike.
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     docs = docs.drop("removed")
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_tag": F.hash(F.coalesce("text", F.lit("")))})
     rows = keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), "text")
-    chunks = scratch.save("chunks", rows.mapInArrow(_chunks(least_bytes, long_line), CHUNK))
+    windows = scratch.save("windows", rows.mapInArrow(_windows(least_bytes, long_line), WINDOW))
     # Both lists of repeats are written before the join, so that adaptive execution can split a very common key.
-    shared = scratch.save("shared", chunks.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
-    open_chunks = chunks.join(shared, "hash", "left_semi").groupBy("id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("chunks"))
-    passages = scratch.save("passages", rows.join(open_chunks, ["id", "tag"]).select("id", "tag", "text", "chunks").mapInArrow(
+    shared = scratch.save("shared", windows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
+    open_windows = windows.join(shared, "hash", "left_semi").groupBy("id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("windows"))
+    passages = scratch.save("passages", rows.join(open_windows, ["id", "tag"]).select("id", "tag", "text", "windows").mapInArrow(
         _passages, "passage binary, id long, tag int, start int, end int"))
     place = F.struct("id", "tag", "start")
     first = scratch.save("first", passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     later = passages.join(first, "passage").filter(F.col("first") < place)
+    # In the text of the first copy, a later one that overlaps it is cut only behind it.
+    behind = F.when((F.col("first.id") == F.col("id")) & (F.col("first.tag") == F.col("tag")), F.col("first.start") + F.col("end") - F.col("start") + 1)
+    later = later.withColumn("start", F.greatest("start", behind))
     cuts = scratch.save("cuts", later.groupBy(F.col("id").alias("_id"), F.col("tag").alias("_tag")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     def shorten(batches):
         for batch in batches:
-            text = [_without(t, c) for t, c in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist())]
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(text, pa.string()))
+            removed = [_merged(c) for c in batch.column("removed").to_pylist()]
+            text = [_without(t, c) for t, c in zip(batch.column("text").to_pylist(), removed)]
+            for name, values, kind in (("text", text, pa.string()), ("removed", removed, batch.schema.field("removed").type)):
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, kind))
+            yield batch
 
     marked = keyed.join(cuts, ["_id", "_tag"], "left").select(*[F.col(f"`{c}`") for c in docs.columns], "removed")
     return marked.mapInArrow(shorten, T.StructType(list(marked.schema)))
