@@ -26,11 +26,10 @@ def test_windows_hold_everything_once():
 
 def test_packed_ids_round_trip(spark):
     r = random.Random(4)
-    odd = ["", None, " ", "  a  b ", "a\n b\n\n c \n", "x  y  z　 w", "it's  1234 <|endoftext|> ok!!", " été naïve", "日本 語\U0001f600 \U0001f600", "end ", "end \n", "\t x"]
+    odd = ["", None, " ", "  a  b ", "a\n b\n\n c \n", "x  y  z　 w", "it's  1234 <|endoftext|> ok!!", " été naïve", "日本 語\U0001f600 \U0001f600", "end ", "end \n", "\t x", "<|endoftext|>", "a<|endoftext|><|endoftext|> b"]
     texts = odd + [" ".join(r.choice(["the", "Foo,", "bär", "12", "\n", "..."]) for _ in range(r.randint(1, 3000))) for _ in range(80)]
     rows = [(i if i % 9 else None, t) for i, t in enumerate(texts)] + [(1, "again"), (1, "again")]
     plain = Tokenizer.from_str(read_tokenizer())
-    plain.encode_special_tokens = True
     want = sorted((-1 if i is None else i, plain.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in rows)
     found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), read_tokenizer()).collect()
     windows = {}

@@ -18,6 +18,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ class WordCacheEncoder:
     """Token ids of many texts, running the tokenizer once for each distinct word.
 
     The vocabulary's split rule always cuts before a space that stands before a
-    visible character, so such pieces can be encoded on their own.
+    visible character, so such pieces can be encoded on their own. Texts that hold one of
+    the tokens added to the vocabulary, such as an end mark, are encoded whole.
     """
 
     MOST_WORDS = 1_500_000
@@ -42,7 +44,7 @@ class WordCacheEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             size[i] = len(token)
@@ -76,6 +78,20 @@ class WordCacheEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text."""
+        texts = texts.fill_null("")
+        marked = np.zeros(len(texts), bool)
+        for token in self.added:
+            marked |= pa.compute.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_words(texts)
+        ids, bounds = self._encode_words(pa.compute.if_else(pa.array(marked), "", texts))
+        whole = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts.filter(pa.array(marked)).to_pylist(), add_special_tokens=False)]
+        count = np.zeros(len(texts), np.int64)
+        count[marked] = [len(x) for x in whole]
+        ids = np.insert(ids, np.repeat(bounds[:-1], count), np.concatenate(whole))
+        return ids, bounds + np.append(0, np.cumsum(count))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined_bytes(texts)
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
