@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import string
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,20 @@ def range_bounds(keys: DataFrame, key: str, parts: int) -> list[int]:
 def range_index(key: Column, bounds: list[int]) -> Column:
     """Number of the range that holds ``key``, from 0."""
     return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= key)) if bounds else F.lit(0)
+
+
+def totals(rows: DataFrame, measure, kind: str) -> dict[int, float]:
+    """Sums over all rows of the arrays that ``measure`` makes of each batch, by flat position.
+
+    A task adds up its own batches, Spark adds up the tasks, and as many numbers as one
+    array holds reach the driver.
+    """
+    def add_up(batches):
+        total = None
+        for batch in batches:
+            part = measure(batch).ravel()
+            total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "total"])
+
+    return dict(rows.mapInArrow(add_up, f"cell long, total {kind}").groupBy("cell").agg(F.sum("total")).toArrow().to_pandas().itertuples(index=False))

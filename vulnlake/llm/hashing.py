@@ -98,9 +98,9 @@ def first_in_row(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return first
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word; words end at white space and at the end of a row."""
-    inside = np.concatenate([[False], ~GAP[data], [False]])
+def word_spans(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word; words end at a byte of ``gap`` (white space) and at the end of a row."""
+    inside = np.concatenate([[False], ~gap[data], [False]])
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
