@@ -111,7 +111,7 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 40, rounds: int = 5, dim
                 np.add.at(total, chosen, np.hstack([ints, np.ones((len(ints), 1), np.int64)]))
             return total
         sums = totals(points, gather, "long")
-        sums = np.array([sums[i] for i in range(centres.size + len(centres))], np.int64).reshape(len(centres), dims + 1)
+        sums = np.array([sums.get(i, 0) for i in range(centres.size + len(centres))], np.int64).reshape(len(centres), dims + 1)
         filled = sums[:, -1] > 0
         centres = centres.copy()
         centres[filled] = sums[filled, :-1] // sums[filled, -1:]

@@ -54,7 +54,7 @@ def range_index(key: Column, bounds: list[int]) -> Column:
 
 
 def totals(rows: DataFrame, measure, kind: str) -> dict[int, float]:
-    """Sums over all rows of the arrays that ``measure`` makes of each batch, by flat position.
+    """Sums over all rows of the arrays that ``measure`` makes of each batch, by flat position; zeros may be left out.
 
     A task adds up its own batches, Spark adds up the tasks, and as many numbers as one
     array holds reach the driver.
@@ -65,6 +65,7 @@ def totals(rows: DataFrame, measure, kind: str) -> dict[int, float]:
             part = measure(batch).ravel()
             total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["cell", "total"])
+            cell = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], names=["cell", "total"])
 
     return dict(rows.mapInArrow(add_up, f"cell long, total {kind}").groupBy("cell").agg(F.sum("total")).toArrow().to_pandas().itertuples(index=False))

@@ -126,3 +126,18 @@ def shingles(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     hashes, row = mix(total), row[at]
     first = first_in_row(row, hashes)
     return row[first], hashes[first]
+
+
+class Known:
+    """Numbers of frequent features by hash. A feature whose slot another one took counts as unknown."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray, slot_bits: int):
+        self.shift = np.uint64(64 - slot_bits)
+        self.keys, self.values = np.zeros(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, values.dtype)
+        slot = hashes >> self.shift
+        self.keys[slot], self.values[slot] = hashes, values
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each hash is known, and its number if it is."""
+        slot = hashes >> self.shift
+        return self.keys[slot] == hashes, self.values[slot]

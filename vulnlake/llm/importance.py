@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm.columns import scan, totals
-from vulnlake.llm.hashing import LOWER, SEED, SpanHashes, joined_bytes, mix, small_batches, word_spans
+from vulnlake.llm.hashing import LOWER, SEED, Known, SpanHashes, joined_bytes, mix, small_batches, word_spans
 from vulnlake.operators.ordering import number_rows
 from vulnlake.session import Scratch
 
 BUCKETS = 10_000
-FREQUENT, SLOT_BITS, LONG_FEATURE = 1 << 16, 18, 64
+FREQUENT, LONG_FEATURE = 1 << 16, 64
 
 #: Bytes between words: all of ASCII except digits and letters.
 BETWEEN = np.ones(256, bool)
@@ -54,19 +54,6 @@ def continued_crc(crc: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.
     return ~crc
 
 
-class Known:
-    """Values of frequent features by hash. A feature whose slot another one took counts as unknown."""
-
-    def __init__(self, hashes: np.ndarray, values: np.ndarray):
-        self.keys, self.values = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.uint32)
-        slot = hashes >> np.uint64(64 - SLOT_BITS)
-        self.keys[slot], self.values[slot] = hashes, values
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slot = hashes >> np.uint64(64 - SLOT_BITS)
-        return self.keys[slot] == hashes, self.values[slot]
-
-
 class Features:
     """Words and pairs of neighbouring words of a batch of texts."""
 
@@ -118,7 +105,7 @@ def frequent_features(docs: DataFrame) -> tuple[Known, Known]:
         features = [f.as_py() for f in top.column("feature")]
         found = Features(pa.array([f.decode() for f in features], pa.string()))
         crc = np.array([zlib.crc32(f) for f in features], np.uint32)
-        tables.append(Known(found.words, crc) if size == 1 else Known(found.pairs, crc % np.uint32(BUCKETS)))
+        tables.append(Known(found.words, crc, 18) if size == 1 else Known(found.pairs, crc % np.uint32(BUCKETS), 18))
     return tuple(tables)
 
 

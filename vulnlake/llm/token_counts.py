@@ -23,12 +23,16 @@ from vulnlake.llm.packing import read_tokenizer
 LONG_WORD = 64
 
 
-def byte_pieces(definition: str) -> list[bytes]:
-    """The pieces of a byte-level tokenizer definition as bytes, and all single bytes."""
+def byte_pieces(definition: str, earliest: int | None = None) -> list[bytes]:
+    """The pieces of a byte-level tokenizer definition as bytes, and all single bytes.
+
+    ``earliest`` keeps only the pieces with smaller ids, a coarser vocabulary of the same tokenizer.
+    """
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    pieces = (p for p in json.loads(definition)["model"]["vocab"] if all(c in byte_of for c in p))
+    vocabulary = json.loads(definition)["model"]["vocab"].items()
+    pieces = (p for p, i in vocabulary if (earliest is None or i < earliest) and all(c in byte_of for c in p))
     return sorted({bytes(byte_of[c] for c in p) for p in pieces} | {bytes([b]) for b in range(256)})
 
 
