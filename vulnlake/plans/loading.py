@@ -3,7 +3,8 @@ merge and the catalogue derived from it."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,17 +94,23 @@ def merge_cve_feed(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 
 def initial_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The CVE table after loading the first fetch day (first valid item per id wins)."""
+    """The CVE table after loading the first fetch day (first valid item per id wins).
+
+    With a warehouse it is published as the catalogue's first snapshot. A warehouse that
+    already holds a CVE table is left as it is.
+    """
     cat = Catalog(spark, data_dir)
     first = merge.initial_versions(cat.normalized)
     state = first.select(*CVE_COLUMNS)
     wh = warehouse_for(spark, warehouse)
-    if wh is None:
+    prior = wh.current() if wh else None
+    if wh is None or (prior and "cve" in wh.manifest(prior)):
         return state
-    first_day = merge.on_day(cat.normalized, merge.earliest_fetch_date(cat.normalized))
+    earliest = merge.earliest_fetch_date(cat.normalized)
+    first_day = merge.on_day(cat.normalized, earliest)
     tables = catalog_tables(state, first, cat.rule_rows)
     tables["quarantine"] = first_day.filter("status = 'quarantined'").select(*ITEM_KEY, "cve_id", "reason")
-    version = wh.publish(tables, based_on=wh.current())
+    version = wh.publish(tables, based_on=prior, fetch_date=earliest.first()[0])
     return wh.read("cve", version)
 
 
@@ -124,7 +131,7 @@ def catalog_tables(state: DataFrame, inserting: DataFrame, rule_rows: DataFrame)
     }
 
 
-def merge_by_day(cat: Catalog, wh) -> DataFrame:
+def merge_by_day(cat: Catalog, wh, until: Sequence[date] | None = None) -> DataFrame:
     """Apply all items that the warehouse has not seen, one snapshot per fetch day.
 
     What is new is decided item by item, so late rows of a day already published
@@ -132,17 +139,20 @@ def merge_by_day(cat: Catalog, wh) -> DataFrame:
     items publishes nothing. Each day is applied as a micro-batch of the streaming
     merge: only the touched buckets are recomputed, from their full history. The
     list of fetch days is small (one per daily run) and is collected.
+
+    ``until`` publishes one snapshot for each of the given days instead, with
+    everything fetched up to it, and leaves later items for another run.
     """
     job = FeedMergeStream(cat.spark, f"{wh.root}/merge-work", cat.rule_rows, policy=cat.policy,
                           warehouse_root=wh.root)
     scratch = Scratch(cat.spark, "arrivals")
-    arrivals = scratch.save("items", job.unseen(cat.items))
-    days = [r["day"] for r in arrivals.select(F.to_date("fetched_at").alias("day")).distinct().collect()]
-    for day in sorted(days, key=lambda d: (d is not None, d)):
-        fetched = F.col("fetched_at")
-        on_day = fetched.isNull() if day is None else (
-            (fetched >= F.lit(day).cast("timestamp_ntz")) & (fetched < F.lit(day + timedelta(days=1)).cast("timestamp_ntz")))
-        job.apply(arrivals.filter(on_day), job.next_batch())
+    day = F.to_date("fetched_at")
+    items = cat.items if until is None else cat.items.filter(day <= F.lit(max(until)))
+    arrivals = scratch.save("items", job.unseen(items))
+    group = day if until is None else F.coalesce(*[F.when(day <= F.lit(d), F.lit(d)) for d in sorted(until)])
+    days = [r["day"] for r in arrivals.select(group.alias("day")).distinct().collect()]
+    for d in sorted(days, key=lambda d: (d is not None, d)):
+        job.apply(arrivals.filter(group.eqNullSafe(F.lit(d).cast("date"))), job.next_batch())
     scratch.close()
     return job.state()
 

@@ -12,16 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.functions.keywords import CVE_ID_PATTERN, CWE_ID_PATTERN
 from vulnlake.operators import catalog as cat_ops
 from vulnlake.plans.context import Catalog
 from vulnlake.plans.subscriptions import Intake
 
+
+def _identifier(pattern: str) -> str:
+    """SQL for the first identifier in a keyword, '' when it has none."""
+    term = r"upper(regexp_replace(keyword, '(?U)^\\s+|\\s+$', ''))"
+    return f"regexp_extract({term}, '{pattern}', 0)".replace(r"\d", "[0-9]")
+
+
+def _contains(column: str) -> str:
+    """SQL for a case-insensitive match in which only % and _ of the keyword are wildcards."""
+    return (rf"coalesce(lower({column}) LIKE concat('%', replace(lower(keyword), '\u0001', '\u0001\u0001'), '%') "
+            r"ESCAPE '\u0001', false)")
+
+
 # Table functions: name, signature, result columns, body.
 TABLE_FUNCTIONS = [
     ("search_cves", "keyword STRING",
      "cve_id STRING, description STRING, cvss DOUBLE, last_modified_date TIMESTAMP_NTZ",
-     """SELECT cve_id, description, cvss, last_modified_date FROM cve
-        WHERE lower(description) LIKE concat('%', lower(keyword), '%')"""),
+     f"""SELECT cve_id, description, cvss, last_modified_date FROM cve
+        WHERE CASE WHEN {_identifier(CVE_ID_PATTERN)} <> '' THEN cve_id = {_identifier(CVE_ID_PATTERN)}
+                   WHEN keyword = '.' THEN true ELSE {_contains('description')} END"""),
+    ("search_cwes", "keyword STRING", "cwe_id STRING, name STRING",
+     f"""SELECT cwe_id, name FROM cwe
+        WHERE CASE WHEN {_identifier(CWE_ID_PATTERN)} <> '' THEN cwe_id = {_identifier(CWE_ID_PATTERN)}
+                   ELSE {_contains('name')} OR {_contains('description')} END"""),
+    ("search_vendors", "keyword STRING", "name STRING", f"SELECT name FROM vendor WHERE {_contains('name')}"),
+    ("lookup_cve", "id STRING", "cve_id STRING, description STRING, cvss DOUBLE",
+     "SELECT cve_id, description, cvss FROM cve WHERE cve_id = id"),
+    ("top_cves", "as_of TIMESTAMP_NTZ", "rank INT, cve_id STRING, cvss DOUBLE, published_date TIMESTAMP_NTZ",
+     """SELECT rn, cve_id, cvss, published_date FROM (
+          SELECT *, row_number() OVER (ORDER BY cvss DESC, published_date DESC, cve_id DESC) AS rn FROM cve
+          WHERE published_date BETWEEN CAST(date_sub(CAST(as_of AS DATE), 7) AS TIMESTAMP_NTZ) AND as_of)
+        WHERE rn <= 10"""),
     ("cves_by_vendor", "vendor_name STRING", "cve_id STRING",
      "SELECT DISTINCT id_cve AS cve_id FROM cve_product WHERE vendor = vendor_name"),
     ("cves_by_product", "vendor_name STRING, product_name STRING", "cve_id STRING",

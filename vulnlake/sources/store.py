@@ -8,6 +8,10 @@ Layout under a root folder::
 A table may be stored by bucket (a frame with a ``bucket`` column). A later
 version then rewrites only some buckets and lists the files of the others again.
 
+A version may stand for a fetch date: it then holds the catalogue after the fetches up
+to that day. The current version is the last one published for the latest date, so
+publishing an older day never replaces newer data.
+
 A version becomes visible only when its log row is appended, after all its
 tables are complete, so readers never see a half-written snapshot and no
 path being read is ever overwritten. One writer per root is assumed.
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 WAREHOUSE_CONF = "vulnlake.warehouse"
 # Tables written partitioned, and by which column.
 PARTITIONING = {"cve": "published_year"}
-LOG_SCHEMA = "version string, table string, paths array<string>, published_at timestamp_ntz"
+LOG_SCHEMA = "version string, table string, paths array<string>, published_at timestamp_ntz, fetch_date date"
 
 
 def new_version() -> str:
@@ -80,21 +84,26 @@ class Warehouse:
         return [f"{path}/bucket={b}" for b in buckets_under(self.spark, path)]
 
     def publish(self, tables: dict[str, DataFrame], version: str | None = None,
-                based_on: str | None = None, kept: dict[str, list[str]] | None = None) -> str:
+                based_on: str | None = None, kept: dict[str, list[str]] | None = None,
+                fetch_date: dt.date | None = None) -> str:
         """Write every table of a new version, then publish it in one step.
 
+        It stands for ``fetch_date``, else for the date of ``based_on``.
+
         Tables not given are carried over from ``based_on`` by reference; ``kept``
         names folders of earlier versions that still belong to a given table.
         """
         version = version or new_version()
         manifest = self.manifest(based_on) if based_on else {}
+        fetch_date = fetch_date or (self.dates().get(based_on) if based_on else None)
         for name, df in tables.items():
             manifest[name] = self.write_table(version, name, df) + (kept or {}).get(name, [])
             if not manifest[name]:
                 empty = f"{self.table_path(version, name)}-empty"
                 df.drop("bucket").limit(0).write.mode("overwrite").parquet(empty)
                 manifest[name] = [empty]
-        rows = [(version, n, p, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for n, p in manifest.items()]
+        rows = [(version, n, p, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), fetch_date)
+                for n, p in manifest.items()]
         (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .coalesce(1).write.mode("append").json(self._log()))
         return version
@@ -102,19 +111,29 @@ class Warehouse:
     def _published(self) -> DataFrame:
         return self.spark.read.schema(LOG_SCHEMA).json(self._log())
 
-    def versions(self) -> list[str]:
-        """Published versions, oldest first (by publication time); none before the first publish."""
+    def dates(self) -> dict[str, dt.date | None]:
+        """Published versions with the fetch date each stands for, the current one last."""
         try:
-            rows = (self._published().groupBy("version").agg(F.min("published_at").alias("at"))
-                    .orderBy("at", "version").collect())
+            rows = (self._published().groupBy("version")
+                    .agg(F.max("fetch_date").alias("fetch_date"), F.min("published_at").alias("at"))
+                    .orderBy(F.asc_nulls_first("fetch_date"), "at", "version").collect())
         except AnalysisException:
-            return []
-        return [r["version"] for r in rows]
+            return {}
+        return {r["version"]: r["fetch_date"] for r in rows}
+
+    def versions(self) -> list[str]:
+        """Published versions, the current one last; none before the first publish."""
+        return list(self.dates())
 
     def current(self) -> str | None:
         v = self.versions()
         return v[-1] if v else None
 
+    def as_fetched(self, day: dt.date) -> str | None:
+        """The catalogue as published after the fetches up to ``day``; None if none is that old."""
+        known = [v for v, fetched in self.dates().items() if fetched and fetched <= day]
+        return known[-1] if known else None
+
     def has_version(self, version: str) -> bool:
         return version in self.versions()
 
