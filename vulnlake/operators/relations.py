@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnlake.functions.display import summary
 from vulnlake.operators.sizing import hinted
 
 
@@ -87,3 +88,38 @@ def cve_details(state: DataFrame, cwes: DataFrame, capecs: DataFrame, links: Dat
                     F.coalesce("capecs", empty_s).alias("capecs"),
                     F.coalesce("products", empty_p).alias("products"),
                     F.coalesce("os_names", empty_s).alias("os_names")))
+
+
+def vendor_pages(state: DataFrame, links: DataFrame, order: list[Column], recent: int = 10) -> DataFrame:
+    """Per vendor: its number of CVEs, its products with theirs, and its ``recent`` first CVEs in ``order``.
+
+    The recent CVEs are ranked on narrow rows, and Spark cuts each partition to the first few
+    of every vendor before the shuffle, so a vendor with very many CVEs fills no task.
+    Descriptions are attached to what is left.
+    """
+    sets = cves_by_vendor(links)
+    totals = sets.groupBy("vendor").agg(F.count(F.lit(1)).alias("n_cves"))
+    per_product = cves_by_product(links).groupBy("vendor", "product").agg(F.count(F.lit(1)).alias("n_cves"))
+    products = per_product.groupBy("vendor").agg(F.array_sort(F.collect_list(F.struct("product", "n_cves"))).alias("products"))
+    dated = sets.join(state.select("cve_id", "last_modified_date", "published_date"), "cve_id")
+    place = F.row_number().over(Window.partitionBy("vendor").orderBy(*order))
+    first = dated.withColumn("_place", place).filter(F.col("_place") <= recent).select("vendor", "cve_id", "_place")
+    shown = F.struct("_place", "cve_id", summary(F.col("description")).alias("summary"), "cvss", "published_date", "last_modified_date")
+    listed = first.join(state, "cve_id").groupBy("vendor").agg(F.array_sort(F.collect_list(shown)).alias("_rows"))
+    return totals.join(products, "vendor").join(listed, "vendor", "left").select(
+        "vendor", "n_cves", "products",
+        F.transform(F.coalesce("_rows", F.array()), lambda r: r.dropFields("_place")).alias("recent_cves"))
+
+
+def attack_patterns_by_vendor(state: DataFrame, links: DataFrame, cwes: DataFrame, capecs: DataFrame) -> DataFrame:
+    """Per vendor and attack pattern: the CVEs that lead from one to the other, and their highest score.
+
+    ``cwes`` and ``capecs`` are the results of :func:`cwes_for_cves` and :func:`capecs_for_cwes`.
+    Each CVE is reduced to its distinct patterns before it meets its vendors, so a path through
+    several products or weaknesses is never written out and a plain count is exact.
+    """
+    patterns = (cwes.select("cve_id", "cwe_id").distinct().join(capecs.distinct(), "cwe_id")
+                .select("cve_id", "capec_id", "name").distinct()
+                .join(state.select("cve_id", F.coalesce("cvss", F.lit(0.0)).alias("cvss")), "cve_id"))
+    return (cves_by_vendor(links).join(patterns, "cve_id").groupBy("vendor", "capec_id", "name")
+            .agg(F.count(F.lit(1)).alias("n_cves"), F.max("cvss").alias("max_cvss")))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.display import NOT_SET, one_decimal
+from vulnlake.operators.merge import MERGE_ORDER
 from vulnlake.operators.sizing import hinted
 
 # Form rules.
@@ -250,12 +251,16 @@ def dedupe_alerts(matches: DataFrame, keys: list[str] | None = None) -> DataFram
             .select(*group, "_w.vendor", "_w.product", "_w.description", "_w.cvss", "_w.last_modified_date"))
 
 
-def user_digests(alerts: DataFrame) -> DataFrame:
-    """One digest per user with alerts, sorted by cve_id, each with its page link."""
-    item = F.struct("cve_id", "vendor", "product", "description", "cvss",
+def digest_item() -> Column:
+    """An alert as a digest lists it, with its page link."""
+    return F.struct("cve_id", "vendor", "product", "description", "cvss",
                     F.concat(F.lit("/cve/"), F.col("cve_id")).alias("link"))
+
+
+def user_digests(alerts: DataFrame) -> DataFrame:
+    """One digest per user with alerts, sorted by cve_id."""
     return (alerts.groupBy("email")
-            .agg(F.count(F.lit(1)).alias("n_alerts"), F.array_sort(F.collect_list(item)).alias("alerts")))
+            .agg(F.count(F.lit(1)).alias("n_alerts"), F.array_sort(F.collect_list(digest_item())).alias("alerts")))
 
 
 def alerting_changes(versions: DataFrame) -> DataFrame:
@@ -265,10 +270,57 @@ def alerting_changes(versions: DataFrame) -> DataFrame:
                            & (lmd > fetched - F.expr("INTERVAL 1 DAY")) & (lmd <= fetched))
 
 
+def alerts_by_change(changes: DataFrame, live: DataFrame, links: DataFrame) -> DataFrame:
+    """One alert per user and change, labelled as in :func:`dedupe_alerts` among the subscriptions
+    that match the change by its own description and score.
+
+    ``_change`` orders the changes of a CVE as the merge applies them.
+    """
+    keyed = changes.withColumn("_change", F.struct(*MERGE_ORDER))
+    return dedupe_alerts(match_changes(live, keyed, links, extra_keys=["_change"]), keys=["_change"])
+
+
 def change_alerts(changes: DataFrame, live: DataFrame, links: DataFrame) -> DataFrame:
-    """One alert per (email, cve_id, last_modified_date) of the changes, labelled as in
-    :func:`dedupe_alerts` among that change's matching subscriptions."""
-    keyed = changes.withColumn("_lmd", F.col("last_modified_date"))
-    matched = match_changes(live, keyed, links, extra_keys=["_lmd"])
-    alerts = dedupe_alerts(matched, keys=["_lmd"])
-    return alerts.drop("_lmd").select("email", "cve_id", "last_modified_date", "vendor", "product", "cvss")
+    """One alert per (email, cve_id, last_modified_date); of changes that share these, the first counts."""
+    payload = F.struct("vendor", "product", "cvss")
+    return (alerts_by_change(changes, live, links).groupBy("email", "cve_id", "last_modified_date")
+            .agg(F.min_by(payload, "_change").alias("_a"))
+            .select("email", "cve_id", "last_modified_date", "_a.vendor", "_a.product", "_a.cvss"))
+
+
+def missed_changes(versions: DataFrame, first_fetch: DataFrame) -> DataFrame:
+    """Inserts and updates that came too late to alert: fetched a day or more after their modification.
+
+    ``first_fetch`` holds the date of the first fetch as ``_day``; that load is no change.
+    """
+    late = F.col("last_modified_date") <= F.col("fetched_at") - F.expr("INTERVAL 1 DAY")
+    applied = versions.filter(F.col("action").isin("insert", "update") & late)
+    return applied.join(F.broadcast(first_fetch), F.col("fetch_date") > F.col("_day")).drop("_day")
+
+
+def missed_alerts(missed: DataFrame, alerts: DataFrame, live: DataFrame, links: DataFrame) -> DataFrame:
+    """Per user and CVE, the last missed change that no alert for the same or a later modification made up for.
+
+    Alerts are reduced to the latest modification per user and CVE first, so one equi-join decides.
+    """
+    told = alerts.groupBy("email", "cve_id").agg(F.max("last_modified_date").alias("_told"))
+    open_changes = (alerts_by_change(missed, live, links).join(told, ["email", "cve_id"], "left")
+                    .filter(F.col("_told").isNull() | (F.col("_told") < F.col("last_modified_date"))))
+    payload = F.struct("vendor", "product", "cvss", "last_modified_date", F.col("_change.fetched_at").alias("fetched_at"))
+    return (open_changes.groupBy("email", "cve_id").agg(F.max_by(payload, "_change").alias("_a"))
+            .select("email", "cve_id", "_a.*"))
+
+
+def new_alerts(alerts: DataFrame, sent: DataFrame) -> DataFrame:
+    """Digests of the ``alerts`` that the digests ``sent`` before do not hold with the same text and score.
+
+    One row per user with a new alert: n_new, n_repeated and the new alerts as in :func:`user_digests`.
+    """
+    old = sent.select("email", F.explode("alerts").alias("_s")).select(
+        "email", F.col("_s.cve_id").alias("cve_id"), F.struct("_s.description", "_s.cvss").alias("_sent"))
+    repeated = F.coalesce(F.struct("description", "cvss").eqNullSafe(F.col("_sent")), F.lit(False))
+    marked = alerts.join(old, ["email", "cve_id"], "left").withColumn("_new", ~repeated)
+    return (marked.groupBy("email")
+            .agg(F.count_if("_new").alias("n_new"), F.count_if(~F.col("_new")).alias("n_repeated"),
+                 F.array_sort(F.collect_list(F.when(F.col("_new"), digest_item()))).alias("alerts"))
+            .filter(F.col("n_new") > 0))

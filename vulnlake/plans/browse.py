@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import display
 from vulnlake.functions.keywords import classify
-from vulnlake.operators import rankings, relations, search
+from vulnlake.operators import name_search, rankings, relations, search
 from vulnlake.operators.ordering import number_rows_within
 from vulnlake.operators.paging import page
 from vulnlake.plans.context import Catalog, browsing_catalog
@@ -109,6 +109,27 @@ def cves_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.cves_by_os(cat.links, cat.tags, cat.rules_small)
 
 
+def vendor_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's page: its products with their CVE counts and its ten most recent CVEs."""
+    cat = browsing_catalog(spark, data_dir)
+    return relations.vendor_pages(cat.state, cat.links, search.cve_list_order())
+
+
+def vendor_attack_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attack patterns that each vendor's CVEs are open to through their weaknesses."""
+    cat = browsing_catalog(spark, data_dir)
+    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe, cat.catalogues_small)
+    capecs = relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small)
+    return relations.attack_patterns_by_vendor(cat.state, cat.links, cwes, capecs)
+
+
+def suggest_missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose vendor and product name both stand in the description of a CVE without products."""
+    cat = browsing_catalog(spark, data_dir)
+    unlinked = cat.state.join(cat.links.select(F.col("id_cve").alias("cve_id")), "cve_id", "left_anti")
+    return name_search.suggest_products(unlinked, cat.products)
+
+
 def products_for_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's products."""
     return relations.products_for_vendors(browsing_catalog(spark, data_dir).links)

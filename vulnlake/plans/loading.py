@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.operators import catalog, merge, normalize, reports
+from vulnlake.operators.changes import link_changes
 from vulnlake.operators.configurations import flatten_configurations as walk_configurations
 from vulnlake.operators.ordering import dense_rank_rows
 from vulnlake.operators.sizing import is_small
 from vulnlake.plans.context import Catalog
 from vulnlake.schemas import CVE_COLUMNS, CVSS_DETAIL_COLUMNS, ITEM_KEY
-from vulnlake.session import Scratch
+from vulnlake.session import Scratch, materialize
 from vulnlake.sources.store import warehouse_for
-from vulnlake.streaming.feed_merge import FeedMergeStream
+from vulnlake.streaming.feed_merge import FeedMergeStream, bucket_of
 
 
 def parse_feed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,3 +218,46 @@ def cve_history(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("cve_id").orderBy(*merge.merge_order())
     return applied.select("cve_id", F.row_number().over(w).alias("version_no"), "action", "feed", "fetched_at",
                           "item_pos", "last_modified_date", "cvss", "description")
+
+
+def refresh_cve_links(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Weakness and product links of each CVE's current version against those it was inserted with.
+
+    One row per distinct link, kept, added or removed. With a warehouse, its items are merged
+    first and its link tables then hold the links of the current versions, with added vendors,
+    products and operating-system tags; if they do already, nothing is published. A later merge
+    brings back the first links of the CVEs it touches, so run this after each merge.
+    """
+    cat = Catalog(spark, data_dir)
+    updated = cat._core.filter(F.col("is_final") & (F.col("action") != merge.INSERT))
+    ids = updated.select(F.col("cve_id").alias("id_cve"))
+
+    def current(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return stored.join(ids, "id_cve", "left_anti").unionByName(fresh)
+
+    weaknesses = current(cat.cve_cwe, catalog.extract_cve_cwe(updated))
+    products = materialize(current(cat.links, catalog.product_links(updated)), "current-links")
+
+    def listed(cwes: DataFrame, links: DataFrame) -> DataFrame:
+        named = cwes.filter(F.col("id_cwe").isNotNull()).select(
+            F.col("id_cve").alias("cve_id"), F.lit("weakness").alias("kind"), F.lit(None).cast("string").alias("vendor"), F.col("id_cwe").alias("name"))
+        return named.unionByName(links.select(F.col("id_cve").alias("cve_id"), F.lit("product").alias("kind"), "vendor", F.col("product").alias("name")))
+
+    wh = warehouse_for(spark, warehouse)
+    if wh is not None:
+        merge_by_day(cat, wh)
+        publish_links(cat, wh, {"cve_cwe": weaknesses, "cve_product": products})
+    return link_changes(listed(cat.cve_cwe, cat.links), listed(weaknesses, products))
+
+
+def publish_links(cat: Catalog, wh, tables: dict[str, DataFrame]) -> None:
+    """Replace the stored link tables, unless they hold the same rows already."""
+    version = wh.current()
+    stored = {name: wh.read(name, version).select(*rows.columns) for name, rows in tables.items()}
+    if all(rows.exceptAll(stored[n]).isEmpty() and stored[n].exceptAll(rows).isEmpty() for n, rows in tables.items()):
+        return
+    job = FeedMergeStream(cat.spark, f"{wh.root}/merge-work", cat.rule_rows, policy=cat.policy, warehouse_root=wh.root)
+    scratch = Scratch(cat.spark, "links")
+    fresh = {name: rows.withColumn("bucket", bucket_of(F.col("id_cve"), job.buckets)) for name, rows in tables.items()}
+    wh.publish(fresh | job.names(tables["cve_product"], wh.manifest(version), scratch), based_on=version)
+    scratch.close()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.operators import catalog, merge
 from vulnlake.operators import subscriptions as subs
 from vulnlake.plans.browse import AS_OF
 from vulnlake.plans.context import Catalog
+from vulnlake.session import fresh_dir, materialize
 from vulnlake.sources.store import warehouse_for
 
 
@@ -126,7 +129,57 @@ def user_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
 
 def write_outbox(spark: SparkSession, digests: DataFrame, outbox: str, as_of: dt.datetime) -> DataFrame:
     """Write the digests of one as_of, replacing only an earlier outbox of the same as_of."""
-    stamp = as_of.strftime("%Y%m%dT%H%M%S")
-    path = f"{outbox}/as_of={stamp}"
-    digests.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    digests.write.mode("overwrite").parquet(outbox_path(outbox, as_of))
+    return read_outbox(spark, outbox, as_of)
+
+
+def outbox_path(outbox: str, as_of: dt.datetime) -> str:
+    return f"{outbox}/as_of={as_of.strftime('%Y%m%dT%H%M%S')}"
+
+
+def read_outbox(spark: SparkSession, outbox: str, as_of: dt.datetime) -> DataFrame:
+    return spark.read.parquet(outbox_path(outbox, as_of))
+
+
+class CatalogUntil(Catalog):
+    """The tables as they stood at a moment: items fetched, requests sent and clicks made by then."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, moment: dt.datetime):
+        super().__init__(spark, data_dir)
+        self.moment = moment
+
+    def table(self, name: str) -> DataFrame:
+        clock = {"nvd_items": "fetched_at", "sub_requests": "submitted_at", "sub_events": "occurred_at"}.get(name)
+        rows = super().table(name)
+        return rows.filter(F.col(clock) <= F.lit(self.moment).cast("timestamp_ntz")) if clock else rows
+
+
+def digest_outbox_diff(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The alerts of as_of's digests that the previous day's outbox does not hold, per user.
+
+    The previous day's outbox is read where it was written. If it is missing, it is made from what
+    was known then. Full digests go to ``outbox``, the new alerts to ``new-alerts``; both replace
+    an earlier run of the same as_of.
+    """
+    wh = warehouse_for(spark, warehouse)
+    root, before = wh.root if wh else fresh_dir(spark, "digests"), as_of - dt.timedelta(days=1)
+    try:
+        sent = read_outbox(spark, f"{root}/outbox", before)
+    except AnalysisException:
+        known = CatalogUntil(spark, data_dir, before)
+        sent = write_outbox(spark, subs.user_digests(subs.dedupe_alerts(matches(known, before))), f"{root}/outbox", before)
+    alerts = materialize(subs.dedupe_alerts(matches(Catalog(spark, data_dir), as_of)), "alerts")
+    write_outbox(spark, subs.user_digests(alerts), f"{root}/outbox", as_of)
+    return write_outbox(spark, subs.new_alerts(alerts, sent), f"{root}/new-alerts", as_of)
+
+
+def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who were never told of a CVE change because it was fetched more than a day after it."""
+    cat = Catalog(spark, data_dir)
+    versions = materialize(cat.versions.filter(F.col("action") != merge.UNCHANGED), "changes")
+    links = materialize(catalog.product_links(merge.inserting_items(versions)), "links")
+    live = materialize(Intake(cat).live(), "live-subscriptions")
+    alerts = subs.change_alerts(subs.alerting_changes(versions), live, links)
+    first_fetch = cat.items.agg(F.min(F.to_date("fetched_at")).alias("_day"))
+    found = subs.missed_alerts(subs.missed_changes(versions, first_fetch), alerts, live, links)
+    return found.select("email", "cve_id", "vendor", "product", "cvss", "last_modified_date", "fetched_at")
