@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.lists import pack_list, unpack_list
-from vulnlake.operators import relations, search
+from vulnlake.operators import relations, search, weakness
 from vulnlake.operators.ordering import number_rows_within
 from vulnlake.operators.paging import page
 from vulnlake.plans.context import Catalog
+from vulnlake.session import materialize
+from vulnlake.sources import xml_catalogs
 from vulnlake.sources.store import warehouse_for
 
 
@@ -43,6 +45,29 @@ def load_weakness_catalogs(spark: SparkSession, data_dir: str, warehouse: str |
     return wh.read("cwe", version)
 
 
+def load_xml_catalogs(spark: SparkSession, weaknesses: str, patterns: str, warehouse: str | None = None) -> DataFrame:
+    """Both catalogues from their published XML documents, as one list of entries.
+
+    ``weaknesses`` and ``patterns`` are the paths of the documents. With a warehouse the CWE, CAPEC
+    and link tables are published together. Each attack pattern lists its known weaknesses in order.
+    """
+    cwe = materialize(weakness.read_cwe_catalog(xml_catalogs.read_weaknesses(spark, weaknesses)), "cwe")
+    rows = materialize(weakness.read_capec_catalog(xml_catalogs.read_attack_patterns(spark, patterns)), "capec")
+    wh = warehouse_for(spark, warehouse)
+    if wh is not None:
+        wh.publish({"cwe": cwe, "capec": weakness.capec_table(rows), "cwe_capec": weakness.extract_cwe_capec(rows, cwe)}, based_on=wh.current())
+    related = (rows.select("capec_id", F.posexplode("related_weaknesses").alias("pos", "id"))
+               .withColumn("cwe_id", F.concat(F.lit("CWE-"), "id")).join(cwe.select("cwe_id"), "cwe_id")
+               .groupBy("capec_id").agg(F.array_sort(F.collect_list(F.struct("pos", "cwe_id"))).alias("_known")))
+    texts = F.lit(None).cast("array<string>")
+    weakness_rows = cwe.select(F.lit("cwe").alias("kind"), F.col("cwe_id").alias("id"), "name", "description",
+                               texts.alias("prerequisites"), texts.alias("mitigations"), texts.alias("cwe_ids"))
+    pattern_rows = rows.join(related, "capec_id", "left").select(
+        F.lit("capec").alias("kind"), F.col("capec_id").alias("id"), "name", "description", "prerequisites", "mitigations",
+        F.coalesce(F.col("_known.cwe_id"), F.array().cast("array<string>")).alias("cwe_ids"))
+    return weakness_rows.unionByName(pattern_rows)
+
+
 def cwes_for_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CVE's weakness links with the weakness name and description."""
     cat = Catalog(spark, data_dir)
