@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm import decontaminate, near_copies, packing, quality, repeated_lines
-from vulnlake.llm.columns import scan
+from vulnlake.llm.columns import put_back, scan, set_aside
 from vulnlake.session import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects; without labels to learn from, all stay."""
     model = quality.learn_quality(docs, scan(spark, data_dir, "labels"))
-    return quality.score_quality(docs, model).filter("predicted = 1").select(docs.columns)
+    if not model.n_labels:
+        return docs
+    return put_back(quality.score_quality(set_aside(docs), model).filter("predicted = 1"), docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document and count characters anew."""
-    shorter = repeated_lines.drop_repeated_lines(docs)
+    shorter = put_back(repeated_lines.drop_repeated_lines(set_aside(docs)), docs.columns)
     return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -54,3 +54,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_short_texts_lose_no_link(spark):
+    """Texts of seven and eight words have 3 and 4 shingles, three of them in common."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)) for i in range(4000) for n in (7, 8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = group_near_copies(docs)
+    assert found.filter("component_id <> doc_id - doc_id % 2").count() == 0

@@ -17,6 +17,25 @@ def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not have yet, starting with ``name``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text and one struct ``row`` with all other columns, whose names then clash with nothing."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+
+
+def put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The opposite of :func:`set_aside`: ``columns`` in their order, with the text as it is now."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns])
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only, so that the result does not depend on a locale."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

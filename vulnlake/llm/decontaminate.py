@@ -66,9 +66,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFram
 
 def drop_leaked(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
     """Remove the documents that hold a benchmark item; all others keep their rows and columns."""
-    leaked = find_leaks(docs, items, percent).select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct()
-    keyed = docs.withColumn("_hash", F.hash(F.coalesce("text", F.lit(""))))
-    return keyed.join(leaked, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_tag") == F.col("_hash")), "left_anti").drop("_hash")
+    leaked = find_leaks(docs, items, percent).select("doc_id", "tag").distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["doc_id"]) & (F.hash(F.coalesce(docs["text"], F.lit(""))) == leaked["tag"])
+    return docs.join(leaked, same, "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

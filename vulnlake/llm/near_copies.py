@@ -4,7 +4,9 @@ Each permutation of a document's shingles gives two signature values, the minimu
 the maximum, so 192 hash functions fill a signature of 384. Both are unbiased for the
 set similarity. Signatures are cut into 64 bands of six values; documents that agree on
 a band are compared on their full sets. A pair at similarity 0.75 shares no band with
-a chance of about 4 in a million.
+a chance of about 4 in a million. The extremes of very small sets depend on each other, so
+texts of up to 32 shingles also meet on their smallest shingles: two sets that are similar
+enough always have one of these in common.
 
 Equal sets count once. A document is first compared with one other only, the one among
 its band neighbours that meets most texts, usually the least edited copy. What that
@@ -22,42 +24,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.columns import scan
+from vulnlake.llm.columns import free_name, scan
 from vulnlake.llm.graph import components
 from vulnlake.llm.hashing import SEED, mix, shingles, small_batches
 from vulnlake.session import Scratch
 
 BANDS, BAND_VALUES = 64, 6
 SMALL, BLOCK = 16, 256
+SHORT = 32
 
 
-def _sketch(batches):
-    """Set size, a hash of the whole set, and the band hashes of each text."""
+def _short_keys(row: np.ndarray, hashes: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the smallest shingles of short texts, as many as could all be missing in a similar set, and one more."""
+    short = size[row] <= SHORT
+    row, hashes = row[short], hashes[short]
+    order = np.lexsort((hashes, row))
+    row, hashes = row[order], hashes[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    chosen = place <= size[row] + (-percent * size[row]) // 100
+    return row[chosen], mix(hashes[chosen] ^ SEED)
+
+
+def _sketch(percent: int):
+    """Set size, a hash of the whole set, and the hashes on which each text meets others."""
     half = BANDS * BAND_VALUES // 2
     factors = np.random.Generator(np.random.PCG64(7)).integers(0, 2**31, half, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    for batch in small_batches(batches, "text"):
-        row, hashes = shingles(batch.column("text"))
-        size = np.bincount(row, minlength=len(batch))
-        full = np.flatnonzero(size)
-        whole, bands = np.zeros(len(batch), np.uint64), np.zeros((len(full), BANDS), np.uint64)
-        if len(full):
-            first = (np.cumsum(size) - size)[full]
-            whole[full] = mix(np.add.reduceat(mix(hashes ^ SEED), first) + size[full].astype(np.uint64))
-            short, signature = (hashes >> np.uint64(32)).astype(np.uint32), np.empty((2 * half, len(full)), np.uint32)
-            for i, factor in enumerate(factors):
-                moved = short * factor
-                moved ^= moved >> np.uint32(15)
-                signature[i], signature[half + i] = np.minimum.reduceat(moved, first), np.maximum.reduceat(moved, first)
-            for band in range(BANDS):
-                key = np.full(len(full), band, np.uint64)
-                for value in signature[band::BANDS]:
-                    key = mix(key * SEED + value)
-                bands[:, band] = key
-        ends = np.concatenate([[0], np.cumsum(np.where(size > 0, BANDS, 0))]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("tag"), pa.array(size), pa.array(whole.view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64)))],
-            names=["doc_id", "tag", "n_shingles", "content", "bands"])
+
+    def sketch(batches):
+        for batch in small_batches(batches, "text"):
+            row, hashes = shingles(batch.column("text"))
+            size = np.bincount(row, minlength=len(batch))
+            full = np.flatnonzero(size)
+            whole, bands = np.zeros(len(batch), np.uint64), np.zeros((len(full), BANDS), np.uint64)
+            if len(full):
+                first = (np.cumsum(size) - size)[full]
+                whole[full] = mix(np.add.reduceat(mix(hashes ^ SEED), first) + size[full].astype(np.uint64))
+                short, signature = (hashes >> np.uint64(32)).astype(np.uint32), np.empty((2 * half, len(full)), np.uint32)
+                for i, factor in enumerate(factors):
+                    moved = short * factor
+                    moved ^= moved >> np.uint32(15)
+                    signature[i], signature[half + i] = np.minimum.reduceat(moved, first), np.maximum.reduceat(moved, first)
+                for band in range(BANDS):
+                    key = np.full(len(full), band, np.uint64)
+                    for value in signature[band::BANDS]:
+                        key = mix(key * SEED + value)
+                    bands[:, band] = key
+            more_rows, more = _short_keys(row, hashes, size, percent)
+            owner, keys = np.concatenate([np.repeat(full, BANDS), more_rows]), np.concatenate([bands.ravel(), more])
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(batch)))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("tag"), pa.array(size), pa.array(whole.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[np.argsort(owner, kind="stable")].view(np.int64)))],
+                names=["doc_id", "tag", "n_shingles", "content", "bands"])
+    return sketch
 
 
 def _compare(percent: int):
@@ -149,9 +168,9 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     largest doc_id; rows with equal doc_id are judged by their own texts.
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
-    rows = docs.select("doc_id", F.hash(F.coalesce("text", F.lit(""))).alias("tag"), "text")
+    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("tag"), "text")
     sketches = scratch.save("sketches", rows.mapInArrow(
-        _sketch, "doc_id long, tag int, n_shingles long, content long, bands array<long>"))
+        _sketch(percent), "doc_id long, tag long, n_shingles long, content long, bands array<long>"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "tag")
     sets = scratch.save("sets", sketches.filter("n_shingles > 0").groupBy("content").agg(
         F.min(order).alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
@@ -159,9 +178,8 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = scratch.save("members", banded.join(shared, "band", "left_semi"))
 
-    wanted = sets.join(members.select("content").distinct(), "content", "left_semi").select("content", "row.doc_id", "row.tag")
-    texts = scratch.save("texts", rows.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(
-        wanted.withColumn("id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id"), ["id", "tag"]).select("content", "text").dropDuplicates(["content"]))
+    wanted = sets.join(members.select("content").distinct(), "content", "left_semi").select("content", F.struct("row.doc_id", "row.tag").alias("key"))
+    texts = scratch.save("texts", rows.select(F.struct("doc_id", "tag").alias("key"), "text").join(wanted, "key").select("content", "text").dropDuplicates(["content"]))
     labels = components(_links(members, texts, scratch, percent), scratch, "linked").withColumnRenamed("node", "content")
     labelled = sets.select("content", "row").join(labels, "content", "left").withColumn("label", F.coalesce("label", "content"))
     heads = labelled.groupBy("label").agg(F.min("row").alias("head"))
@@ -175,10 +193,11 @@ def group_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest doc_id, with all its columns."""
+    key = free_name(docs, "_key")
     groups = group_near_copies(docs, percent)
-    dropped = groups.filter(~F.struct("doc_id", "tag").eqNullSafe(F.col("copy_of"))).select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("tag").alias("_tag"))
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_tag": F.hash(F.coalesce("text", F.lit("")))})
-    return keyed.join(dropped, ["_id", "_tag"], "left_anti").dropDuplicates(["_id", "_tag"]).drop("_id", "_tag")
+    dropped = groups.filter(~F.struct("doc_id", "tag").eqNullSafe(F.col("copy_of"))).select(F.struct("doc_id", "tag").alias(key))
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("tag")))
+    return keyed.join(dropped, key, "left_anti").dropDuplicates([key]).drop(key)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

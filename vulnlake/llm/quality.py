@@ -81,6 +81,7 @@ class QualityModel:
     tables: np.ndarray
     pair_edges: list[np.ndarray]
     pairs: dict[tuple[int, int], np.ndarray]
+    n_labels: int
 
     def score(self, x: np.ndarray) -> np.ndarray:
         total = np.full(len(x), self.base)
@@ -95,7 +96,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.15, n_p
     """Learn the tables from features and 0/1 labels; without labels every score is one half."""
     base = float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     cuts = lambda n: [np.unique(np.quantile(x[:, i], np.linspace(0, 1, n + 1)[1:-1])) if len(x) else np.empty(0) for i in range(len(FEATURES))]
-    model = QualityModel(base, cuts(BINS), np.zeros((len(FEATURES), BINS)), cuts(PAIR_BINS), {})
+    model = QualityModel(base, cuts(BINS), np.zeros((len(FEATURES), BINS)), cuts(PAIR_BINS), {}, len(y))
     bins = [np.searchsorted(e, x[:, i], side="right") for i, e in enumerate(model.edges)]
     total = np.full(len(y), base)
 

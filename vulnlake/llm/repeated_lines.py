@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vulnlake.llm.columns import scan
+from vulnlake.llm.columns import free_name, scan
 from vulnlake.llm.hashing import SpanHashes, joined_bytes, small_batches
 from vulnlake.session import Scratch
 
@@ -102,8 +102,9 @@ def drop_repeated_lines(docs: DataFrame, least_bytes: int = 100, long_line: int
     """
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     docs = docs.drop("removed")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_tag": F.hash(F.coalesce("text", F.lit("")))})
-    rows = keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), "text")
+    own_id, own_tag = free_name(docs, "_id"), free_name(docs, "_tag")
+    keyed = docs.withColumns({own_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), own_tag: F.hash(F.coalesce("text", F.lit("")))})
+    rows = keyed.select(F.col(own_id).alias("id"), F.col(own_tag).alias("tag"), "text")
     windows = scratch.save("windows", rows.mapInArrow(_windows(least_bytes, long_line), WINDOW))
     # Both lists of repeats are written before the join, so that adaptive execution can split a very common key.
     shared = scratch.save("shared", windows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"))
@@ -116,7 +117,7 @@ def drop_repeated_lines(docs: DataFrame, least_bytes: int = 100, long_line: int
     # In the text of the first copy, a later one that overlaps it is cut only behind it.
     behind = F.when((F.col("first.id") == F.col("id")) & (F.col("first.tag") == F.col("tag")), F.col("first.start") + F.col("end") - F.col("start") + 1)
     later = later.withColumn("start", F.greatest("start", behind))
-    cuts = scratch.save("cuts", later.groupBy(F.col("id").alias("_id"), F.col("tag").alias("_tag")).agg(
+    cuts = scratch.save("cuts", later.groupBy(F.col("id").alias(own_id), F.col("tag").alias(own_tag)).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     def shorten(batches):
@@ -127,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, least_bytes: int = 100, long_line: int
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, kind))
             yield batch
 
-    marked = keyed.join(cuts, ["_id", "_tag"], "left").select(*[F.col(f"`{c}`") for c in docs.columns], "removed")
+    marked = keyed.join(cuts, [own_id, own_tag], "left").select(*[F.col(f"`{c}`") for c in docs.columns], "removed")
     return marked.mapInArrow(shorten, T.StructType(list(marked.schema)))
 
 
