@@ -1,6 +1,7 @@
 """Plan shape: equi-joins for matching, no Python in core jobs, pruned scans."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -58,3 +59,10 @@ def test_browsing_reads_the_published_snapshot(spark, scratch):
     for name in ("state", "links", "cve_cwe", "vendors", "products", "tags"):
         stored, derived = getattr(cat, name), getattr(fresh, name)
         assert sorted(map(str, stored.collect())) == sorted(map(str, derived.select(*stored.columns).collect())), name
+
+
+@pytest.mark.parametrize("job", [browse.cves_for_all_os, browse.cves_for_all_vendors])
+def test_chosen_names_select_links_before_any_shuffle(spark, sf001, job):
+    plan = physical(job(spark, sf001))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert shuffles and all("case_id" in keys for keys in shuffles if "id_cve" in keys or "cve_id" in keys)

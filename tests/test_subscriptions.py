@@ -198,3 +198,25 @@ def test_register_users_is_get_or_create(spark, folder):
     earlier = spark.createDataFrame([("ana@mail.example", D(2019, 1, 1))], "email string, created_at timestamp_ntz")
     kept = {r["email"]: r["created_at"] for r in subs.register_users(intake.valid(), existing=earlier).collect()}
     assert kept["ana@mail.example"] == D(2019, 1, 1) and len(kept) == 3
+
+
+def test_jobs_read_the_published_snapshot(spark, folder, tmp_path):
+    from vulnlake.plans import exports, loading
+
+    def results():
+        jobs = [plans.expand_subscription_requests, plans.unsubscribe, plans.list_subscriptions,
+                lambda s, d: plans.match_subscriptions(s, d, as_of=AS_OF), lambda s, d: plans.dedupe_user_alerts(s, d, as_of=AS_OF)]
+        frames = [job(spark, folder) for job in jobs]
+        reads_feeds = ["nvd_items" in f._jdf.queryExecution().executedPlan().toString() for f in frames]
+        return [sorted(map(str, f.collect())) for f in [*frames, exports.export_catalog_json(spark, folder)]], reads_feeds
+
+    merged, _ = results()
+    loading.merge_cve_feed(spark, folder, warehouse=str(tmp_path / "wh"))
+    spark.conf.set("vulnlake.warehouse", str(tmp_path / "wh"))
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("vulnlake.plans.context.Catalog.items", property(lambda _: pytest.fail("read the feeds")))
+            stored, reads_feeds = results()
+    finally:
+        spark.conf.unset("vulnlake.warehouse")
+    assert stored == merged and all(merged) and not any(reads_feeds)

@@ -29,9 +29,12 @@ def cves_by_os(links: DataFrame, tags: DataFrame, small: bool = True) -> DataFra
             .select("os_name", F.col("id_cve").alias("cve_id")).distinct())
 
 
-def cwes_for_cves(cve_cwe: DataFrame, cwe: DataFrame, small: bool = True) -> DataFrame:
-    """Each link whose CWE exists, repeats kept, with the CWE's name and description."""
-    return (cve_cwe.join(hinted(cwe, small), cve_cwe["id_cwe"] == cwe["cwe_id"])
+def cwes_for_cves(cve_cwe: DataFrame, cwe: DataFrame) -> DataFrame:
+    """Each link whose CWE exists, repeats kept, with the CWE's name and description.
+
+    Descriptions may be long, so Spark decides by their size whether to broadcast them.
+    """
+    return (cve_cwe.join(cwe, cve_cwe["id_cwe"] == cwe["cwe_id"])
             .select(F.col("id_cve").alias("cve_id"), "cwe_id", "name", "description"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.keywords import CVE_ID_PATTERN, CWE_ID_PATTERN, contains_like, keyword_id
-from vulnlake.operators.relations import cves_by_os, cves_by_vendor
+from vulnlake.operators.sizing import hinted
 
 DATE_MODES = ("from", "until", "between")
 CVSS_MODES = ("more_than", "less_than", "equal")
@@ -110,18 +110,22 @@ def choice_table(spark: SparkSession, cases: Sequence[tuple[int, Sequence[str],
     return spark.createDataFrame(rows, schema)
 
 
-def cves_for_all(sets: DataFrame, name_col: str, choices: DataFrame) -> DataFrame:
-    """Relational division over (name, cve_id) sets, many cases in one pass.
+def cves_for_all(links: DataFrame, choices: DataFrame, name_col: str, tags: DataFrame | None = None,
+                 small: bool = True) -> DataFrame:
+    """Relational division over the product links, many cases in one pass.
 
-    ``all``: CVEs in the set of every chosen name (an unknown name empties the
-    result); ``any``: CVEs in at least one chosen set. ``sets`` holds distinct
-    pairs (as built by ``cves_by_os`` / ``cves_by_vendor``) and the chosen
-    names are distinct per case, so a plain count equals the number of
-    chosen sets a CVE is in and aggregates in one partially combined step.
+    ``all``: CVEs linked to every chosen name (an unknown name empties the
+    result); ``any``: CVEs linked to at least one. ``name_col`` is a column of
+    the links or, with ``tags``, of the products' tags. The chosen names select
+    the links before anything is shuffled, so the other links cost a scan only.
+    ``small`` says whether the tags may be broadcast.
     """
-    hits = sets.join(F.broadcast(choices), name_col)
+    chosen, keys = F.broadcast(choices), [name_col]
+    if tags is not None:
+        chosen, keys = hinted(tags.select("vendor", "product", name_col).join(chosen, name_col), small), ["vendor", "product"]
+    hits = links.join(chosen, keys).withColumnRenamed("id_cve", "cve_id")
     counted = (hits.groupBy("case_id", "cve_id", "wanted", "match")
-               .agg(F.count(F.lit(1)).alias("_found")))
+               .agg(F.count_distinct(name_col).alias("_found")))
     keep = (F.col("match") == "any") | (F.col("_found") == F.col("wanted"))
     return counted.filter(keep).select("case_id", "cve_id")
 
@@ -219,8 +223,8 @@ def facet_filter_cases(state: DataFrame, links: DataFrame, tags: DataFrame,
                   if facets.get(facet) and facets.get("match", "all") in MATCH_MODES]
         if not chosen:
             continue
-        sets = cves_by_os(links, tags, small) if facet == "os" else cves_by_vendor(links)
-        passing = cves_for_all(sets, name_col, choice_table(state.sparkSession, chosen, name_col))
+        choices = choice_table(state.sparkSession, chosen, name_col)
+        passing = cves_for_all(links, choices, name_col, tags if facet == "os" else None, small)
         free = ~F.col("case_id").isin([case_id for case_id, _, _ in chosen])
         rows = (rows.join(passing.withColumn("_passes", F.lit(True)), ["case_id", "cve_id"], "left")
                 .filter(free | F.col("_passes")).drop("_passes"))

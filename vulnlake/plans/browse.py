@@ -118,7 +118,7 @@ def vendor_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_attack_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack patterns that each vendor's CVEs are open to through their weaknesses."""
     cat = browsing_catalog(spark, data_dir)
-    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe, cat.catalogues_small)
+    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe)
     capecs = relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small)
     return relations.attack_patterns_by_vendor(cat.state, cat.links, cwes, capecs)
 
@@ -162,14 +162,14 @@ def cves_for_all_os(spark: SparkSession, data_dir: str, cases=None) -> DataFrame
     """OS facet: CVEs in the set of every chosen OS (or of any, with match 'any')."""
     cat = browsing_catalog(spark, data_dir)
     choices = search.choice_table(spark, cases or OS_FACET_CASES, "os_name")
-    return search.cves_for_all(relations.cves_by_os(cat.links, cat.tags, cat.rules_small), "os_name", choices)
+    return search.cves_for_all(cat.links, choices, "os_name", cat.tags, cat.rules_small)
 
 
 def cves_for_all_vendors(spark: SparkSession, data_dir: str, cases=None) -> DataFrame:
     """Vendor facet: CVEs in the set of every chosen vendor (or of any, with match 'any')."""
     cat = browsing_catalog(spark, data_dir)
     choices = search.choice_table(spark, cases or VENDOR_FACET_CASES, "vendor")
-    return search.cves_for_all(relations.cves_by_vendor(cat.links), "vendor", choices)
+    return search.cves_for_all(cat.links, choices, "vendor")
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def cve_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def cve_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CVE: weaknesses, their attack patterns, affected products and OS names."""
     cat = browsing_catalog(spark, data_dir)
-    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe, cat.catalogues_small)
+    cwes = relations.cwes_for_cves(cat.cve_cwe, cat.cwe)
     capecs = relations.capecs_for_cwes(cat.cwe_capec, cat.capec, cat.catalogues_small)
     return relations.cve_details(cat.state, cwes, capecs, cat.links, cat.tags, cat.rules_small)
 

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from vulnlake.operators import catalog, merge
 from vulnlake.operators import subscriptions as subs
 from vulnlake.plans.browse import AS_OF
-from vulnlake.plans.context import Catalog
+from vulnlake.plans.context import Catalog, browsing_catalog
 from vulnlake.session import fresh_dir, materialize
 from vulnlake.sources.store import warehouse_for
 
 
 class Intake:
-    """The subscription pipeline of one input folder, built lazily."""
+    """The subscription pipeline of one input folder, built lazily.
+
+    Requests are expanded with the vendors, products and tags of ``cat``, which is the
+    published snapshot when there is one.
+    """
 
     def __init__(self, cat: Catalog):
         self.cat = cat
@@ -50,29 +54,29 @@ class Intake:
 
 def validate_subscription_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its first failing form rule (null when valid)."""
-    checked = Intake(Catalog(spark, data_dir)).checked()
+    checked = Intake(browsing_catalog(spark, data_dir)).checked()
     return checked.select("request_id", "valid", "reason")
 
 
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One user per exact trimmed address of valid requests, created at its first request."""
-    return Intake(Catalog(spark, data_dir)).users()
+    return Intake(browsing_catalog(spark, data_dir)).users()
 
 
 def expand_subscription_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid requests expanded into unconfirmed subscriptions."""
-    return Intake(Catalog(spark, data_dir)).expanded()
+    return Intake(browsing_catalog(spark, data_dir)).expanded()
 
 
 def confirm_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanded subscriptions with confirmation clicks applied."""
-    rows = Intake(Catalog(spark, data_dir)).confirmed()
+    rows = Intake(browsing_catalog(spark, data_dir)).confirmed()
     return rows.select("email", "vendor", "product", "request_id", "target_pos", "confirmed")
 
 
 def unsubscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions removed by their owners' unsubscribe clicks, flagging users left with none."""
-    removed = Intake(Catalog(spark, data_dir)).after_unsubscribe()[1]
+    removed = Intake(browsing_catalog(spark, data_dir)).after_unsubscribe()[1]
     return removed.select("email", "vendor", "product", "request_id", "target_pos", "user_deleted")
 
 
@@ -82,7 +86,7 @@ def subscription_intake(spark: SparkSession, data_dir: str, warehouse: str | Non
     With a warehouse the rejected requests, the users (minus those removed by
     their own unsubscribe) and the subscriptions are published together.
     """
-    intake = Intake(Catalog(spark, data_dir))
+    intake = Intake(browsing_catalog(spark, data_dir, warehouse=warehouse))
     result = intake.subscriptions()
     wh = warehouse_for(spark, warehouse)
     if wh is None:
@@ -99,7 +103,7 @@ def subscription_intake(spark: SparkSession, data_dir: str, warehouse: str | Non
 
 def list_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live subscriptions with vendor and product names and display labels."""
-    return subs.list_subscriptions(Intake(Catalog(spark, data_dir)).subscriptions())
+    return subs.list_subscriptions(Intake(browsing_catalog(spark, data_dir)).subscriptions())
 
 
 def matches(cat: Catalog, as_of: dt.datetime, **options) -> DataFrame:
@@ -108,19 +112,19 @@ def matches(cat: Catalog, as_of: dt.datetime, **options) -> DataFrame:
 
 def match_subscriptions(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """(subscription, CVE) pairs for CVEs changed in the day before as_of."""
-    m = matches(Catalog(spark, data_dir), as_of)
+    m = matches(browsing_catalog(spark, data_dir), as_of)
     return m.select("email", "request_id", "target_pos", "vendor", "product", "cve_id")
 
 
 def dedupe_user_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """One alert per user and CVE, labelled by the newest matching subscription."""
-    return subs.dedupe_alerts(matches(Catalog(spark, data_dir), as_of))
+    return subs.dedupe_alerts(matches(browsing_catalog(spark, data_dir), as_of))
 
 
 def user_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
                  warehouse: str | None = None) -> DataFrame:
     """One digest per user with alerts; with a warehouse, written to the outbox for as_of."""
-    digests = subs.user_digests(subs.dedupe_alerts(matches(Catalog(spark, data_dir), as_of)))
+    digests = subs.user_digests(subs.dedupe_alerts(matches(browsing_catalog(spark, data_dir, warehouse=warehouse), as_of)))
     wh = warehouse_for(spark, warehouse)
     if wh is None:
         return digests
@@ -168,7 +172,7 @@ def digest_outbox_diff(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     except AnalysisException:
         known = CatalogUntil(spark, data_dir, before)
         sent = write_outbox(spark, subs.user_digests(subs.dedupe_alerts(matches(known, before))), f"{root}/outbox", before)
-    alerts = materialize(subs.dedupe_alerts(matches(Catalog(spark, data_dir), as_of)), "alerts")
+    alerts = materialize(subs.dedupe_alerts(matches(browsing_catalog(spark, data_dir, warehouse=warehouse), as_of)), "alerts")
     write_outbox(spark, subs.user_digests(alerts), f"{root}/outbox", as_of)
     return write_outbox(spark, subs.new_alerts(alerts, sent), f"{root}/new-alerts", as_of)
 
