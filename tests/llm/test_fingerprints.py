@@ -1,14 +1,27 @@
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from vulnlake.llm.fingerprints import ANCHORS, find_alike, fingerprint_documents, likeness, spot_set, spot_sketch
+from vulnlake.llm.fingerprints import ANCHORS, find_alike, fingerprint_documents, likeness, spot_set
 
 R = random.Random(12)
 text = lambda n: " ".join(R.choice(ANCHORS) if R.random() < 0.4 else "".join(R.choice("klmnopé") for _ in range(6)) for _ in range(n))
 
 
+def spots(text):
+    """The signatures of a text as word tuples: an anchor and the next two content words within reach, or else all words."""
+    words = [w for w in re.split("[ \\t-\\r]+", text.lower()) if w]
+    chains = {(w, *[c for c in words[i + 1:i + 9] if c not in ANCHORS][:2]) for i, w in enumerate(words) if w in ANCHORS}
+    return chains or set(words)
+
+
+def jaccard(a, b):
+    a, b = spots(a), spots(b)
+    return len(a & b) / len(a | b) if a | b else 1
+
+
 def test_edited_texts_follow_descending_ids(spark):
     rows = [(i * 7 % 101, text(R.randint(0, 200))) for i in range(101)] + [(500, None), (501, ""), (502, "x"), (503, "日本\U0001f600語")]
     got = {r.doc_id: r for r in fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
@@ -18,14 +31,14 @@ def test_edited_texts_follow_descending_ids(spark):
         half = len(own) // 2
         edited = own[:len(own) - half] + following[:half]
         assert (got[doc_id].n_chars, got[doc_id].edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
-        assert 0 <= got[doc_id].near_edited <= 1 and 0 <= got[doc_id].near_next <= 1
+        assert abs(got[doc_id].near_edited - jaccard(own, edited)) < 1e-9 and abs(got[doc_id].near_next - jaccard(own, following)) < 1e-9
 
 
 def test_likeness_follows_shared_text(spark):
     a, b = text(1000), text(1000)
     pairs = [(a, a), (a, b), (a, a[:len(a) // 2] + b[len(b) // 2:]), (a, a.upper()), ("", None), ("", a), ("menu list", "menu list"), ("of", "of")]
     frame = spark.createDataFrame(pairs, "a string, b string")
-    got = [r[0] for r in frame.select(likeness(spot_sketch(F.col("a")), spot_sketch(F.col("b")))).collect()]
+    got = [r[0] for r in frame.select(likeness(spot_set(F.col("a")), spot_set(F.col("b")))).collect()]
     assert got[0] == got[3] == got[4] == got[6] == got[7] == 1 and got[1] < 0.1 and 0.15 < got[2] < 0.55 and got[5] == 0
 
 

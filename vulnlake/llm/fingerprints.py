@@ -1,10 +1,10 @@
 """Document fingerprints from spot signatures.
 
 Common words are spread evenly through running text and rare in menus and lists. Each
-one anchors a signature: the word with the two content words that follow it. The 64
-signatures of smallest hash are a text's fingerprint, and the share that two
-fingerprints have in common estimates how alike the texts are. Texts without such
-anchors are described by their words.
+one anchors a signature: the word with the two content words that follow it. Texts
+without such anchors are described by their words. How alike two texts are is the
+Jaccard similarity of their whole signature sets. The 64 signatures of smallest hash
+are printed as a text's fingerprint.
 
 ``find_alike`` looks texts up in a corpus by their whole signature sets. Sets are
 partitioned by length, so that only neighbouring partitions can hold sets of the wanted
@@ -49,19 +49,17 @@ def spot_set(text: Column) -> Column:
     return _described(text, lambda hashes: F.sort_array(F.array_distinct(hashes)))
 
 
-def spot_sketch(text: Column) -> Column:
-    """The smallest signature hashes (32 bits, ascending) of a text; empty for a text without words."""
-    return _described(text, lambda hashes: F.slice(F.sort_array(F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF))))), 1, SIZE))
-
-
-def as_text(sketch: Column) -> Column:
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+def as_text(signatures: Column) -> Column:
+    """The first signatures of a set, by the upper half of their hashes, as hexadecimal text."""
+    return F.array_join(F.transform(F.slice(signatures, 1, SIZE), lambda h: F.substring(F.lpad(F.lower(F.hex(h)), 16, "0"), 1, 8)), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common signatures, 0 to 1; two empty sketches are alike."""
-    least = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return with_value(least, lambda u: F.when(F.size(u) == 0, 1.0).otherwise(F.size(F.array_intersect(u, F.array_intersect(a, b))) / F.size(u)))
+    """Jaccard similarity of two signature sets, 0 to 1; two empty sets are alike."""
+    def similarity(common: Column) -> Column:
+        joint = F.size(a) + F.size(b) - common
+        return F.when(joint == 0, 1.0).otherwise(common / joint)
+    return with_value(F.size(F.array_intersect(a, b)), similarity)
 
 
 def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
@@ -90,18 +88,19 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     The edited text has its last half replaced by the start of the next document, by
     descending doc_id. Null texts count as empty, null ids come last, and rows with equal
     ids follow each other by a hash of their texts. Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next.
+    fingerprint, edited_fingerprint, near_edited and near_next; the last two compare whole
+    signature sets.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumns({"tag": F.xxhash64("text"), "sketch": spot_sketch(F.col("text"))})
-    rows = with_next(rows, ["text", "sketch"], parts)
+    rows = rows.withColumns({"tag": F.xxhash64("text"), "spots": spot_set(F.col("text"))})
+    rows = with_next(rows, ["text", "spots"], parts)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "sketch", "next_sketch", spot_sketch(F.col("edited")).alias("edited_sketch"))
-    return rows.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-                       likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"), likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), "spots", "next_spots", edited.alias("edited"))
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "spots", "next_spots", spot_set(F.col("edited")).alias("edited_spots"))
+    return rows.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("spots")).alias("fingerprint"), as_text(F.col("edited_spots")).alias("edited_fingerprint"),
+                       likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"), likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
 
 
 def find_alike(docs: DataFrame, is_query: Column, percent: int = 75) -> tuple[DataFrame, DataFrame]:
