@@ -2,7 +2,7 @@ import gzip
 import hashlib
 import os
 
-from vulnlake.llm.warc import read_archives, write_archives
+from vulnlake.llm.warc import parse_records, read_archives, write_archives
 
 PAGES = [(5, "http://a/5", "x" * 100), (2, "http://a/2", "x" * 100), (9, "http://a/9", "x" * 100), (1, "http://a/1", "y" * 99), (3, "http://a/3", "y" * 99),
          (4, None, None), (6, "http://a/ \r\nWARC-Type: revisit", "é\r\n\r\nWARC/1.1\r\n" * 40), (7, "", ""), (8, "http://b", "z" * 3_000_000),
@@ -35,6 +35,16 @@ def test_files_are_the_same_in_every_run(spark, scratch):
     assert first.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and first.endswith(b"\r\n\r\n")
 
 
+def test_revisits_name_the_record_of_their_response(spark, scratch):
+    _, listed = written(spark, PAGES, scratch + "/w", shard_bytes=50_000)
+    assert len({name.split("-")[1] for name in listed.file}) > 8
+    records = [head for name in listed.file for head, _ in parse_records(open(f"{scratch}/w/{name}", "rb"))]
+    stored = {r["WARC-Record-ID"]: r for r in records if r["WARC-Type"] == "response"}
+    revisits = [r for r in records if r["WARC-Type"] == "revisit"]
+    assert len(revisits) == 4 and all(stored[r["WARC-Refers-To"]]["Page-ID"] == r["Refers-To-Page-ID"] for r in revisits)
+    assert len({r["WARC-Record-ID"] for r in records}) == len(records)
+
+
 def test_empty_table(spark, scratch):
     manifest, listed = written(spark, [], scratch + "/w")
     assert len(listed) == 0 and read_archives(manifest, scratch + "/w").count() == 0

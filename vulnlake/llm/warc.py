@@ -29,18 +29,28 @@ MANIFEST = "file string, records long, bytes long, sha256 string"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One compressed record: a response with its payload, or a revisit with the HTTP headers alone."""
+def _name(page_id: int) -> str:
+    return "" if page_id == LAST else str(page_id)
+
+
+def _record_id(page_id: int, digest: str, url: str | None = "") -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{_name(page_id)} {url} {digest}')}>"
+
+
+def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str, shared: bool) -> bytes:
+    """One compressed record: a response with its payload, or a revisit with the HTTP headers alone.
+
+    The id of a response that others may revisit (``shared``) follows from its page and digest alone.
+    """
     revisit = refers_to is not None
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block += b"" if revisit else payload
-    name = lambda page: "" if page == LAST else str(page)
     head = {"WARC-Type": "revisit" if revisit else "response",
-            "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name(page_id)} {url} {digest}')}>",
+            "WARC-Record-ID": _record_id(page_id, digest) if shared and not revisit else _record_id(page_id, digest, f"{url} "),
             "WARC-Date": date, "WARC-Target-URI": "".join(c if c > " " else f"%{ord(c):02X}" for c in url or ""), "WARC-Payload-Digest": f"sha256:{digest}",
-            "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Page-ID": name(page_id)}
+            "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Page-ID": _name(page_id)}
     if revisit:
-        head |= {"WARC-Profile": PROFILE, "Refers-To-Page-ID": name(refers_to)}
+        head |= {"WARC-Profile": PROFILE, "WARC-Refers-To": _record_id(refers_to, digest), "Refers-To-Page-ID": _name(refers_to)}
     head |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
     return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
@@ -66,19 +76,23 @@ class _ShardFile:
         return self.name, self.records, self.bytes, self.sha.hexdigest()
 
 
-def write_archives(pages: DataFrame, folder: str, shards: int | None = None, roll_bytes: int = 1 << 30,
+def write_archives(pages: DataFrame, folder: str, shards: int | None = None, shard_bytes: int = 1 << 28, roll_bytes: int = 1 << 30,
                    least_revisit: int = 100, date: str = "2020-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every row of ``pages`` (page_id, url, html) below ``folder`` and return the lazy manifest.
 
     Of equal payloads of at least ``least_revisit`` bytes the one with the smallest page_id
     is stored and the others revisit it; with equal ids the first row is stored. A null html
-    is an empty payload and null ids come last. The files are written when the manifest is.
+    is an empty payload and null ids come last. Without ``shards``, there are as many as shuffle
+    partitions, or more if one would exceed about ``shard_bytes`` of payload. The files are written
+    when the manifest is.
     """
     spark = pages.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
     rows = pages.select(F.coalesce(F.col("page_id").cast("long"), F.lit(LAST)).alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    if not shards:
+        total = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // shard_bytes))
     shard = range_index(F.col("page_id"), range_bounds(rows, "page_id", shards))
 
     digests = rows.filter(F.octet_length("payload") >= least_revisit).select("page_id", F.sha2("payload", 256).alias("digest"))
@@ -104,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str, shards: int | None = None, rol
                 at = shard
                 file = file or _ShardFile(folder, f"pages-{shard:05d}-{part:05d}.warc.gz")
                 digest = hashlib.sha256(payload).hexdigest()
-                file.add(_record(page_id, url, payload, digest, known.get(digest), date))
+                file.add(_record(page_id, url, payload, digest, known.get(digest), date, len(payload) >= least_revisit))
                 if len(payload) >= least_revisit:
                     known.setdefault(digest, page_id)
         if file:
