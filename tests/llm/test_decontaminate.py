@@ -26,10 +26,18 @@ def test_leaks_match_brute_force(spark):
     bench = spark.createDataFrame(items, "item_id long, text string")
     got = find_leaks(docs, bench).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want) > 30
+    blocks = find_leaks(docs, bench, block_items=9).collect()
+    assert sorted(map(repr, blocks)) == sorted(map(repr, got))
     kept = drop_leaked(docs, bench).collect()
     assert sorted(map(repr, kept)) == sorted(repr(r) for r in docs.collect() if r.doc_id not in {d for d, _ in want} or r.text == "other")
 
 
+def test_only_ascii_letters_match_in_either_case(spark):
+    docs = spark.createDataFrame([(1, "Ä B C D E"), (2, "ä b c d e")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "ä B c D e")], "item_id long, text string")
+    assert [r.doc_id for r in find_leaks(docs, items).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")

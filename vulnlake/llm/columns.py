@@ -53,7 +53,7 @@ def shingle_hashes(text: Column, width: int = 5) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - width + 1, F.lit(1)))
         return F.when(F.size(parts) == 0, F.array().cast("array<bigint>")).otherwise(
             F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(parts, i, width)))))
-    return with_value(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_GAP), lambda w: w != ""), runs)
+    return with_value(words(text), runs)
 
 
 def with_value(value: Column, use) -> Column:

@@ -9,7 +9,8 @@ their sixteen minima, and only documents large enough to hold them are candidate
 Candidates are confirmed on full shingle sets.
 
 All steps are Spark expressions. The lookup table is broadcast in blocks of a fixed
-number of items, so its size does not grow with the benchmark.
+number of items, so its size does not grow with the benchmark. If there are several
+blocks, the shingles of the documents are written once and read for each.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def _signatures(items: DataFrame) -> DataFrame:
     return items.select("item_id", F.size("shingles").alias("item_size"), F.explode(chosen).alias("shingle"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: doc_id, tag, item_id, containment.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. An item is held when at least
@@ -47,11 +48,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFram
     with equal doc_id apart; repeated rows give one pair.
     """
     scratch = Scratch(docs.sparkSession, "leaks")
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.hash(F.coalesce("text", F.lit(""))).alias("tag"), "text")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("tag"), "text")
     items = scratch.save("items", items.select("item_id", shingle_hashes(F.col("text")).alias("shingles")).filter("size(shingles) > 0").distinct())
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    blocks = max(1, -(-items.count() // block_items))
     keys = _signatures(items).withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(blocks)))
     hashed = rows.select("id", "tag", shingle_hashes(F.col("text")).alias("shingles"))
+    if blocks > 1:
+        hashed = scratch.save("sets", hashed)
     exploded = hashed.select("id", "tag", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     hits = [exploded.join(F.broadcast(keys.filter(F.col("block") == b)), "shingle").filter(f"100 * size >= {percent} * item_size") for b in range(blocks)]
     pairs = scratch.save("pairs", reduce(DataFrame.union, [h.select("id", "tag", "item_id") for h in hits]).distinct())
@@ -67,7 +70,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFram
 def drop_leaked(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
     """Remove the documents that hold a benchmark item; all others keep their rows and columns."""
     leaked = find_leaks(docs, items, percent).select("doc_id", "tag").distinct()
-    same = docs["doc_id"].eqNullSafe(leaked["doc_id"]) & (F.hash(F.coalesce(docs["text"], F.lit(""))) == leaked["tag"])
+    same = docs["doc_id"].eqNullSafe(leaked["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == leaked["tag"])
     return docs.join(leaked, same, "left_anti")
 
 
