@@ -65,6 +65,8 @@ CASES = [
     ("export_catalog_json", exports.export_catalog_json, R.EXPORT_CATALOG_JSON_SQL),
     ("cve_details", browse.cve_details, R.CVE_DETAILS_SQL),
     ("cve_history", loading.cve_history, R.CVE_HISTORY_SQL),
+    ("repair_catalog", loading.repair_catalog, R.REPAIR_CATALOG_SQL),
+    ("yearly_statistics", browse.yearly_statistics, R.YEARLY_STATISTICS_SQL),
 ]
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import display
 from vulnlake.functions.keywords import classify
-from vulnlake.operators import name_search, rankings, relations, search
+from vulnlake.operators import name_search, rankings, relations, search, statistics
+from vulnlake.operators import ranked_search as ranked
 from vulnlake.operators.ordering import number_rows_within
 from vulnlake.operators.paging import page
 from vulnlake.plans.context import Catalog, browsing_catalog
@@ -330,6 +331,18 @@ def cvss_bands(spark: SparkSession, data_dir: str) -> DataFrame:
                         display.cvss_label(F.col("cvss")).alias("label"))
 
 
+def ranked_search(spark: SparkSession, data_dir: str, searches: DataFrame) -> DataFrame:
+    """The ten best CVEs for each ``search`` of several words, by their descriptions."""
+    texts = browsing_catalog(spark, data_dir, materialize=False).state.select(F.col("cve_id").alias("id"), F.col("description").alias("text"))
+    return ranked.ranked_search(texts, searches).select("search", "pos", F.col("id").alias("cve_id"), "score")
+
+
+def yearly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CVEs and their mean score by publication year, operating-system type and severity band, with all subtotals."""
+    cat = browsing_catalog(spark, data_dir)
+    return statistics.yearly_statistics(cat.state, cat.links, cat.tags, cat.rules_small)
+
+
 def summaries(state: DataFrame) -> DataFrame:
     return state.select(
         "cve_id",

@@ -9,15 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vulnlake.operators import catalog, merge, normalize, reports
+from vulnlake.operators import catalog, merge, normalize, repairs, reports
 from vulnlake.operators.changes import link_changes
 from vulnlake.operators.configurations import flatten_configurations as walk_configurations
 from vulnlake.operators.ordering import dense_rank_rows
 from vulnlake.operators.sizing import is_small
-from vulnlake.plans.context import Catalog
+from vulnlake.plans.context import Catalog, browsing_catalog
 from vulnlake.schemas import CVE_COLUMNS, CVSS_DETAIL_COLUMNS, ITEM_KEY
-from vulnlake.session import Scratch, materialize
-from vulnlake.sources.store import warehouse_for
+from vulnlake.session import Scratch, fresh_dir, materialize
+from vulnlake.sources.store import Warehouse, warehouse_for
 from vulnlake.streaming.feed_merge import FeedMergeStream, bucket_of
 
 
@@ -261,3 +261,22 @@ def publish_links(cat: Catalog, wh, tables: dict[str, DataFrame]) -> None:
     fresh = {name: rows.withColumn("bucket", bucket_of(F.col("id_cve"), job.buckets)) for name, rows in tables.items()}
     wh.publish(fresh | job.names(tables["cve_product"], wh.manifest(version), scratch), based_on=version)
     scratch.close()
+
+
+def repair_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """CVEs that the merge leaves wrong: withdrawn after they were loaded, or older than the newest item.
+
+    The corrected catalogue is published as a warehouse of its own, in the folder ``corrected`` of
+    the warehouse (of a new shared folder without one): newest versions, no withdrawn CVEs and no
+    links of theirs. Other links stay as the merge made them, and so does the merged catalogue.
+    """
+    cat = browsing_catalog(spark, data_dir, warehouse=warehouse)
+    compared = materialize(repairs.compare_with_newest(cat.state, cat.normalized), "compared")
+    state = repairs.corrected_state(compared)
+    ids = state.select(F.col("cve_id").alias("id_cve"))
+    links = materialize(cat.links.join(ids, "id_cve", "left_semi"), "corrected-links")
+    wh = warehouse_for(spark, warehouse)
+    corrected = Warehouse(spark, f"{wh.root if wh else fresh_dir(spark, 'repairs')}/corrected")
+    corrected.publish({"cve": state, "cve_cwe": cat.cve_cwe.join(ids, "id_cve", "left_semi"), "cve_product": links,
+                       "vendor": catalog.vendor_table(links), "product": catalog.product_table(links)})
+    return repairs.problems(compared)

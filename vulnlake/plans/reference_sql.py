@@ -651,3 +651,49 @@ SELECT cve_id, CAST(row_number() OVER (PARTITION BY cve_id ORDER BY rn) AS INTEG
   fetched_at, item_pos, CAST(last_modified_date AS TIMESTAMP) AS last_modified_date, cvss, description
 FROM acted WHERE action <> 'unchanged'
 """
+
+YEARLY_STATISTICS_SQL = CVE_STATE_CTES + """,
+typed AS (
+  SELECT s.cve_id, year(s.published_date) AS year, s.cvss,
+         CASE WHEN s.cvss >= 9.5 THEN 4 WHEN s.cvss >= 8.0 THEN 3 WHEN s.cvss >= 6.6 THEN 2 ELSE 1 END AS band,
+         coalesce(t.os_type, 'none') AS os_type
+  FROM state s LEFT JOIN links l ON l.id_cve = s.cve_id LEFT JOIN tags t USING (vendor, product)
+),
+proper AS (
+  SELECT * FROM typed t WHERE os_type <> 'none' OR NOT EXISTS (
+    SELECT 1 FROM typed o WHERE o.cve_id = t.cve_id AND o.os_type <> 'none')
+),
+cells AS (
+  SELECT y.year, o.os_type, b.band
+  FROM (SELECT DISTINCT year FROM proper UNION ALL SELECT NULL) y,
+       (SELECT DISTINCT os_type FROM proper UNION ALL SELECT NULL) o,
+       (SELECT DISTINCT band FROM proper UNION ALL SELECT NULL) b
+),
+members AS (
+  SELECT DISTINCT c.year, c.os_type, c.band, p.cve_id, p.cvss
+  FROM cells c JOIN proper p ON coalesce(c.year, p.year) = p.year AND coalesce(c.os_type, p.os_type) = p.os_type
+                            AND coalesce(c.band, p.band) = p.band
+)
+SELECT year, os_type, band, count(*) AS n_cves, avg(cvss) FILTER (cvss > 0) AS mean_cvss
+FROM members GROUP BY year, os_type, band"""
+
+_COMPARED_COLUMNS = [
+    "cvss", "cvss_access_complexity", "cvss_access_vector", "cvss_authentication", "cvss_availability_impact",
+    "cvss_confidentiality_impact", "cvss_integrity_impact", "cvss_vector_string", "description", "exploitability_score",
+    "impact_score", "last_modified_date", "published_date", "reference_links", "severity"]
+
+REPAIR_CATALOG_SQL = CVE_STATE_CTES + f""",
+newest AS (
+  SELECT * FROM classified WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY cve_id ORDER BY last_modified_date DESC NULLS LAST, fetch_date DESC,
+                             feed_rank DESC NULLS LAST, item_pos DESC, fetched_at DESC, feed DESC) = 1
+),
+compared AS (
+  SELECT s.cve_id, n.rejected, s.last_modified_date AS stored_modified, n.last_modified_date AS newest_modified,
+    CASE WHEN n.rejected THEN [] ELSE list_filter([{", ".join(
+        f"CASE WHEN s.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED_COLUMNS)}], lambda x: x IS NOT NULL) END AS changed
+  FROM state s JOIN newest n USING (cve_id)
+)
+SELECT cve_id, CASE WHEN rejected THEN 'withdrawn' ELSE 'outdated' END AS status, changed,
+       CAST(stored_modified AS TIMESTAMP), CAST(newest_modified AS TIMESTAMP)
+FROM compared WHERE rejected OR len(changed) > 0"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.operators import catalog, merge
 from vulnlake.operators import subscriptions as subs
+from vulnlake.operators import reach
 from vulnlake.plans.browse import AS_OF
 from vulnlake.plans.context import Catalog, browsing_catalog
 from vulnlake.session import fresh_dir, materialize
@@ -187,3 +188,10 @@ def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     first_fetch = cat.items.agg(F.min(F.to_date("fetched_at")).alias("_day"))
     found = subs.missed_alerts(subs.missed_changes(versions, first_fetch), alerts, live, links)
     return found.select("email", "cve_id", "vendor", "product", "cvss", "last_modified_date", "fetched_at")
+
+
+def subscription_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live subscription with how many known CVEs it matches, and the condition to blame if there are none."""
+    cat = browsing_catalog(spark, data_dir)
+    live = materialize(Intake(cat).live(), "live-subscriptions")
+    return reach.subscription_reach(live, cat.state, cat.links)
