@@ -1,6 +1,7 @@
 import random
 import re
 
+from vulnlake.llm import near_copies
 from vulnlake.llm.near_copies import drop_near_copies, group_near_copies
 
 
@@ -62,3 +63,14 @@ def test_very_short_texts_lose_no_link(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found = group_near_copies(docs)
     assert found.filter("component_id <> doc_id - doc_id % 2").count() == 0
+
+
+def test_large_families_of_all_sizes_match_brute_force(spark, monkeypatch):
+    """Small limits make every family large, so that texts meet in blocks by size."""
+    monkeypatch.setattr(near_copies, "SMALL", 0)
+    monkeypatch.setattr(near_copies, "BLOCK", 3)
+    r = random.Random(11)
+    base = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(base[:n] + [f"x{i}y{j}" for j in range(r.randint(0, 40))])) for i, n in enumerate(r.choices(range(20, 400), k=150))]
+    found = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found.collect()) == brute_force(rows)

@@ -13,12 +13,14 @@ its band neighbours that meets most texts, usually the least edited copy. What t
 links is joined into components. Texts with the same central neighbour form a family. A
 text that shares a band with a member of a larger component is then compared with all
 of that member's family: one by one where it is small, in blocks of 256 texts where it
-is large. No pair that shares a band is left out, and pairs are never written out for a
-large group.
+is large, except for blocks whose sets are too different in size. No pair that shares a band
+and can be similar is left out, and pairs are never written out for a large group.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -146,14 +148,20 @@ def _links(members: DataFrame, texts: DataFrame, scratch: Scratch, percent: int)
     few = strays.filter(F.col("other_size") <= SMALL).join(known.select(F.col("content").alias("b"), F.col("family").alias("other")), "other")
     more = verify(few.select(F.col("content").alias("a"), "b").filter("a <> b"))
 
-    large = strays.filter(F.col("other_size") > SMALL)
-    blocks = large.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("stray_blocks"), F.ceil(F.first("other_size") / BLOCK).alias("own_blocks"))
+    # Sets of similar texts differ in size by no more than the similarity, so they lie in the same class or in neighbouring ones.
+    width = math.log(100 / percent) * (1 + 1e-9) + 1e-9
+    sizes = members.select("content", F.floor(F.log("n_shingles") / width).alias("class")).distinct()
+    large = strays.filter(F.col("other_size") > SMALL).select("content", "other").join(sizes, "content")
+    large = large.withColumn("class", F.explode(F.array(*[F.col("class") + step for step in (-1, 0, 1)])))
+    family = known.select("content", F.col("family").alias("other")).join(sizes, "content")
+    count = lambda side, name: side.groupBy("other", "class").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    blocks = count(large, "stray_blocks").join(count(family, "own_blocks"), ["other", "class"])
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     mine = lambda count: F.pmod(F.xxhash64("content"), F.col(count))
-    left = large.join(blocks, "other").select("content", "other", mine("stray_blocks").alias("i"), every("own_blocks").alias("j"))
-    right = known.withColumnRenamed("family", "other").join(blocks, "other").select("content", "other", mine("own_blocks").alias("j"), every("stray_blocks").alias("i"))
-    fresh = [F.col(c).alias(c) for c in ("other", "i", "j", "content", "text")]
-    sides = [side.join(texts, "content").select(*fresh).groupBy("other", "i", "j") for side in (left, right)]
+    left = large.join(blocks, ["other", "class"]).select("content", "other", "class", mine("stray_blocks").alias("i"), every("own_blocks").alias("j"))
+    right = family.join(blocks, ["other", "class"]).select("content", "other", "class", mine("own_blocks").alias("j"), every("stray_blocks").alias("i"))
+    fresh = [F.col(c).alias(c) for c in ("other", "class", "i", "j", "content", "text")]
+    sides = [side.join(texts, "content").select(*fresh).groupBy("other", "class", "i", "j") for side in (left, right)]
     return links.union(scratch.save("more", more.union(sides[0].cogroup(sides[1]).applyInArrow(_compare_blocks(percent), "a long, b long"))))
 
 
