@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnlake.operators.alerts import matches_pattern
 from vulnlake.operators.relations import cves_by_vendor
-from vulnlake.operators.subscriptions import MATCH_FLAGS
 
 
 def _reaching(scores: DataFrame, asked: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def subscription_reach(live: DataFrame, state: DataFrame, links: DataFrame) -> D
     asked = live.filter(F.col("cvss").isNotNull())
     patterns = asked.groupBy("vendor", "regex").agg(F.min("cvss").alias("lowest"))
     matched = (patterns.join(cves, "vendor")
-               .filter((F.col("score") >= F.col("lowest")) & F.expr(f"description RLIKE concat('{MATCH_FLAGS}', regex)"))
+               .filter((F.col("score") >= F.col("lowest")) & matches_pattern())
                .groupBy("vendor", "regex", "score").agg(F.count(F.lit(1)).alias("n")))
     linked = scores.groupBy("vendor").agg(F.sum("n").alias("n_linked"))
     counted = (live.join(linked, "vendor", "left")
