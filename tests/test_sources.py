@@ -5,6 +5,7 @@ import json
 import os
 import zipfile
 
+import pandas as pd
 import pytest
 
 from tests.builders import day, item, node, write_tables
@@ -157,3 +158,13 @@ def test_weakness_catalogs_published_together(spark, scratch):
     assert cwe.count() == wh.read("cwe").count() > 2
     known = {r["cwe_id"] for r in wh.read("cwe").collect()}
     assert {r["id_cwe"] for r in wh.read("cwe_capec").collect()} <= known
+
+
+def test_archive_members_are_unpacked_one_by_one():
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("a.json", "one")
+        zf.writestr("b.json", "two")
+    frames = list(feeds._unzip([pd.DataFrame({"path": ["x/1.zip", "x/2.zip"], "content": [buf.getvalue()] * 2})]))
+    assert [[tuple(r)[:3] for r in f.itertuples(index=False)] for f in frames] == [
+        [(a, m, t)] for a in ("1.zip", "2.zip") for m, t in (("a.json", "one"), ("b.json", "two"))]
