@@ -2,7 +2,10 @@
 
 import json
 
-from vulnlake.operators.exposure import inventory_exposure
+import pandas as pd
+
+from vulnlake.operators import exposure
+from vulnlake.operators.exposure import inventory_exposure, joint_exposure, met_combinations, product_needs
 from vulnlake.plans.context import Catalog
 
 ITEMS = "cve_id string, cvss double, nodes array<string>"
@@ -46,6 +49,25 @@ def test_short_names_never_hold(spark):
         (1, "acme", "app", "1", 1, 1.0), (2, "acme", "app", "1", 1, 1.0)]
 
 
+def test_many_machines_and_cves_of_a_product_never_meet_in_pairs(spark, monkeypatch):
+    """Made-up CVEs that ask for the same are counted together, so nothing grows with machines times CVEs."""
+    met = []
+    monkeypatch.setattr(exposure, "met_combinations", lambda *a: met.append(met_combinations(*a)) or met[-1])
+    monkeypatch.setattr(exposure, "joint_exposure", lambda installed, trees: met.append(trees) or joint_exposure(installed, trees))
+    machines = [(m, "acme", p, str(m)) for m in range(40) for p in ("app", "os")]
+    either, pair = node("OR", (uri("acme", "app", "*"), True)), node("AND", (uri("acme", "app", "*"), True), SYSTEM)
+    items = [(f"C{i}", float(i % 10), [(either, pair)[i % 2]]) for i in range(60)]
+    assert exposed(spark, machines, items) == sorted((m, "acme", "app", str(m), 60, 9.0) for m in range(40))
+    assert [m.count() for m in met] == [40, 0]
+
+
+def test_configurations_with_too_many_combinations_are_walked(spark):
+    trees = [node("AND", children=[node("OR", *[(uri("acme", p, str(v)), True) for v in range(30)]) for p in ("app", "os")])]
+    items = [("A", 5.0, trees), ("B", 7.0, [node("AND", APP, SYSTEM)]), ("C", 9.0, [node("OR", APP)])]
+    assert product_needs(pd.Series([[json.dumps(t) for t in trees]]))[0] is None
+    assert exposed(spark, MACHINES[:3], items) == [(1, "acme", "app", "1", 3, 9.0), (1, "acme", "os", "7", 1, 5.0), (2, "acme", "app", "1", 1, 9.0)]
+
+
 def fields(entry):
     marked = entry["cpe23Uri"].replace("\\:", "\0").split(":")
     return tuple(f.replace("\0", "\\:") for f in marked[3:6]) if len(marked) > 5 else None

@@ -1,9 +1,10 @@
 """Which installed products make a machine vulnerable, by version and by the AND/OR structure of configurations.
 
-Most configurations are plain lists: an entry counts wherever its version is installed, so
-these are counted once per installed version, however many machines have it. Only
-configurations with an AND depend on what else a machine has and are evaluated for each
-machine with a vulnerable entry of theirs.
+No machine is compared with every CVE of its products. What a CVE asks for is reduced to the
+smallest sets of products and versions that let an entry count. Nearly all are a single version
+or any version of one product: these CVEs are counted once per version, however many machines
+have it. CVEs that ask for the same combination of products are counted together, and a
+combination is looked up by the member that fewest machines have.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import re
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,8 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ANY_VERSION = "*"
 PRODUCT = ["vendor", "product", "version"]
+PRODUCT_NEEDS = "array<struct<name:string,needs:array<array<string>>>>"
 ENTRY_KEYS = "array<struct<key:string,vulnerable:boolean>>"
 HAS_AND = r'"operator"\s*:\s*"AND"'
+# Sets of products that one configuration may ask for; beyond, it is evaluated for each machine that has a part of it.
+MOST_NEEDS = 500
 
 
 def entry_key(entry: dict) -> str | None:
@@ -75,21 +80,113 @@ def counting_keys(nodes: pd.Series, installed: pd.Series) -> pd.Series:
     return pd.Series([sorted(set(evaluate(json.loads(n), set(i))[1])) for n, i in zip(nodes, installed)], dtype=object)
 
 
+def smallest(needs: set[frozenset]) -> set[frozenset]:
+    """The needs that no other one is a part of; any version of a product is a part of each version."""
+    def parts(need):
+        return need | {(name, ANY_VERSION) for name, _ in need}
+
+    kept = {n for n in needs if len(n) == 1}
+    kept = {n for n in kept if not any(frozenset([p]) in kept for p in parts(n) - n)}
+    several = []
+    for need in sorted((n for n in needs if len(n) != 1), key=lambda n: (len(n), sum(v != ANY_VERSION for _, v in n))):
+        whole = parts(need)
+        if not any(frozenset([p]) in kept for p in whole) and not any(other <= whole for other in several):
+            several.append(need)
+    return kept.union(several)
+
+
+def both(left: set[frozenset], right: set[frozenset]) -> set[frozenset]:
+    """What it takes to meet a need of either side; a product is installed in one version only."""
+    if len(left) * len(right) > MOST_NEEDS:
+        raise OverflowError
+    found = set()
+    for one in left:
+        for other in right:
+            exact = {(n, v) for n, v in one | other if v != ANY_VERSION}
+            named = {n for n, _ in exact}
+            if len(named) == len(exact):
+                found.add(frozenset(exact | {(n, v) for n, v in one | other if n not in named}))
+    return smallest(found)
+
+
+def entry_needs(entry: dict) -> set[frozenset]:
+    key = entry_key(entry)
+    if not key:
+        return set()
+    vendor, product, version = re.split(UNESCAPED_COLON, key)
+    return {frozenset([(f"{vendor}:{product}", version)])}
+
+
+def node_needs(node: dict) -> set[frozenset] | None:
+    """The needs of which one must be met for a node to hold, None without entries."""
+    parts = [entry_needs(e) for e in node.get("cpe_match") or []]
+    parts += [n for c in node.get("children") or [] if (n := node_needs(c)) is not None]
+    if not parts:
+        return None
+    return reduce(both, parts) if node.get("operator") == "AND" else smallest(set().union(*parts))
+
+
+def counting_needs(node: dict, above: set[frozenset]) -> Iterator[tuple[str, frozenset]]:
+    """Each product with the needs that let a vulnerable entry of it count; ``above`` are those of the nodes above."""
+    entries = [(e, entry_needs(e)) for e in node.get("cpe_match") or []]
+    children = [(c, n) for c in node.get("children") or [] if (n := node_needs(c)) is not None]
+    parts = [*entries, *children]
+    for i, (part, needs) in enumerate(parts):
+        # Next to an AND's part, all its other parts must hold.
+        around = reduce(both, [n for _, n in parts[:i] + parts[i + 1:]], above) if node.get("operator") == "AND" else above
+        if i >= len(entries):
+            yield from counting_needs(part, around)
+        elif part.get("vulnerable") is True:
+            yield from ((name, need) for entry in needs for name, _ in entry for need in both(needs, around))
+
+
+def product_needs(nodes: pd.Series) -> pd.Series:
+    """Per CVE the needs of each of its products as sorted lists of keys; None if there are too many."""
+    def of(texts):
+        found = {}
+        try:
+            for text in texts:
+                for name, need in counting_needs(json.loads(text), {frozenset()}):
+                    found.setdefault(name, set()).add(need)
+            if sum(len(n) > 1 for needs in found.values() for n in needs) > MOST_NEEDS:
+                return None
+        except OverflowError:
+            return None
+        return [{"name": name, "needs": sorted(sorted(":".join(k) for k in n) for n in smallest(needs))} for name, needs in found.items()]
+
+    return pd.Series([of(texts) for texts in nodes], dtype=object)
+
+
 def _with_keys(installed: DataFrame) -> DataFrame:
     """Each installed product twice: under its own version and under any version."""
     versions = F.array_distinct(F.array("version", F.lit(ANY_VERSION)))
     return installed.withColumn("key", F.explode(F.transform(versions, lambda v: F.concat_ws(":", "vendor", "product", v))))
 
 
-def plain_exposure(installed: DataFrame, configurations: DataFrame) -> DataFrame:
-    """Distinct (vendor, product, version, cve_id) of installed versions in configurations without an AND."""
-    entries = parse_cpes(flatten_configurations(configurations, ["cve_id"]))
-    keyed = entries.select("cve_id", F.concat_ws(":", *PRODUCT).alias("key")).distinct()
-    return _with_keys(installed.select(*PRODUCT).distinct()).join(keyed, "key").select(*PRODUCT, "cve_id").distinct()
+def plain_needs(configurations: DataFrame) -> DataFrame:
+    """(key, cvss) per CVE without an AND and product version it lists; any version makes up for all others."""
+    entries = parse_cpes(flatten_configurations(configurations, ["cve_id", "cvss"]))
+    versions = entries.groupBy("cve_id", "cvss", "vendor", "product").agg(F.collect_set("version").alias("versions"))
+    listed = F.when(F.array_contains("versions", ANY_VERSION), F.array(F.lit(ANY_VERSION))).otherwise(F.col("versions"))
+    return versions.withColumn("version", F.explode(listed)).select(F.concat_ws(":", *PRODUCT).alias("key"), "cvss")
+
+
+def met_combinations(owned: DataFrame, combinations: DataFrame) -> DataFrame:
+    """(machine_id, combination) where a machine has all keys of one of the ``needs`` of a combination."""
+    needs = combinations.select("combination", F.posexplode("needs").alias("need", "keys")).withColumn("size", F.size("keys"))
+    spread = owned.groupBy("key").agg(F.count(F.lit(1)).alias("machines"))
+    rarest = (needs.select("combination", "need", "size", F.explode("keys").alias("key")).join(spread, "key")
+              .groupBy("combination", "need", "size").agg(F.count(F.lit(1)).alias("known"), F.min_by("key", F.struct("machines", "key")).alias("key"))
+              .filter("known = size").select("combination", "need", "key"))
+    begun = (needs.join(rarest, ["combination", "need"]).join(owned, "key")
+             .select("machine_id", "combination", "need", "size", F.array_except("keys", F.array("key")).alias("others")))
+    rest = begun.filter("size > 1").withColumn("key", F.explode("others")).join(owned, ["machine_id", "key"])
+    whole = rest.groupBy("machine_id", "combination", "need", "size").agg(F.count(F.lit(1)).alias("met")).filter("met = size - 1")
+    return begun.filter("size = 1").select("machine_id", "combination").unionByName(whole.select("machine_id", "combination")).distinct()
 
 
 def joint_exposure(installed: DataFrame, trees: DataFrame) -> DataFrame:
-    """Distinct (machine_id, vendor, product, cve_id) in configurations with an AND (cve_id, pos, node)."""
+    """Distinct (machine_id, vendor, product, cve_id) in configurations (cve_id, pos, node) evaluated machine by machine."""
     keyed = materialize(trees.withColumn("entries", F.pandas_udf(entry_keys, ENTRY_KEYS)("node")), "joint-configurations")
     owned = _with_keys(installed)
     openings = keyed.select("cve_id", "pos", F.explode("entries").alias("_e")).filter("_e.vulnerable").select("cve_id", "pos", "_e.key")
@@ -109,19 +206,23 @@ def inventory_exposure(installed: DataFrame, items: DataFrame) -> DataFrame:
     machine and product. ``items`` holds cve_id, cvss and configuration nodes as JSON text,
     one row per CVE. Names are compared exactly; an entry for version ``*`` fits every version.
     """
-    nodes = items.select("cve_id", F.posexplode("nodes").alias("pos", "node"))
-    joint = F.col("node").rlike(HAS_AND)
-    lists = nodes.filter(~joint).groupBy("cve_id").agg(F.collect_list("node").alias("nodes"))
-    scores = items.select("cve_id", "cvss")
-    plain = materialize(plain_exposure(installed, lists), "plain-exposure")
-    more = (joint_exposure(installed, nodes.filter(joint)).join(installed, ["machine_id", "vendor", "product"])
-            .join(plain, [*PRODUCT, "cve_id"], "left_anti"))
-
-    def counted(cves: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        return cves.join(scores, "cve_id").groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_n"), F.max("cvss").alias(f"{prefix}_max"))
-
-    n_cves = F.coalesce("plain_n", F.lit(0)) + F.coalesce("joint_n", F.lit(0))
-    return (installed.join(counted(plain, PRODUCT, "plain"), PRODUCT, "left")
-            .join(counted(more, ["machine_id", *PRODUCT], "joint"), ["machine_id", *PRODUCT], "left")
-            .select("machine_id", *PRODUCT, n_cves.alias("n_cves"), F.greatest("plain_max", "joint_max").alias("max_cvss"))
-            .filter("n_cves > 0"))
+    joint = F.coalesce(F.exists("nodes", lambda n: n.rlike(HAS_AND)), F.lit(False))
+    asked = materialize(items.filter(joint).withColumn("asked", F.pandas_udf(product_needs, PRODUCT_NEEDS)("nodes")), "joint-configurations")
+    needs = asked.select("cvss", F.explode("asked").alias("_a")).select("cvss", "_a.name", "_a.needs")
+    # A machine has one version of a product, so it meets at most one of several needs of a single key.
+    alone = F.forall("needs", lambda n: F.size(n) == 1)
+    single = needs.filter(alone).select(F.explode(F.flatten("needs")).alias("key"), "cvss")
+    combinations = materialize(needs.filter(~alone).groupBy("name", "needs").agg(F.count(F.lit(1)).alias("n"), F.max("cvss").alias("top"))
+                               .withColumn("combination", F.monotonically_increasing_id()), "combinations")
+    owned = materialize(_with_keys(installed), "installed-keys")
+    by_version = plain_needs(items.filter(~joint)).unionByName(single).groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("cvss").alias("top"))
+    by_machine = met_combinations(owned.select("machine_id", "key"), combinations).join(combinations.drop("needs"), "combination")
+    named = installed.withColumn("name", F.concat_ws(":", "vendor", "product"))
+    large = asked.filter("asked IS NULL")
+    walked = (joint_exposure(installed, large.select("cve_id", F.posexplode("nodes").alias("pos", "node")))
+              .join(large.select("cve_id", "cvss"), "cve_id").join(installed, ["machine_id", "vendor", "product"]))
+    columns = ["machine_id", *PRODUCT, "n", "top"]
+    counted = (owned.join(by_version, "key").select(*columns)
+               .unionByName(named.join(by_machine, ["machine_id", "name"]).select(*columns))
+               .unionByName(walked.select("machine_id", *PRODUCT, F.lit(1).cast("long").alias("n"), F.col("cvss").alias("top"))))
+    return counted.groupBy("machine_id", *PRODUCT).agg(F.sum("n").alias("n_cves"), F.max("top").alias("max_cvss"))
