@@ -5,6 +5,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
+from vulnlake.operators import ranked_search as ranked
 from vulnlake.operators.ranked_search import ranked_search
 
 TEXTS = [("a", "Buffer overflow in the WIDGET, in the Gadget."), ("b", "the the the"), ("c", ""), ("d", None), ("e", "overflow buffer"),
@@ -55,5 +58,14 @@ def test_skipping_common_words_changes_nothing(spark):
     check(spark, texts + [(f"{i}x", t) for i, t in texts[:60]], searches, 5)
 
 
+def test_blocks_return_no_more_than_the_best(spark, monkeypatch):
+    """However many texts hold a common word, a block gives back ``k`` of them for a search."""
+    monkeypatch.setattr(ranked, "SCORED", 7)
+    texts = pa.table({"id": [f"t{n:03}" for n in range(100)], "length": [4 + n % 3 for n in range(100)], "counts": [[{"word": "the", "f": 1}]] * 100})
+    searches = pa.table({"search": ["the", "the lamp"], "terms": [[{"word": "the", "weight": w}] for w in (0.1, 1e-9)]})
+    found = ranked.best_of_blocks(3, 5.0)(texts, searches).to_pylist()
+    assert [(r["search"], r["id"]) for r in found] == [("the", "t099"), ("the", "t096"), ("the", "t093"), ("the lamp", "t099"), ("the lamp", "t098"), ("the lamp", "t097")]
+
+
 def test_no_texts(spark):
     assert ranked_search(spark.createDataFrame([], "id string, text string"), spark.createDataFrame([("a",)], "search string")).count() == 0
