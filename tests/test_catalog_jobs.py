@@ -65,6 +65,12 @@ def test_suggested_products_equal_comparing_everything(spark, sf001):
     assert browse.suggest_missing_products(spark, sf001).count() == len(expected)
 
 
+def test_texts_meet_only_the_names_in_them(spark):
+    texts = spark.createDataFrame([(i, f"flaw in web server {i} of acme") for i in range(100)], "id int, text string")
+    names = spark.createDataFrame([(f"server {i}",) for i in range(100)], "name string")
+    assert name_search.cores_in_texts(texts, names).count() == 100
+
+
 def test_refreshed_links(spark, scratch):
     uri = "cpe:2.3:a:{}:{}:{}:*".format
     data = write_tables(spark, os.path.join(scratch, "in"), [
