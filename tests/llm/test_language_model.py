@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from vulnlake.llm import language_model
 from vulnlake.llm.attention import CONTEXT, SCORED, Attention, first_weights
 from vulnlake.llm.language_model import Splitter, Texts, document_probabilities, learn_language, score_texts
 from vulnlake.llm.packing import read_tokenizer
@@ -98,6 +99,17 @@ def test_base_scores_equal_plain_counts(spark):
     assert score_texts(table.limit(0), model).count() == 0
 
 
+def test_attention_learns_from_every_text(spark, monkeypatch):
+    trained = []
+    averaged = language_model._averaged
+    monkeypatch.setattr(language_model, "_averaged", lambda windows, *more: trained.append(windows.count()) or averaged(windows, *more))
+    monkeypatch.setattr(language_model, "TRAINED", 50)
+    monkeypatch.setattr(language_model, "WARM_STEPS", 3)
+    texts = spark.createDataFrame([(f"lamp {i} of {i * i} in the long hall of many lamps and birds",) for i in range(400)], "text string")
+    learn_language(texts, read_tokenizer())
+    assert trained == [50, 400]
+
+
 def test_unseen_texts_are_likelier_than_by_word_counts(spark, sf001):
     rows = [r for r in document_probabilities(spark, sf001).collect() if r.held_out]
     assert all(zlib.crc32(str(r.doc_id).encode()) % 10 == 0 for r in rows)

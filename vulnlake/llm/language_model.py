@@ -5,10 +5,8 @@ a word from those before it, so it knows the language, the style and how words a
 The counts of all words of the corpus know the words themselves. Both are distributions over
 the next word, so their mixture is one too.
 
-Everything counted covers every training text. The attention model is trained on a share of
-those texts, chosen by a hash: about 50,000 windows at least, and a 64th of all in a large
-corpus. It starts from one bounded run; then tasks train side by side and their weights are
-averaged.
+Both learn from every training text. The attention model starts from one bounded run; then
+tasks train side by side, each on its part of all windows, and their weights are averaged.
 
 Frequent words are sent to every task with their count. All other words stay in a table,
 which the words of the texts are joined with.
@@ -34,7 +32,7 @@ from vulnlake.session import Scratch
 EARLIEST_PIECES, FREQUENT_CLASSES, SHARED_CLASSES = 512, 100, 27
 SCORED_BATCH, WINDOW_BLOCK = 8, 1024
 FREQUENT_WORDS, SLOT_BITS = 1 << 18, 20
-TRAINED, SHARE, WARM_STEPS = 25_000, 64, 1_500
+TRAINED, WARM_STEPS = 25_000, 1_500
 ATTENTION_PART = 0.6
 
 
@@ -210,7 +208,6 @@ def learn_language(docs: DataFrame, tokenizer: str) -> LanguageModel:
     pairs[found["key"].to_numpy()] = found["n"].to_numpy()
     classes, shares, neighbours = _piece_classes(pairs.reshape(len(pieces) + 1, -1), pieces)
     attention = Attention(first_weights(len(neighbours)), neighbours)
-    share = max(1 / SHARE, min(1.0, 2 * TRAINED * SCORED / max(pairs.sum(), 1)))
 
     def cut(batches):
         for batch in small_batches(batches, "text", 1 << 20):
@@ -219,9 +216,8 @@ def learn_language(docs: DataFrame, tokenizer: str) -> LanguageModel:
             rows = found.window_classes(classes, row, start, stop)
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], names=["window"])
 
-    chosen = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
     # Copies of a text give the same windows; each is trained on once.
-    windows = scratch.save("windows", chosen.mapInArrow(cut, "window binary").distinct().select(F.xxhash64("window").alias("key"), "window"))
+    windows = scratch.save("windows", texts.mapInArrow(cut, "window binary").distinct().select(F.xxhash64("window").alias("key"), "window"))
     n_windows = windows.count()
     if n_windows:
         attention = _averaged(windows.orderBy("key", "window").limit(TRAINED), attention, WARM_STEPS, 4e-3)
