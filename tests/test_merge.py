@@ -155,3 +155,9 @@ def test_no_change_alarm(spark, scratch):
     raised = []
     days = reports.raise_no_change_alarm(report, notify=raised.append)
     assert [str(d) for d in days] == ["2020-10-06"] and raised == days
+
+
+def test_whole_items_are_shuffled_once(spark, scratch):
+    folder = write_tables(spark, os.path.join(scratch, "t"), [item("CVE-2020-0001", day(5))])
+    plan = Catalog(spark, folder, materialize=False).versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
