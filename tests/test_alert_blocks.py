@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vulnlake.operators import alerts, subscriptions
 
 MOMENT = dt.datetime(2020, 10, 19)
@@ -24,3 +26,18 @@ def test_users_meet_changes_in_blocks_and_pairs_stay_where_they_are_formed(spark
         (f"u{u}@a.example", f"CVE-{c}", v) for u in range(10) for c, v in labels.items()]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan[:plan.index("Join")]
+
+
+def test_users_bring_only_subscriptions_that_can_label_an_alert_of_the_vendor(spark, monkeypatch):
+    vendors = [f"v{i}" for i in range(6)]
+    live = spark.createDataFrame([("u@a.example", i, None, v, None, 1.0, ".", MOMENT) for i, v in enumerate(vendors)],
+                                 "email string, request_id long, target_pos int, vendor string, product string, cvss double, regex string, created_at timestamp_ntz")
+    rules = live.groupBy("email", "vendor", "cvss", "regex").agg(F.min(alerts.label()).alias("label"))
+    touching = spark.createDataFrame([("v0", ["v0", "v1"]), ("v1", ["v0", "v1"]), ("v2", ["v2"])], "vendor string, vendors array<string>")
+
+    def brought():
+        return {r.vendor: ([x.label.vendor for x in r.rules], sorted(r.followed)) for r in alerts.visitors(rules, touching).collect()}
+
+    assert brought() == {"v0": (["v1", "v0"], ["v0", "v1"]), "v1": (["v1", "v0"], ["v0", "v1"]), "v2": (["v2"], ["v2"])}
+    monkeypatch.setattr(alerts, "NEIGHBOURS", 1)
+    assert brought() == {v: (vendors[::-1], vendors) for v in ("v0", "v1")} | {"v2": (["v2"], ["v2"])}
