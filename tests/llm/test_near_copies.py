@@ -74,3 +74,23 @@ def test_large_families_of_all_sizes_match_brute_force(spark, monkeypatch):
     rows = [(i, " ".join(base[:n] + [f"x{i}y{j}" for j in range(r.randint(0, 40))])) for i, n in enumerate(r.choices(range(20, 400), k=150))]
     found = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found.collect()) == brute_force(rows)
+
+
+def test_texts_with_a_common_passage_do_not_meet_each_with_each(spark, monkeypatch):
+    """Made-up texts that repeat one passage, some with a near copy, beside the passage itself."""
+    saved, save = {}, near_copies.Scratch.save
+
+    def kept(scratch, name, df):
+        saved[name] = save(scratch, name, df)
+        return saved[name]
+
+    monkeypatch.setattr(near_copies.Scratch, "save", kept)
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [passage]
+    for i in range(600):
+        texts.append(" ".join([passage, *(f"x{i}y{j}" for j in range(30))]))
+        if i % 10 == 0:
+            texts.append(texts[-1] + " end")
+    found = group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found.collect()) == brute_force(list(enumerate(texts)))
+    assert saved["strays"].count() <= 4 * saved["members"].count()

@@ -13,8 +13,10 @@ its band neighbours that meets most texts, usually the least edited copy. What t
 links is joined into components. Texts with the same central neighbour form a family. A
 text that shares a band with a member of a larger component is then compared with all
 of that member's family: one by one where it is small, in blocks of 256 texts where it
-is large, except for blocks whose sets are too different in size. No pair that shares a band
-and can be similar is left out, and pairs are never written out for a large group.
+is large, except for blocks whose sets are too different in size. A band in which many
+families meet, such as that of a passage found in unrelated texts, is compared in blocks as
+a whole, since each of its texts would otherwise ask for each of the families. No pair that
+shares a band and can be similar is left out, and pairs are never written out for a large group.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from vulnlake.llm.hashing import SEED, mix, shingles, small_batches
 from vulnlake.session import Scratch
 
 BANDS, BAND_VALUES = 64, 6
-SMALL, BLOCK = 16, 256
+SMALL, BLOCK, FEW_FAMILIES = 16, 256, 4
 SHORT = 32
 
 
@@ -142,6 +144,9 @@ def _links(members: DataFrame, texts: DataFrame, scratch: Scratch, percent: int)
     family_sizes = known.groupBy("family").agg(F.count("*").alias("family_size"))
     placed = members.select("band", "content").join(known, "content").withColumn("rank", F.struct("size", "label"))
     others = placed.groupBy("band", F.col("family").alias("other")).agg(F.max("rank").alias("top"))
+    crowded = others.groupBy("band").agg(F.count("*").alias("families"), F.max("top").alias("highest")).filter(F.col("families") > FEW_FAMILIES)
+    crowd = scratch.save("crowd", placed.join(crowded, "band").select("band", "content", (F.col("rank") < F.col("highest")).alias("stray")))
+    others = others.join(crowd, "band", "left_anti")
     strays = placed.select("band", "content", "rank").join(others, "band").filter("rank < top").select("content", "other").distinct()
     strays = scratch.save("strays", strays.join(family_sizes.withColumnsRenamed({"family": "other", "family_size": "other_size"}), "other"))
 
@@ -151,9 +156,9 @@ def _links(members: DataFrame, texts: DataFrame, scratch: Scratch, percent: int)
     # Sets of similar texts differ in size by no more than the similarity, so they lie in the same class or in neighbouring ones.
     width = math.log(100 / percent) * (1 + 1e-9) + 1e-9
     sizes = members.select("content", F.floor(F.log("n_shingles") / width).alias("class")).distinct()
-    large = strays.filter(F.col("other_size") > SMALL).select("content", "other").join(sizes, "content")
+    large = strays.filter(F.col("other_size") > SMALL).select("content", "other").union(crowd.filter("stray").select("content", "band")).join(sizes, "content")
     large = large.withColumn("class", F.explode(F.array(*[F.col("class") + step for step in (-1, 0, 1)])))
-    family = known.select("content", F.col("family").alias("other")).join(sizes, "content")
+    family = known.select("content", F.col("family").alias("other")).union(crowd.select("content", "band")).join(sizes, "content")
     count = lambda side, name: side.groupBy("other", "class").agg(F.ceil(F.count("*") / BLOCK).alias(name))
     blocks = count(large, "stray_blocks").join(count(family, "own_blocks"), ["other", "class"])
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
