@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tests.builders import day, item, node, write_tables
 from vulnlake.operators import search
+from vulnlake.operators.changes import changed_rows
 from vulnlake.plans import loading, snapshots
 from vulnlake.plans.context import Catalog
 from vulnlake.plans.sql_functions import register_catalog
@@ -77,3 +80,23 @@ def test_sql_search_equals_the_search(spark, scratch):
         literal = keyword.replace("\\", "\\\\")
         found = spark.sql(f"SELECT cve_id FROM search_cves('{literal}')").collect()
         assert sorted(found) == sorted(search.search_cves(cat.state, keyword)[0].select("cve_id").collect()), keyword
+
+
+def test_first_merge_reads_the_items_where_they_lie(spark, scratch, monkeypatch):
+    """Only later merges have to set new items apart from those merged before."""
+    saved, save = [], loading.Scratch.save
+    monkeypatch.setattr(loading.Scratch, "save", lambda self, name, df: saved.append(name) or save(self, name, df))
+    wh = os.path.join(scratch, "wh")
+    assert loading.merge_cve_feed(spark, write_tables(spark, os.path.join(scratch, "first"), FIFTH), warehouse=wh).count() == 4
+    assert "versions" in saved and "items" not in saved
+    assert loading.merge_cve_feed(spark, write_tables(spark, os.path.join(scratch, "second"), FIFTH + SIXTH), warehouse=wh).count() == 5
+    assert "items" in saved
+
+
+def test_missing_and_empty_values_differ(spark, scratch):
+    old = Catalog(spark, write_tables(spark, os.path.join(scratch, "in"), FIFTH), materialize=False).state
+    links = F.expr("CASE cve_id WHEN 'CVE-2020-0001' THEN NULL WHEN 'CVE-2020-0002' THEN array() WHEN 'CVE-2020-0003' THEN array(NULL) END")
+    before, after = old.withColumn("reference_links", links), old.withColumn("reference_links", F.when(F.col("cve_id") != "CVE-2020-0004", F.array().cast("array<string>")))
+    found = {r.cve_id: r.changed_columns for r in changed_rows(before, after).collect()}
+    assert found == {"CVE-2020-0001": ["reference_links"], "CVE-2020-0003": ["reference_links"]}
+    assert changed_rows(old, old).count() == 0

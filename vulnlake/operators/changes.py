@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from vulnlake.schemas import CVE_COLUMNS
 
 
+# Columns with long values, of which only digests need to meet.
+LONG_COLUMNS = ("description", "reference_links")
+
+
 def differing_columns(old: Column, new: Column, names: Sequence[str]) -> Column:
     """The names of the fields in which two structs differ, in ascending order; two nulls are equal."""
     changed = [F.when(~old[n].eqNullSafe(new[n]), F.lit(n)) for n in sorted(names)]
@@ -20,9 +24,11 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """CVEs of ``new`` that ``old`` lacks ('added') or holds with other values ('changed').
 
     Returns cve_id, change, changed_columns (empty for 'added'), old_cvss and new_cvss.
+    Descriptions and reference links are compared by their SHA-256 digests.
     """
     values = [c for c in CVE_COLUMNS if c != "cve_id"]
-    before, after = (t.select("cve_id", F.struct(*values).alias(side)) for t, side in ((old, "_old"), (new, "_new")))
+    compared = [F.unhex(F.sha2(F.to_json(F.struct(c)), 256)).alias(c) if c in LONG_COLUMNS else F.col(c) for c in values]
+    before, after = (t.select("cve_id", F.struct(*compared).alias(side)) for t, side in ((old, "_old"), (new, "_new")))
     known = F.col("_old").isNotNull()
     pairs = after.join(before, "cve_id", "left").withColumn(
         "changed_columns", F.when(known, differing_columns(F.col("_old"), F.col("_new"), values))
